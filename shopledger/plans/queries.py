@@ -11,10 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.operators import margins as M
+from shopledger.operators import numbering as N
 from shopledger.operators import orders as O
 from shopledger.operators import pricing as P
+from shopledger.operators import quality as Qa
+from shopledger.operators import reports as R
 from shopledger.operators import sales as S
+from shopledger.operators import sampling as Sm
+from shopledger.operators.quantiles import exact_percentiles
 from shopledger.operators.ranking import top_k
+from shopledger.sources.schemas import KEY_COLUMNS, RAW_TABLES
 from shopledger.sources.tables import read_table
 
 
@@ -200,3 +206,169 @@ def top_category_countries(spark: SparkSession, folder: str) -> DataFrame:
         "returned_line_count",
         "return_rate_lines",
     )
+
+
+# ---------------------------------------------------------------- reports
+
+
+def customer_order_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ordering customer: orders, lines, net revenue, refunds, first and last dates."""
+    return R.customer_order_summary(
+        _t(spark, folder, "order_headers"), _with_returns(spark, folder), _t(spark, folder, "shoppers")
+    )
+
+
+def basket_size_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """How many orders have each number of lines."""
+    return R.basket_size_histogram(_t(spark, folder, "order_headers"), _t(spark, folder, "order_lines"))
+
+
+def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Five best products by net revenue after returns within each category."""
+    return R.top_products_per_category(_with_returns(spark, folder), _t(spark, folder, "product_catalog"))
+
+
+def top_customers_per_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Three best customers by net revenue after returns in each home country."""
+    return R.top_customers_per_country(
+        _t(spark, folder, "order_headers"), _with_returns(spark, folder), _t(spark, folder, "shoppers")
+    )
+
+
+def category_share_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's share of revenue after returns within its shipping country."""
+    return R.category_share_by_country(line_margins(spark, folder))
+
+
+def daily_net_revenue_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Net revenue, refunds, orders and lines per order date and shipping country."""
+    return R.daily_net_revenue_by_country(_t(spark, folder, "order_headers"), _with_returns(spark, folder))
+
+
+def running_daily_revenue_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily revenue after returns per country with its running total."""
+    return R.running_daily_revenue_by_country(daily_net_revenue_by_country(spark, folder))
+
+
+def segment_revenue_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers, orders and net revenue before returns per customer segment."""
+    return R.segment_revenue_summary(orders_with_totals(spark, folder), _t(spark, folder, "shoppers"))
+
+
+def repeat_purchase_rate_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of ordering customers with two or more orders, per home country."""
+    return R.repeat_purchase_rate_by_country(_t(spark, folder, "order_headers"), _t(spark, folder, "shoppers"))
+
+
+def customer_cohort_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Active customers per month by first-order month cohort."""
+    return R.customer_cohort_activity(_t(spark, folder, "order_headers"))
+
+
+def order_value_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact median and 90th percentile of order net value per shipping country."""
+    return exact_percentiles(
+        orders_with_totals(spark, folder), "shipping_country", "total_net", {"median_net": 0.5, "p90_net": 0.9}
+    )
+
+
+def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of order net value per shipping country."""
+    return R.approx_value_quantiles(orders_with_totals(spark, folder), "shipping_country", "total_net")
+
+
+def approx_distinct_customers_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and an estimate of distinct customers per shipping country."""
+    return R.approx_distinct_customers_by_country(_t(spark, folder, "order_headers"))
+
+
+def monthly_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Units, net revenue and refunds per order month and product category."""
+    return R.monthly_category_revenue(_with_returns(spark, folder, carry=("category",)))
+
+
+def return_rate_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, returns, units, refunds and return rate per product."""
+    return R.return_rate_by_product(_with_returns(spark, folder), _t(spark, folder, "product_catalog"))
+
+
+def refunds_by_return_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Returned lines, units and refunds per return month."""
+    return R.refunds_by_return_month(P.returned_lines(_with_returns(spark, folder)))
+
+
+def return_delay_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Returned lines per number of days between order and return."""
+    return R.return_delay_distribution(P.returned_lines(_with_returns(spark, folder)))
+
+
+def order_status_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, orders without lines, lines and net revenue per order status."""
+    return R.order_status_summary(orders_with_totals(spark, folder))
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def _raw(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {name: _t(spark, folder, name) for name in RAW_TABLES}
+
+
+def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count of each raw table."""
+    return Qa.table_row_counts(_raw(spark, folder))
+
+
+def referential_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of rows whose references point nowhere."""
+    return Qa.referential_integrity_report(
+        *(
+            _t(spark, folder, n)
+            for n in (
+                "shoppers",
+                "product_catalog",
+                "order_headers",
+                "order_lines",
+                "line_returns",
+                "sale_records",
+            )
+        )
+    )
+
+
+def key_uniqueness_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, distinct, null and repeated identifying keys of each raw table."""
+    return Qa.key_uniqueness_report(_raw(spark, folder), KEY_COLUMNS)
+
+
+def column_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Null count of every column of every raw table."""
+    return Qa.column_null_profile(_raw(spark, folder))
+
+
+def country_code_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw country values of shoppers and orders, flagged and cleaned."""
+    return Qa.country_code_profile(_t(spark, folder, "shoppers"), _t(spark, folder, "order_headers"))
+
+
+def distinct_return_events(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per return event (redelivered copies collapse)."""
+    return _t(spark, folder, "line_returns").distinct()
+
+
+# ---------------------------------------------------------------- numbering and sampling
+
+
+def line_numbering(spark: SparkSession, folder: str) -> DataFrame:
+    """Gap-free line numbers within each order and one global gap-free sequence."""
+    lines = _t(spark, folder, "order_lines").select("line_id", "order_id", F.col("line_number").alias("_stored"))
+    within = N.renumber_within(lines, "order_id", ["_stored", "line_id"], "line_number")
+    return N.number_rows(within, ["order_id", "line_number"], "seq_id").select(
+        "line_id", "order_id", "line_number", "seq_id"
+    )
+
+
+def exact_sample_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """A seeded sample of exactly a tenth of the order lines."""
+    lines = _t(spark, folder, "order_lines").select("line_id", "order_id", "product_id")
+    return Sm.exact_sample(lines, "line_id", 0.1, seed=42)

@@ -280,6 +280,264 @@ SELECT * FROM (
 """
 
 
+# ---------------------------------------------------------------- reports
+
+CUSTOMER_ORDER_SUMMARY = f"""
+WITH {RETURNS_CTE},
+per_order AS (
+  SELECT order_id, count(*) AS n, sum(net_amount) AS net, sum(refund_amount) AS refund
+  FROM lines_r GROUP BY order_id
+)
+SELECT h.customer_id, count(*) AS order_count, coalesce(sum(po.n), 0)::BIGINT AS line_count,
+  coalesce(sum(po.net), 0)::DECIMAL(28,2) AS net_revenue,
+  coalesce(sum(po.refund), 0)::DECIMAL(28,2) AS refunds,
+  min(h.order_date) AS first_order_date, max(h.order_date) AS last_order_date,
+  bool_or(EXISTS (SELECT 1 FROM shoppers s WHERE s.customer_id = h.customer_id)) AS known_customer
+FROM order_headers h LEFT JOIN per_order po ON h.order_id = po.order_id
+WHERE h.customer_id IS NOT NULL
+GROUP BY h.customer_id
+"""
+
+BASKET_SIZE_HISTOGRAM = """
+SELECT coalesce(n, 0)::BIGINT AS lines, count(*) AS order_count
+FROM order_headers h LEFT JOIN (SELECT order_id, count(*) AS n FROM order_lines GROUP BY order_id) c
+  ON h.order_id = c.order_id
+GROUP BY 1
+"""
+
+TOP_PRODUCTS_PER_CATEGORY = f"""
+WITH {RETURNS_CTE},
+per_product AS (
+  SELECT r.product_id, sum(r.quantity)::BIGINT AS units,
+    sum(r.net_amount - r.refund_amount) AS net_after_returns
+  FROM lines_r r GROUP BY r.product_id
+),
+ranked AS (
+  SELECT p.category, pp.product_id, p.product_name, pp.units, pp.net_after_returns,
+    row_number() OVER (PARTITION BY p.category ORDER BY pp.net_after_returns DESC NULLS LAST,
+                       pp.product_id ASC) AS rank
+  FROM per_product pp JOIN product_catalog p ON pp.product_id = p.product_id
+)
+SELECT category, rank::INTEGER AS rank, product_id, product_name, units,
+  net_after_returns::DECIMAL(29,2) AS net_after_returns
+FROM ranked WHERE rank <= 5
+"""
+
+TOP_CUSTOMERS_PER_COUNTRY = f"""
+WITH {RETURNS_CTE},
+per_customer AS (
+  SELECT h.customer_id, sum(r.net_amount - r.refund_amount) AS net_after_returns
+  FROM lines_r r JOIN order_headers h ON r.order_id = h.order_id
+  GROUP BY h.customer_id
+),
+ranked AS (
+  SELECT s.country, pc.customer_id, pc.net_after_returns,
+    row_number() OVER (PARTITION BY s.country ORDER BY pc.net_after_returns DESC NULLS LAST,
+                       pc.customer_id ASC) AS rank
+  FROM per_customer pc JOIN shoppers s ON pc.customer_id = s.customer_id
+)
+SELECT country, rank::INTEGER AS rank, customer_id, net_after_returns::DECIMAL(29,2) AS net_after_returns
+FROM ranked WHERE rank <= 3
+"""
+
+CATEGORY_SHARE_BY_COUNTRY = f"""
+WITH {MARGINS_CTE},
+g AS (
+  SELECT shipping_country, product_category,
+    coalesce(sum(revenue_after_returns), 0)::DECIMAL(29,2) AS net_after_returns
+  FROM margins GROUP BY 1, 2
+)
+SELECT shipping_country, product_category, net_after_returns,
+  (sum(net_after_returns) OVER (PARTITION BY shipping_country))::DECIMAL(38,2) AS country_total,
+  net_after_returns::DOUBLE / nullif((sum(net_after_returns) OVER (PARTITION BY shipping_country))::DOUBLE, 0)
+    AS share
+FROM g
+"""
+
+DAILY_NET_REVENUE_BY_COUNTRY = f"""
+WITH {RETURNS_CTE}
+SELECT h.order_date, h.shipping_country,
+  coalesce(sum(r.net_amount), 0)::DECIMAL(28,2) AS net_revenue,
+  coalesce(sum(r.refund_amount), 0)::DECIMAL(28,2) AS refunds,
+  (coalesce(sum(r.net_amount), 0) - coalesce(sum(r.refund_amount), 0))::DECIMAL(29,2) AS net_after_returns,
+  count(DISTINCT r.order_id) AS order_count,
+  count(*) AS line_count
+FROM lines_r r JOIN order_headers h ON r.order_id = h.order_id
+GROUP BY 1, 2
+"""
+
+RUNNING_DAILY_REVENUE_BY_COUNTRY = f"""
+SELECT shipping_country, order_date, net_after_returns AS daily,
+  (sum(net_after_returns) OVER (PARTITION BY shipping_country ORDER BY order_date
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::DECIMAL(38,2)
+    AS running_total
+FROM ({DAILY_NET_REVENUE_BY_COUNTRY})
+"""
+
+SEGMENT_REVENUE_SUMMARY = f"""
+WITH {ORDERS_WITH_TOTALS_CTE}
+SELECT s.segment, count(DISTINCT o.customer_id) AS customers, count(*) AS order_count,
+  coalesce(sum(o.total_net), 0)::DECIMAL(38,2) AS total_net,
+  coalesce(sum(o.total_net), 0)::DOUBLE / count(*) AS avg_order_net
+FROM owt o JOIN shoppers s ON o.customer_id = s.customer_id
+GROUP BY s.segment
+"""
+
+REPEAT_PURCHASE_RATE_BY_COUNTRY = """
+WITH per_customer AS (SELECT customer_id, count(*) AS n FROM order_headers GROUP BY customer_id)
+SELECT s.country, count(*) AS buyers, count(*) FILTER (WHERE pc.n >= 2) AS repeat_buyers,
+  (count(*) FILTER (WHERE pc.n >= 2))::DOUBLE / count(*) AS repeat_rate
+FROM per_customer pc JOIN shoppers s ON pc.customer_id = s.customer_id
+GROUP BY s.country
+"""
+
+CUSTOMER_COHORT_ACTIVITY = """
+WITH active AS (
+  SELECT DISTINCT customer_id, date_trunc('month', order_date)::DATE AS month
+  FROM order_headers WHERE customer_id IS NOT NULL
+),
+cohorts AS (SELECT customer_id, min(month) AS cohort_month FROM active GROUP BY customer_id),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY cohort_month)
+SELECT c.cohort_month,
+  ((year(a.month) - year(c.cohort_month)) * 12 + month(a.month) - month(c.cohort_month))::INTEGER AS months_since,
+  z.cohort_size, count(*) AS active_customers
+FROM active a JOIN cohorts c ON a.customer_id = c.customer_id
+JOIN sizes z ON z.cohort_month = c.cohort_month
+GROUP BY c.cohort_month, months_since, z.cohort_size
+"""
+
+ORDER_VALUE_PERCENTILES = f"""
+WITH {ORDERS_WITH_TOTALS_CTE}
+SELECT shipping_country, count(*) AS orders,
+  quantile_cont(total_net::DOUBLE, 0.5) AS median_net,
+  quantile_cont(total_net::DOUBLE, 0.9) AS p90_net
+FROM owt WHERE total_net IS NOT NULL
+GROUP BY shipping_country
+"""
+
+MONTHLY_CATEGORY_REVENUE = f"""
+WITH {RETURNS_CTE}
+SELECT date_trunc('month', order_date)::DATE AS month, product_category AS category,
+  sum(quantity)::BIGINT AS units, sum(return_quantity)::BIGINT AS units_returned,
+  coalesce(sum(net_amount), 0)::DECIMAL(28,2) AS net_revenue,
+  coalesce(sum(refund_amount), 0)::DECIMAL(28,2) AS refunds,
+  count(*) AS line_count
+FROM lines_r GROUP BY 1, 2
+"""
+
+RETURN_RATE_BY_PRODUCT = f"""
+WITH {RETURNS_CTE},
+g AS (
+  SELECT product_id, count(*) AS line_count, count(*) FILTER (WHERE is_returned) AS returned_line_count,
+    sum(return_quantity)::BIGINT AS units_returned,
+    coalesce(sum(refund_amount), 0)::DECIMAL(28,2) AS refunds
+  FROM lines_r GROUP BY product_id
+)
+SELECT g.product_id, p.product_name, g.line_count, g.returned_line_count, g.units_returned, g.refunds,
+  g.returned_line_count::DOUBLE / g.line_count AS return_rate_lines
+FROM g LEFT JOIN product_catalog p ON g.product_id = p.product_id
+"""
+
+REFUNDS_BY_RETURN_MONTH = f"""
+WITH {RETURNS_CTE}
+SELECT date_trunc('month', return_date)::DATE AS month, count(*) AS returned_lines,
+  sum(return_quantity)::BIGINT AS units_returned,
+  coalesce(sum(refund_amount), 0)::DECIMAL(28,2) AS refunds
+FROM lines_r WHERE is_returned GROUP BY 1
+"""
+
+RETURN_DELAY_DISTRIBUTION = f"""
+WITH {RETURNS_CTE}
+SELECT (return_date - order_date)::INTEGER AS delay_days, count(*) AS returned_lines
+FROM lines_r WHERE is_returned AND return_date IS NOT NULL GROUP BY 1
+"""
+
+ORDER_STATUS_SUMMARY = f"""
+WITH {ORDERS_WITH_TOTALS_CTE}
+SELECT status, count(*) AS order_count, count(*) FILTER (WHERE line_count IS NULL) AS orders_without_lines,
+  coalesce(sum(line_count), 0)::BIGINT AS line_count,
+  coalesce(sum(total_net), 0)::DECIMAL(38,2) AS total_net
+FROM owt GROUP BY status
+"""
+
+# ---------------------------------------------------------------- data quality
+
+TABLE_ROW_COUNTS = """
+SELECT 'shoppers' AS table_name, count(*) AS row_count FROM shoppers
+UNION ALL SELECT 'product_catalog', count(*) FROM product_catalog
+UNION ALL SELECT 'order_headers', count(*) FROM order_headers
+UNION ALL SELECT 'order_lines', count(*) FROM order_lines
+UNION ALL SELECT 'line_returns', count(*) FROM line_returns
+UNION ALL SELECT 'sale_records', count(*) FROM sale_records
+UNION ALL SELECT 'revenue_ticks', count(*) FROM revenue_ticks
+"""
+
+REFERENTIAL_INTEGRITY_REPORT = """
+SELECT 'lines_unknown_order' AS "check", count(*) AS violations FROM order_lines l
+  WHERE NOT EXISTS (SELECT 1 FROM order_headers h WHERE h.order_id = l.order_id)
+UNION ALL SELECT 'lines_unknown_product', count(*) FROM order_lines l
+  WHERE NOT EXISTS (SELECT 1 FROM product_catalog p WHERE p.product_id = l.product_id)
+UNION ALL SELECT 'orders_null_customer', count(*) FROM order_headers WHERE customer_id IS NULL
+UNION ALL SELECT 'orders_unknown_customer', count(*) FROM order_headers h
+  WHERE h.customer_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM shoppers s WHERE s.customer_id = h.customer_id)
+UNION ALL SELECT 'orders_without_lines', count(*) FROM order_headers h
+  WHERE NOT EXISTS (SELECT 1 FROM order_lines l WHERE l.order_id = h.order_id)
+UNION ALL SELECT 'returns_unknown_line', count(*) FROM line_returns r
+  WHERE NOT EXISTS (SELECT 1 FROM order_lines l WHERE l.line_id = r.line_id)
+UNION ALL SELECT 'sales_unknown_customer', count(*) FROM sale_records s
+  WHERE s.customer_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM shoppers c WHERE c.customer_id = s.customer_id)
+"""
+
+
+def _key_profile_sql(table: str, key: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, '{key}' AS key_column,
+  (SELECT count(*) FROM {table}) AS row_count,
+  (SELECT count(DISTINCT {key}) FROM {table}) AS distinct_keys,
+  (SELECT count(*) FROM {table} WHERE {key} IS NULL) AS null_keys,
+  (SELECT count(*) FROM (SELECT {key} FROM {table} WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) > 1))
+    AS repeated_keys,
+  (SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS exact_repeats
+"""
+
+
+KEY_UNIQUENESS_REPORT = "\nUNION ALL\n".join(
+    _key_profile_sql(t, k)
+    for t, k in [
+        ("shoppers", "customer_id"),
+        ("product_catalog", "product_id"),
+        ("order_headers", "order_id"),
+        ("order_lines", "line_id"),
+        ("line_returns", "return_id"),
+        ("sale_records", "order_id"),
+        ("revenue_ticks", "event_id"),
+    ]
+)
+
+COUNTRY_CODE_PROFILE = r"""
+WITH raw AS (
+  SELECT 'shoppers.country' AS source, country AS value FROM shoppers
+  UNION ALL SELECT 'order_headers.shipping_country', shipping_country FROM order_headers
+)
+SELECT source, value, count(*) AS row_count,
+  CASE WHEN value IS NULL THEN NULL ELSE regexp_full_match(value, '[A-Z][A-Z]') END AS clean,
+  upper(regexp_replace(value, '^\s+|\s+$', '', 'g')) AS cleaned
+FROM raw GROUP BY source, value
+"""
+
+DISTINCT_RETURN_EVENTS = "SELECT DISTINCT * FROM line_returns"
+
+LINE_NUMBERING = """
+WITH renum AS (
+  SELECT line_id, order_id,
+    row_number() OVER (PARTITION BY order_id ORDER BY line_number, line_id)::INTEGER AS line_number
+  FROM order_lines
+)
+SELECT line_id, order_id, line_number, row_number() OVER (ORDER BY order_id, line_number) AS seq_id
+FROM renum
+"""
+
+
 def by_query() -> dict[str, str]:
     """Reference SQL for each query name that has one (upper-case constant names)."""
     return {
