@@ -83,15 +83,13 @@ def latest_usable_return(events: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def apply_returns(priced: DataFrame, events: DataFrame) -> DataFrame:
-    """Add is_returned, return_quantity, refund_amount and return_date to priced lines.
+def apply_chosen_returns(priced: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Apply one chosen event per line (line_id, _rq units, _rd date) to priced lines.
 
-    ``priced`` needs line_id, quantity and net_amount. A line with a usable event
-    takes its units and date and refunds round(net * units / quantity, 2) from the
-    rounded net (null when net is null); every other line gets false, 0, 0.00 and
-    a null date.
+    A line with an event takes its units and date and refunds
+    round(net * units / quantity, 2) from the rounded net (null when net is null);
+    every other line gets false, 0, 0.00 and a null date.
     """
-    chosen = latest_usable_return(events, priced)
     j = priced.join(chosen, "line_id", "left")
     returned = F.col("_rq").isNotNull()
     refund = money(F.col("net_amount") * as_count(F.col("_rq")) / as_count(F.col("quantity")))
@@ -105,6 +103,15 @@ def apply_returns(priced: DataFrame, events: DataFrame) -> DataFrame:
     ).drop("_rq", "_rd")
 
 
+def apply_returns(priced: DataFrame, events: DataFrame) -> DataFrame:
+    """Add is_returned, return_quantity, refund_amount and return_date to priced lines.
+
+    ``priced`` needs line_id, quantity and net_amount; each line takes its latest
+    usable event (``latest_usable_return``).
+    """
+    return apply_chosen_returns(priced, latest_usable_return(events, priced))
+
+
 def returned_lines(lines_with_returns: DataFrame) -> DataFrame:
     """The lines marked as returned."""
     return lines_with_returns.where(F.col("is_returned"))

@@ -7,6 +7,8 @@ builds a lazy plan over whole tables; nothing runs until the caller acts on it.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,20 @@ from shopledger.operators import sampling as Sm
 from shopledger.operators.quantiles import exact_percentiles
 from shopledger.operators.ranking import top_k
 from shopledger.sources.schemas import KEY_COLUMNS, RAW_TABLES
+from shopledger.plans import generate as G
+from shopledger.plans import jobs as J
+from shopledger.plans import merging
+from shopledger.sources.files import read_csv, read_csv_inferred, write_csv
 from shopledger.sources.tables import read_table
+from shopledger.sources.workspace import run_folder
+from shopledger.streaming.jobs import (
+    latest_window_totals,
+    run_replay,
+    start_closed_window_totals,
+    start_ingest,
+    start_window_totals,
+)
+from shopledger.streaming.windows import late_rows, window_sums
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -372,3 +387,198 @@ def exact_sample_lines(spark: SparkSession, folder: str) -> DataFrame:
     """A seeded sample of exactly a tenth of the order lines."""
     lines = _t(spark, folder, "order_lines").select("line_id", "order_id", "product_id")
     return Sm.exact_sample(lines, "line_id", 0.1, seed=42)
+
+
+# ---------------------------------------------------------------- jobs with output
+
+
+def _out(spark: SparkSession, purpose: str) -> str:
+    return run_folder(spark, purpose)
+
+
+def job_sales_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales report saved as Parquet and read back."""
+    return J.sales_report_job(spark, folder, _out(spark, "sales-report"))
+
+
+def job_revenue_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    """Country ranking and top-ten customer ranking by positive sale revenue."""
+    return J.revenue_rankings(spark, folder)
+
+
+def job_margin_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Margin reports written as single CSV files; the city report read back."""
+    return J.margin_metrics_job(spark, folder, _out(spark, "margin-metrics"))
+
+
+def job_batch_etl(spark: SparkSession, folder: str) -> DataFrame:
+    """The three batch jobs in turn; rows read back per output."""
+    return J.batch_etl(spark, folder, _out(spark, "batch-etl"))
+
+
+def export_tables_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The order tables exported as headed CSV folders; counts read back."""
+    return J.export_tables_csv(spark, folder, _out(spark, "csv-export"))
+
+
+def job_build_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """The five curated tables written from the raw tables; counts read back."""
+    return J.build_dataset(spark, folder, _out(spark, "curated"))
+
+
+def job_generate_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """A seeded synthetic dataset over the product catalogue; counts read back."""
+    return J.generate_dataset(spark, _t(spark, folder, "product_catalog"), _out(spark, "generated"))
+
+
+def quarantine_return_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Return events split into accepted and rejected (with reasons), as written."""
+    return J.quarantine_return_events(spark, folder, _out(spark, "return-events"))
+
+
+def invalid_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines that cannot be priced, with reasons, as written to quarantine."""
+    return J.quarantine_order_lines(spark, folder, _out(spark, "line-quarantine"))
+
+
+def merge_return_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The curated line table after merging every day of return events in order."""
+    return merging.merge_return_events(
+        spark,
+        _t(spark, folder, "order_lines"),
+        _t(spark, folder, "product_catalog"),
+        _t(spark, folder, "line_returns"),
+        _out(spark, "merged-lines"),
+        days_per_commit=31,
+    )
+
+
+def sale_records_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales feed written as headed CSV and read back with its declared schema."""
+    target = os.path.join(_out(spark, "sales-csv"), "sale_records")
+    write_csv(_t(spark, folder, "sale_records"), target)
+    return read_csv(spark, target, RAW_TABLES["sale_records"])
+
+
+def sale_records_inferred_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales feed written as headed CSV and read back with inferred types."""
+    target = os.path.join(_out(spark, "sales-csv-inferred"), "sale_records")
+    write_csv(_t(spark, folder, "sale_records"), target)
+    return read_csv_inferred(spark, target)
+
+
+# ---------------------------------------------------------------- generators
+
+
+def generate_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The product catalogue as a dimension numbered from 1."""
+    return G.generate_products(_t(spark, folder, "product_catalog"))
+
+
+def generate_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """1000 seeded order headers for customers drawn from shoppers."""
+    return G.generate_orders(_t(spark, folder, "shoppers"))
+
+
+def generate_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Seeded priced lines for every order header."""
+    return G.generate_order_lines(_t(spark, folder, "order_headers"), _t(spark, folder, "product_catalog"))
+
+
+def generate_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Exactly a tenth of the priced order lines marked as returned."""
+    return G.generate_returns(_priced(spark, folder))
+
+
+# ---------------------------------------------------------------- revenue events
+
+
+def stream_window_sums(spark: SparkSession, folder: str) -> DataFrame:
+    """Five-minute revenue sums and counts per country over every event (batch)."""
+    return window_sums(_t(spark, folder, "revenue_ticks"), with_count=True)
+
+
+def stream_late_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The events a watermarked stream drops as more than an hour late."""
+    return late_rows(_t(spark, folder, "revenue_ticks"))
+
+
+def _replay_parallelism(spark: SparkSession, ticks: DataFrame, rows_per_partition: int = 1_000_000) -> int:
+    """State partitions for a replay: one per million events, at most the cluster's parallelism."""
+    rows = ticks.count()
+    return max(1, min(spark.sparkContext.defaultParallelism, -(-rows // rows_per_partition)))
+
+
+def job_stream_totals(spark: SparkSession, folder: str, stop_after: int | None = None) -> DataFrame:
+    """Streamed watermarked five-minute sums per country; the durable latest values."""
+    work = _out(spark, "stream-totals")
+    out = os.path.join(work, "totals")
+    ticks = _t(spark, folder, "revenue_ticks")
+    run_replay(
+        spark,
+        ticks,
+        work,
+        lambda src: start_window_totals(
+            spark, src, out, os.path.join(work, "checkpoint"), state_partitions=_replay_parallelism(spark, ticks)
+        ),
+        stop_after=stop_after,
+    )
+    return latest_window_totals(spark, out)
+
+
+def job_stream_totals_restart(spark: SparkSession, folder: str) -> DataFrame:
+    """As job_stream_totals, stopped after 48 hourly batches and resumed from the checkpoint."""
+    return job_stream_totals(spark, folder, stop_after=48)
+
+
+def stream_totals_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
+    """Streamed window sums counting each event_id once, with event counts."""
+    work = _out(spark, "stream-dedup")
+    out = os.path.join(work, "totals")
+    ticks = _t(spark, folder, "revenue_ticks")
+    run_replay(
+        spark,
+        ticks,
+        work,
+        lambda src: start_window_totals(
+            spark,
+            src,
+            out,
+            os.path.join(work, "checkpoint"),
+            dedupe=True,
+            with_count=True,
+            state_partitions=_replay_parallelism(spark, ticks),
+        ),
+    )
+    return latest_window_totals(spark, out)
+
+
+def stream_closed_window_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Window sums appended once each, when the watermark closes their window."""
+    work = _out(spark, "stream-closed")
+    out = os.path.join(work, "closed")
+    ticks = _t(spark, folder, "revenue_ticks")
+    run_replay(
+        spark,
+        ticks,
+        work,
+        lambda src: start_closed_window_totals(
+            spark, src, out, os.path.join(work, "checkpoint"), state_partitions=_replay_parallelism(spark, ticks)
+        ),
+    )
+    return spark.read.parquet(out).select("window_start", "window_end", "country", "value_sum")
+
+
+def stream_ingest_ticks(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue events appended to a table by a stream that is stopped and restarted midway."""
+    work = _out(spark, "stream-ingest")
+    out = os.path.join(work, "events")
+    ticks = _t(spark, folder, "revenue_ticks")
+    run_replay(
+        spark,
+        ticks,
+        work,
+        lambda src: start_ingest(spark, src, out, os.path.join(work, "checkpoint")),
+        stop_after=48,
+    )
+    return spark.read.schema(RAW_TABLES["revenue_ticks"]).parquet(out)
