@@ -538,6 +538,157 @@ FROM renum
 """
 
 
+# ---------------------------------------------------------------- CSV round trips and jobs
+
+SALE_RECORDS_CSV_ROUNDTRIP = "SELECT * FROM sale_records"
+
+SALE_RECORDS_INFERRED_CSV = "SELECT * FROM sale_records"
+
+JOB_SALES_REPORT = SALES_REPORT
+
+JOB_MARGIN_METRICS = CITY_SEGMENT_METRICS
+
+MERGE_RETURN_EVENTS = APPLY_RETURNS
+
+JOB_REVENUE_RANKINGS = f"""
+SELECT 'country' AS ranking,
+  row_number() OVER (ORDER BY total_revenue DESC NULLS LAST, country ASC NULLS LAST)::INTEGER AS rank,
+  NULL::BIGINT AS customer_id, country, total_revenue
+FROM ({REVENUE_BY_COUNTRY})
+UNION ALL
+SELECT 'customer', rank, customer_id, country, total_revenue FROM ({TOP_CUSTOMERS_BY_REVENUE})
+"""
+
+JOB_BATCH_ETL = f"""
+SELECT 'sales_report' AS output_name, count(*) AS row_count FROM ({SALES_REPORT})
+UNION ALL SELECT 'city_segment_metrics', count(*) FROM ({CITY_SEGMENT_METRICS})
+UNION ALL SELECT 'category_country_metrics', count(*) FROM ({CATEGORY_COUNTRY_METRICS})
+"""
+
+EXPORT_TABLES_CSV = """
+SELECT 'shoppers' AS table_name, count(*) AS row_count FROM shoppers
+UNION ALL SELECT 'product_catalog', count(*) FROM product_catalog
+UNION ALL SELECT 'order_headers', count(*) FROM order_headers
+UNION ALL SELECT 'order_lines', count(*) FROM order_lines
+UNION ALL SELECT 'line_returns', count(*) FROM line_returns
+UNION ALL SELECT 'sale_records', count(*) FROM sale_records
+"""
+
+JOB_BUILD_DATASET = f"""
+SELECT 'customers_extended' AS table_name, count(*) AS row_count FROM shoppers
+UNION ALL SELECT 'products', count(*) FROM product_catalog
+UNION ALL SELECT 'orders_header', count(*) FROM order_headers
+UNION ALL SELECT 'order_lines', count(*) FROM order_lines
+UNION ALL SELECT 'returns', count(*) FROM ({RETURNED_LINES})
+"""
+
+GENERATE_PRODUCTS = """
+SELECT row_number() OVER (ORDER BY sku ASC NULLS LAST, product_name ASC NULLS LAST, category ASC NULLS LAST,
+                                   base_price ASC NULLS LAST) AS product_id,
+  sku, product_name, category, base_price
+FROM (SELECT DISTINCT sku, product_name, category, base_price FROM product_catalog)
+"""
+
+QUARANTINE_RETURN_EVENTS = """
+WITH e AS (SELECT DISTINCT return_id, line_id, return_quantity, return_date FROM line_returns)
+SELECT e.return_id, e.line_id,
+  CASE WHEN l.line_id IS NULL OR e.return_quantity IS NULL OR e.return_quantity < 1
+            OR l.quantity IS NULL OR e.return_quantity > l.quantity THEN 'rejected' ELSE 'accepted' END AS status,
+  CASE WHEN l.line_id IS NULL THEN 'unknown_line'
+       WHEN e.return_quantity IS NULL OR e.return_quantity < 1 OR l.quantity IS NULL
+            OR e.return_quantity > l.quantity THEN 'bad_quantity' END AS reason,
+  CASE WHEN e.return_date IS NULL THEN 'missing' WHEN e.return_date < l.order_date THEN 'before_order' END
+    AS date_flag
+FROM e LEFT JOIN order_lines l ON e.line_id = l.line_id
+"""
+
+INVALID_ORDER_LINES = """
+SELECT * FROM (
+  SELECT l.line_id, l.order_id, l.product_id, l.quantity,
+    list_filter([
+      CASE WHEN l.quantity IS NULL THEN 'null_quantity' END,
+      CASE WHEN l.quantity <= 0 THEN 'non_positive_quantity' END,
+      CASE WHEN l.discount_pct IS NULL THEN 'null_discount' END,
+      CASE WHEN p.product_id IS NULL THEN 'unknown_product' END,
+      CASE WHEN p.product_id IS NOT NULL AND p.base_price IS NULL THEN 'null_base_price' END
+    ], lambda x: x IS NOT NULL) AS reasons
+  FROM order_lines l LEFT JOIN product_catalog p ON l.product_id = p.product_id
+) WHERE len(reasons) > 0
+"""
+
+
+def _null_profile_sql() -> str:
+    from shopledger.sources.schemas import RAW_TABLES
+
+    parts = []
+    for table, schema in RAW_TABLES.items():
+        for field in schema.fields:
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{field.name}' AS column_name, count(*) AS row_count, "
+                f"count(*) FILTER (WHERE {field.name} IS NULL) AS null_count, "
+                f"(count(*) FILTER (WHERE {field.name} IS NULL))::DOUBLE / count(*) AS null_fraction FROM {table}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+COLUMN_NULL_PROFILE = _null_profile_sql()
+
+# ---------------------------------------------------------------- revenue events
+
+# Events with the latest event time among strictly earlier arrivals.
+TICKS_WITH_PRIOR_MAX_CTE = """
+ticks_p AS (
+  SELECT *, max(event_time) OVER (ORDER BY received_at
+                                  RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS prior_max
+  FROM revenue_ticks
+)"""
+
+STREAM_WINDOW_SUMS = """
+SELECT time_bucket(INTERVAL 5 MINUTE, event_time) AS window_start,
+  time_bucket(INTERVAL 5 MINUTE, event_time) + INTERVAL 5 MINUTE AS window_end,
+  country, sum(value) AS value_sum, count(*) AS event_count
+FROM revenue_ticks GROUP BY 1, 2, 3
+"""
+
+STREAM_LATE_ROWS = f"""
+WITH {TICKS_WITH_PRIOR_MAX_CTE}
+SELECT event_id, event_time, received_at, country, value FROM ticks_p
+WHERE event_time < prior_max - INTERVAL 1 HOUR
+"""
+
+JOB_STREAM_TOTALS = f"""
+WITH {TICKS_WITH_PRIOR_MAX_CTE}
+SELECT time_bucket(INTERVAL 5 MINUTE, event_time) AS window_start,
+  time_bucket(INTERVAL 5 MINUTE, event_time) + INTERVAL 5 MINUTE AS window_end,
+  country, sum(value) AS value_sum
+FROM ticks_p WHERE prior_max IS NULL OR event_time >= prior_max - INTERVAL 1 HOUR
+GROUP BY 1, 2, 3
+"""
+
+JOB_STREAM_TOTALS_RESTART = JOB_STREAM_TOTALS
+
+STREAM_CLOSED_WINDOW_TOTALS = f"""
+SELECT * FROM ({JOB_STREAM_TOTALS})
+WHERE window_end <= (SELECT max(event_time) FROM revenue_ticks) - INTERVAL 10 MINUTE
+"""
+
+STREAM_TOTALS_DEDUPLICATED = """
+WITH d AS (SELECT DISTINCT * FROM revenue_ticks),
+p AS (
+  SELECT *, max(event_time) OVER (ORDER BY received_at
+                                  RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS prior_max
+  FROM d
+)
+SELECT time_bucket(INTERVAL 5 MINUTE, event_time) AS window_start,
+  time_bucket(INTERVAL 5 MINUTE, event_time) + INTERVAL 5 MINUTE AS window_end,
+  country, sum(value) AS value_sum, count(*) AS event_count
+FROM p WHERE prior_max IS NULL OR event_time >= prior_max - INTERVAL 1 HOUR
+GROUP BY 1, 2, 3
+"""
+
+STREAM_INGEST_TICKS = "SELECT * FROM revenue_ticks"
+
+
 def by_query() -> dict[str, str]:
     """Reference SQL for each query name that has one (upper-case constant names)."""
     return {

@@ -10,15 +10,35 @@ from tests.conftest import assert_same_rows, duck
 
 REFERENCE = by_query()
 
+# Queries that replay every hour of revenue events through a streaming query
+# (one micro-batch per hour, a few minutes each at any data size).
+REPLAYED = {
+    "job_stream_totals",
+    "job_stream_totals_restart",
+    "stream_closed_window_totals",
+    "stream_totals_deduplicated",
+    "stream_ingest_ticks",
+}
+
 
 @pytest.fixture(scope="module")
 def con(sf001):
     return duck(sf001)
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE))
-def test_matches_reference_sql(spark, sf001, con, name):
-    df = getattr(Q, name)(spark, sf001)
+def _check(spark, folder, con, name):
+    df = getattr(Q, name)(spark, folder)
     expected = con.sql(REFERENCE[name])
     assert df.columns == expected.columns
     assert_same_rows(df.collect(), expected.fetchall())
+
+
+@pytest.mark.parametrize("name", sorted(set(REFERENCE) - REPLAYED))
+def test_matches_reference_sql(spark, sf001, con, name):
+    _check(spark, sf001, con, name)
+
+
+@pytest.mark.slow
+@pytest.mark.parametrize("name", sorted(REPLAYED))
+def test_replayed_stream_matches_reference_sql(spark, sf001, con, name):
+    _check(spark, sf001, con, name)
