@@ -92,9 +92,10 @@ def start_window_totals(
             .start()
         )
 
-    # Update mode emits nothing when a batch only moves the watermark, so batches
-    # without new data are skipped; state is evicted by the next batch instead.
-    return _start_with(spark, _settings(state_partitions, empty_batches=False), start)
+    # Batches without new data stay on: rows are checked against the watermark of
+    # the batch before, so the batch that only moves the watermark is what makes
+    # the next data batch drop rows behind it.
+    return _start_with(spark, _settings(state_partitions, empty_batches=True), start)
 
 
 def latest_window_totals(spark: SparkSession, output_dir: str) -> DataFrame:
