@@ -55,10 +55,10 @@ def price_lines(lines: DataFrame, products: DataFrame, carry: tuple[str, ...] =
 def usable_return_events(events: DataFrame, lines: DataFrame) -> DataFrame:
     """Return events whose line exists and whose units are 1..the line's quantity.
 
-    Output columns: line_id, return_id, return_quantity, return_date, reported_at.
-    Only (line_id, quantity) of the lines is shuffled to make the check.
+    Output columns: line_id, order_id, return_id, return_quantity, return_date,
+    reported_at. Only (line_id, order_id, quantity) of the lines is shuffled.
     """
-    qty = lines.select("line_id", F.col("quantity").alias("_line_quantity"))
+    qty = lines.select("line_id", "order_id", F.col("quantity").alias("_line_quantity"))
     ev = events.select("line_id", "return_id", "return_quantity", "return_date", "reported_at")
     return (
         ev.join(qty, "line_id", "inner")
@@ -67,19 +67,28 @@ def usable_return_events(events: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def latest_usable_return(events: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per line, the usable return event reported last (ties: largest return_id).
+def returns_by_order(events: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per order_id, a map from line_id to the line's latest usable return event.
 
-    Redelivered copies of an event are identical, so taking the maximum counts
-    each event once. The aggregate runs partially before its shuffle.
+    The event reported last wins (ties: largest return_id); redelivered copies are
+    identical, so taking the maximum counts each event once. Grouping by
+    (order_id, line_id) reuses the join's partitioning on line_id; the per-order
+    map then lets line tables pick up their returns in the same shuffle on
+    order_id that brings them their order header (an order has at most a few
+    lines, so each map is small).
     """
-    picked = usable_return_events(events, lines).groupBy("line_id").agg(
+    picked = usable_return_events(events, lines).groupBy("order_id", "line_id").agg(
         F.max(F.struct("reported_at", "return_id", "return_quantity", "return_date")).alias("_ev")
     )
-    return picked.select(
-        "line_id",
-        F.col("_ev.return_quantity").alias("_rq"),
-        F.col("_ev.return_date").alias("_rd"),
+    return picked.groupBy("order_id").agg(
+        F.map_from_entries(
+            F.collect_list(
+                F.struct(
+                    "line_id",
+                    F.struct(F.col("_ev.return_quantity").alias("units"), F.col("_ev.return_date").alias("date")),
+                )
+            )
+        ).alias("_returns")
     )
 
 
@@ -90,7 +99,10 @@ def apply_chosen_returns(priced: DataFrame, chosen: DataFrame) -> DataFrame:
     round(net * units / quantity, 2) from the rounded net (null when net is null);
     every other line gets false, 0, 0.00 and a null date.
     """
-    j = priced.join(chosen, "line_id", "left")
+    return _with_return_columns(priced.join(chosen, "line_id", "left"))
+
+
+def _with_return_columns(j: DataFrame) -> DataFrame:
     returned = F.col("_rq").isNotNull()
     refund = money(F.col("net_amount") * as_count(F.col("_rq")) / as_count(F.col("quantity")))
     return j.withColumns(
@@ -103,13 +115,21 @@ def apply_chosen_returns(priced: DataFrame, chosen: DataFrame) -> DataFrame:
     ).drop("_rq", "_rd")
 
 
+def attach_returns(lines: DataFrame, by_order: DataFrame) -> DataFrame:
+    """Left-join ``returns_by_order`` to a line table on order_id; adds _rq and _rd."""
+    j = lines.join(by_order, "order_id", "left")
+    ev = F.element_at(F.col("_returns"), F.col("line_id"))
+    return j.withColumns({"_rq": ev["units"], "_rd": ev["date"]}).drop("_returns")
+
+
 def apply_returns(priced: DataFrame, events: DataFrame) -> DataFrame:
     """Add is_returned, return_quantity, refund_amount and return_date to priced lines.
 
-    ``priced`` needs line_id, quantity and net_amount; each line takes its latest
-    usable event (``latest_usable_return``).
+    ``priced`` needs line_id, order_id (never null), quantity and net_amount; each
+    line takes its latest usable event. Lines meet their events through their
+    order, so a later join or aggregate on order_id needs no further shuffle.
     """
-    return apply_chosen_returns(priced, latest_usable_return(events, priced))
+    return _with_return_columns(attach_returns(priced, returns_by_order(events, priced)))
 
 
 def returned_lines(lines_with_returns: DataFrame) -> DataFrame:
