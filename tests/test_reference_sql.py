@@ -1,12 +1,18 @@
-"""Every query that has reference SQL returns the same rows as DuckDB does at sf0.01."""
+"""Every query that has reference SQL returns the same rows as DuckDB does.
+
+Two table sets: sf0.01, and ``odd``, a small copy with more nulls, repeated rows
+and repeated keys.
+"""
 
 from __future__ import annotations
 
 import pytest
 
+import os
+
 from shopledger.plans import queries as Q
 from shopledger.plans.reference_sql import by_query
-from tests.conftest import assert_same_rows, duck
+from tests.conftest import assert_same_rows, data_root, duck
 
 REFERENCE = by_query()
 
@@ -21,24 +27,26 @@ REPLAYED = {
 }
 
 
-@pytest.fixture(scope="module")
-def con(sf001):
-    return duck(sf001)
+_connections: dict[str, object] = {}
 
 
-def _check(spark, folder, con, name):
+def _check(spark, table_set, name):
+    folder = os.path.join(data_root(), table_set)
+    if folder not in _connections:
+        _connections[folder] = duck(folder)
     df = getattr(Q, name)(spark, folder)
-    expected = con.sql(REFERENCE[name])
+    expected = _connections[folder].sql(REFERENCE[name])
     assert df.columns == expected.columns
     assert_same_rows(df.collect(), expected.fetchall())
 
 
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(set(REFERENCE) - REPLAYED))
-def test_matches_reference_sql(spark, sf001, con, name):
-    _check(spark, sf001, con, name)
+def test_matches_reference_sql(spark, table_set, name):
+    _check(spark, table_set, name)
 
 
 @pytest.mark.slow
 @pytest.mark.parametrize("name", sorted(REPLAYED))
-def test_replayed_stream_matches_reference_sql(spark, sf001, con, name):
-    _check(spark, sf001, con, name)
+def test_replayed_stream_matches_reference_sql(spark, name):
+    _check(spark, "sf0.01", name)
