@@ -35,7 +35,7 @@ def priced_lines_with_returns(
     lines: DataFrame, products: DataFrame, events: DataFrame, carry: tuple[str, ...] = ()
 ) -> DataFrame:
     """Lines priced from the catalogue with the return columns applied."""
-    return apply_returns(price_lines(lines, products, carry=carry), events)
+    return apply_returns(price_lines(lines, products, carry=carry), events, lines)
 
 
 def line_margins(

@@ -7,6 +7,8 @@ usable return event and computes a pro-rata refund from the rounded net amount.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,6 +69,19 @@ def usable_return_events(events: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def event_order_key(reported_at: str = "reported_at", return_id: str = "return_id") -> F.Column:
+    """One exact decimal(38,0) that orders events by report time, then return_id.
+
+    (micros since the epoch + 3e17) * 10**20 + (return_id + 2**63): both parts are
+    shifted to be non-negative and the second fits in 20 digits, so comparing the
+    key compares (reported_at, return_id) lexicographically. A single decimal key
+    keeps the per-line pick a hash aggregate (a struct maximum would sort).
+    """
+    t = F.unix_micros(F.col(reported_at)).cast("decimal(38,0)") + F.lit(Decimal(3 * 10**17)).cast("decimal(38,0)")
+    r = F.col(return_id).cast("decimal(38,0)") + F.lit(Decimal(2**63)).cast("decimal(38,0)")
+    return (t * F.lit(Decimal(10**20)).cast("decimal(38,0)") + r).cast("decimal(38,0)")
+
+
 def returns_by_order(events: DataFrame, lines: DataFrame) -> DataFrame:
     """Per order_id, a map from line_id to the line's latest usable return event.
 
@@ -77,16 +92,15 @@ def returns_by_order(events: DataFrame, lines: DataFrame) -> DataFrame:
     order_id that brings them their order header (an order has at most a few
     lines, so each map is small).
     """
+    key = event_order_key()
     picked = usable_return_events(events, lines).groupBy("order_id", "line_id").agg(
-        F.max(F.struct("reported_at", "return_id", "return_quantity", "return_date")).alias("_ev")
+        F.max_by("return_quantity", key).alias("_units"),
+        F.max_by("return_date", key).alias("_date"),
     )
     return picked.groupBy("order_id").agg(
         F.map_from_entries(
             F.collect_list(
-                F.struct(
-                    "line_id",
-                    F.struct(F.col("_ev.return_quantity").alias("units"), F.col("_ev.return_date").alias("date")),
-                )
+                F.struct("line_id", F.struct(F.col("_units").alias("units"), F.col("_date").alias("date")))
             )
         ).alias("_returns")
     )
@@ -122,14 +136,16 @@ def attach_returns(lines: DataFrame, by_order: DataFrame) -> DataFrame:
     return j.withColumns({"_rq": ev["units"], "_rd": ev["date"]}).drop("_returns")
 
 
-def apply_returns(priced: DataFrame, events: DataFrame) -> DataFrame:
+def apply_returns(priced: DataFrame, events: DataFrame, lines: DataFrame | None = None) -> DataFrame:
     """Add is_returned, return_quantity, refund_amount and return_date to priced lines.
 
     ``priced`` needs line_id, order_id (never null), quantity and net_amount; each
     line takes its latest usable event. Lines meet their events through their
     order, so a later join or aggregate on order_id needs no further shuffle.
+    ``lines`` (the unpriced lines, same rows) lets the usability check skip the
+    catalogue join.
     """
-    return _with_return_columns(attach_returns(priced, returns_by_order(events, priced)))
+    return _with_return_columns(attach_returns(priced, returns_by_order(events, lines if lines is not None else priced)))
 
 
 def returned_lines(lines_with_returns: DataFrame) -> DataFrame:

@@ -99,7 +99,9 @@ def _priced(spark: SparkSession, folder: str, carry: tuple[str, ...] = ()) -> Da
 
 
 def _with_returns(spark: SparkSession, folder: str, carry: tuple[str, ...] = ()) -> DataFrame:
-    return P.apply_returns(_priced(spark, folder, carry), _t(spark, folder, "line_returns"))
+    return P.apply_returns(
+        _priced(spark, folder, carry), _t(spark, folder, "line_returns"), _t(spark, folder, "order_lines")
+    )
 
 
 def line_pricing(spark: SparkSession, folder: str) -> DataFrame:
