@@ -58,6 +58,19 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     )
 
 
+def read_csv_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Headed CSV files arriving in ``path``, as a stream with a declared schema.
+
+    Same quoting, null and header rules as ``read_csv``; streams need a schema.
+    """
+    return (
+        spark.readStream.schema(schema)
+        .options(**_COMMON)
+        .options(enforceSchema=False, mode="FAILFAST", multiLine=True, nullValue=_NULL_MARK, emptyValue="")
+        .csv(path)
+    )
+
+
 def read_csv_inferred(spark: SparkSession, path: str, id_suffix: str = "_id") -> DataFrame:
     """Read headed CSV and infer column types from the text; empty fields become null.
 

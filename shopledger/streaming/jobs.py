@@ -24,13 +24,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shopledger.sources.files import read_csv_stream
 from shopledger.sources.schemas import REVENUE_TICKS
 from shopledger.streaming.replay import deliver_slot, stage_by_arrival
 from shopledger.streaming.windows import WATERMARK, WINDOW, window_sums
 
 
-def read_ticks_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Revenue events arriving as Parquet files in ``source_dir``, with the declared schema."""
+def read_ticks_stream(spark: SparkSession, source_dir: str, source_format: str = "parquet") -> DataFrame:
+    """Revenue events arriving as Parquet or headed CSV files in ``source_dir``, with the declared schema."""
+    if source_format == "csv":
+        return read_csv_stream(spark, source_dir, REVENUE_TICKS)
     return spark.readStream.schema(REVENUE_TICKS).parquet(source_dir)
 
 
@@ -75,9 +78,11 @@ def start_window_totals(
     dedupe: bool = False,
     with_count: bool = False,
     state_partitions: int | None = None,
+    source_format: str = "parquet",
 ) -> StreamingQuery:
     """Start the update-mode window totals, writing each batch's changed groups durably."""
-    totals = windowed_totals(read_ticks_stream(spark, source_dir), dedupe=dedupe, with_count=with_count)
+    stream = read_ticks_stream(spark, source_dir, source_format)
+    totals = windowed_totals(stream, dedupe=dedupe, with_count=with_count)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(

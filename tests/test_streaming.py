@@ -170,3 +170,19 @@ def test_late_rows_match_brute_force(spark):
         if earlier and r.event_time < max(earlier) - dt.timedelta(hours=1):
             late.append(tuple(r))
     assert _sorted(late_rows(ticks, slot_seconds=600).collect()) == sorted(late, key=_key)
+
+
+def test_csv_files_stream_like_parquet_files(spark, scratch_dir):
+    from shopledger.sources.files import write_csv
+
+    landing, out, cp = (os.path.join(scratch_dir, x) for x in ("csv", "out", "cp"))
+    q = None
+    try:
+        for b, batch in enumerate(BATCHES):
+            write_csv(spark.createDataFrame(_rows(b, batch, 10 * b), REVENUE_TICKS), landing, mode="append")
+            if q is None:
+                q = SJ.start_window_totals(spark, landing, out, cp, state_partitions=2, source_format="csv")
+            q.processAllAvailable()
+    finally:
+        q.stop()
+    assert _emissions(spark, out)[-1] == [("12:10", "A", 64.0)]
