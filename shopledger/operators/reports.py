@@ -286,3 +286,78 @@ def approx_value_quantiles(df: DataFrame, group: str, value: str, accuracy: int
         F.percentile_approx(v, [0.5, 0.9], accuracy).alias("_q"),
     )
     return g.select(group, "orders", F.col("_q")[0].alias("median_net"), F.col("_q")[1].alias("p90_net"))
+
+
+
+def normalised_reason(col: str = "reason") -> F.Column:
+    """Return reason trimmed, inner white space collapsed, lower-cased; blank becomes null."""
+    text = F.lower(F.regexp_replace(F.regexp_replace(F.col(col), r"^\s+|\s+$", ""), r"\s+", " "))
+    return F.when(text == F.lit(""), F.lit(None)).otherwise(text)
+
+
+def return_reason_summary(events: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per normalised return reason: distinct events, usable events and their units.
+
+    Redelivered copies count once; an event is usable when its line exists and its
+    units are 1..the line's quantity (the events ``apply_returns`` may pick).
+    """
+    distinct = events.select(
+        "return_id", "line_id", "return_quantity", normalised_reason().alias("reason")
+    ).dropDuplicates(["return_id"])
+    qty = lines.select("line_id", F.col("quantity").alias("_q"))
+    j = distinct.join(qty, "line_id", "left")
+    usable = F.col("_q").isNotNull() & (F.col("return_quantity") >= 1) & (F.col("return_quantity") <= F.col("_q"))
+    return j.groupBy("reason").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count(F.when(usable, 1)).alias("usable_events"),
+        F.coalesce(F.sum(F.when(usable, F.col("return_quantity"))), F.lit(0)).cast("long").alias("usable_units"),
+    )
+
+
+def ticks_lateness_profile(ticks: DataFrame) -> DataFrame:
+    """Per UTC arrival date: events by lateness band and each band's share of the day.
+
+    Bands by received_at minus event_time: 'on_time' up to one minute,
+    'minutes_late' up to one hour, 'hours_late' beyond.
+    """
+    lag = F.unix_micros("received_at") - F.unix_micros("event_time")
+    band = (
+        F.when(lag <= F.lit(60_000_000), F.lit("on_time"))
+        .when(lag <= F.lit(3_600_000_000), F.lit("minutes_late"))
+        .otherwise(F.lit("hours_late"))
+    )
+    arrival_day = F.floor(F.unix_micros("received_at") / F.lit(86_400_000_000)).cast("int")
+    arrival_date = F.date_add(F.lit("1970-01-01").cast("date"), arrival_day)
+    g = ticks.groupBy(arrival_date.alias("arrival_date"), band.alias("band")).agg(F.count(F.lit(1)).alias("events"))
+    day_total = F.sum("events").over(Window.partitionBy("arrival_date"))
+    return g.withColumn("share", ratio(F.col("events"), day_total))
+
+
+def customer_value_deciles(headers: DataFrame, lines_with_returns: DataFrame, groups: int = 10) -> DataFrame:
+    """Ordering customers in ``groups`` equal-count groups by net revenue after returns.
+
+    Highest revenue first, ties by customer_id; a customer's group is
+    ceil(position * groups / customers). Positions come from a distributed
+    gap-free numbering, so no task sorts all customers. Each group reports its
+    customers, revenue and share of all revenue.
+    """
+    from shopledger.operators.numbering import number_rows
+
+    per_order = per_order_amounts(lines_with_returns.select("order_id", "net_amount", "refund_amount"))
+    per_customer = (
+        headers.where(F.col("customer_id").isNotNull())
+        .select("order_id", "customer_id")
+        .join(per_order, "order_id", "left")
+        .groupBy("customer_id")
+        .agg(exact_sum(F.col("after_returns_sum")).cast("decimal(29,2)").alias("net_after_returns"))
+    )
+    numbered = number_rows(per_customer, [F.desc("net_after_returns"), F.asc("customer_id")], "position")
+    customers = max(numbered.count(), 1)
+    grouped = numbered.withColumn("decile", F.ceil(F.col("position") * F.lit(groups) / F.lit(customers)).cast("int"))
+    g = grouped.groupBy("decile").agg(
+        F.count(F.lit(1)).alias("customers"),
+        exact_sum(F.col("net_after_returns")).cast("decimal(38,2)").alias("net_after_returns"),
+    )
+    # One row per group (at most ``groups`` rows), so the total is taken over a tiny table.
+    share = ratio(F.col("net_after_returns"), F.sum("net_after_returns").over(Window.partitionBy(F.lit(0))))
+    return g.withColumn("revenue_share", share)

@@ -324,6 +324,21 @@ def order_status_summary(spark: SparkSession, folder: str) -> DataFrame:
     return R.order_status_summary(orders_with_totals(spark, folder))
 
 
+def return_reason_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Return events, usable events and units per normalised return reason."""
+    return R.return_reason_summary(_t(spark, folder, "line_returns"), _t(spark, folder, "order_lines"))
+
+
+def ticks_lateness_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue events per arrival date and lateness band, with the band's share."""
+    return R.ticks_lateness_profile(_t(spark, folder, "revenue_ticks"))
+
+
+def customer_value_deciles(spark: SparkSession, folder: str) -> DataFrame:
+    """Ordering customers in ten equal-count groups by net revenue after returns."""
+    return R.customer_value_deciles(_t(spark, folder, "order_headers"), _with_returns(spark, folder))
+
+
 # ---------------------------------------------------------------- data quality
 
 

@@ -689,6 +689,60 @@ GROUP BY 1, 2, 3
 STREAM_INGEST_TICKS = "SELECT * FROM revenue_ticks"
 
 
+# ---------------------------------------------------------------- further reports
+
+RETURN_REASON_SUMMARY = r"""
+WITH e AS (
+  SELECT DISTINCT return_id, line_id, return_quantity,
+    nullif(lower(regexp_replace(regexp_replace(reason, '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g')), '') AS reason
+  FROM line_returns
+)
+SELECT e.reason, count(*) AS events,
+  count(*) FILTER (WHERE l.line_id IS NOT NULL AND e.return_quantity >= 1 AND e.return_quantity <= l.quantity)
+    AS usable_events,
+  coalesce(sum(e.return_quantity) FILTER (WHERE l.line_id IS NOT NULL AND e.return_quantity >= 1
+                                           AND e.return_quantity <= l.quantity), 0)::BIGINT AS usable_units
+FROM e LEFT JOIN order_lines l ON e.line_id = l.line_id
+GROUP BY e.reason
+"""
+
+TICKS_LATENESS_PROFILE = """
+WITH b AS (
+  SELECT (received_at AT TIME ZONE 'UTC')::DATE AS arrival_date,
+    CASE WHEN epoch_us(received_at) - epoch_us(event_time) <= 60000000 THEN 'on_time'
+         WHEN epoch_us(received_at) - epoch_us(event_time) <= 3600000000 THEN 'minutes_late'
+         ELSE 'hours_late' END AS band
+  FROM revenue_ticks
+)
+SELECT arrival_date, band, count(*) AS events,
+  count(*)::DOUBLE / sum(count(*)) OVER (PARTITION BY arrival_date) AS share
+FROM b GROUP BY 1, 2
+"""
+
+CUSTOMER_VALUE_DECILES = f"""
+WITH {RETURNS_CTE},
+per_customer AS (
+  SELECT h.customer_id, coalesce(sum(r.net_amount - r.refund_amount), 0)::DECIMAL(29,2) AS net_after_returns
+  FROM order_headers h LEFT JOIN lines_r r ON h.order_id = r.order_id
+  WHERE h.customer_id IS NOT NULL
+  GROUP BY h.customer_id
+),
+numbered AS (
+  SELECT *, row_number() OVER (ORDER BY net_after_returns DESC, customer_id ASC) AS pos,
+    count(*) OVER () AS n
+  FROM per_customer
+),
+g AS (
+  SELECT ceil(pos * 10 / n)::INTEGER AS decile, count(*) AS customers,
+    coalesce(sum(net_after_returns), 0)::DECIMAL(38,2) AS net_after_returns
+  FROM numbered GROUP BY 1
+)
+SELECT decile, customers, net_after_returns,
+  net_after_returns::DOUBLE / nullif(sum(net_after_returns) OVER ()::DOUBLE, 0) AS revenue_share
+FROM g
+"""
+
+
 def by_query() -> dict[str, str]:
     """Reference SQL for each query name that has one (upper-case constant names)."""
     return {
