@@ -2,8 +2,7 @@
 
 Layout under the table folder:
 
-* ``base``    the priced lines with no event applied, written once and
-  partitioned by a hash bucket of line_id;
+* ``base``    the priced lines with no event applied, written once;
 * ``deltas``  one partition per merged UTC day of ``reported_at``: for each line
   touched that day, its latest usable event of the day, plus one marker row so
   that a day without usable events is still recorded as merged.
@@ -13,8 +12,7 @@ line's latest usable event over all merged days (ties by return_id), which is a
 maximum and therefore independent of how days were grouped into commits.
 Re-merging a day rewrites its partition with the same rows (idempotent); a
 stopped run resumes with the first day that has no partition yet. Each commit
-joins the day's events to ``base`` on (bucket, line_id), so Spark prunes ``base``
-to the buckets the events touch.
+reads only (line_id, quantity) of ``base`` to check the day's events.
 """
 
 from __future__ import annotations
@@ -27,7 +25,6 @@ from pyspark.sql import functions as F
 from shopledger.functions import utc_day_number
 from shopledger.operators.pricing import apply_chosen_returns, price_lines
 
-DEFAULT_BUCKETS = 64
 TABLE_COLUMNS = [
     "line_id",
     "order_id",
@@ -40,10 +37,6 @@ TABLE_COLUMNS = [
 ]
 
 
-def _bucket(col: str, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a readable Parquet dataset."""
     try:
@@ -53,19 +46,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def initialise(spark: SparkSession, lines: DataFrame, products: DataFrame, table_dir: str, buckets: int) -> None:
+def initialise(spark: SparkSession, lines: DataFrame, products: DataFrame, table_dir: str) -> None:
     """Write the base table once: every line priced, no return applied."""
     base = os.path.join(table_dir, "base")
     if _exists(spark, base):
         return
     priced = price_lines(lines.select("line_id", "order_id", "product_id", "quantity", "price_factor", "discount_pct"), products)
-    (
-        priced.select("line_id", "order_id", "quantity", "net_amount")
-        .withColumn("bucket", _bucket("line_id", buckets))
-        .write.mode("overwrite")
-        .partitionBy("bucket")
-        .parquet(base)
-    )
+    priced.select("line_id", "order_id", "quantity", "net_amount").write.mode("overwrite").parquet(base)
 
 
 def merged_days(spark: SparkSession, table_dir: str) -> set[int]:
@@ -82,18 +69,17 @@ def pending_days(events: DataFrame, done: set[int]) -> list[int]:
     return sorted(d for d in days if d is not None and d not in done)
 
 
-def merge_days(spark: SparkSession, events: DataFrame, table_dir: str, days: list[int], buckets: int) -> None:
+def merge_days(spark: SparkSession, events: DataFrame, table_dir: str, days: list[int]) -> None:
     """Merge the given days' events into the table in one commit (one partition per day)."""
     if not days:
         return
-    base = spark.read.parquet(os.path.join(table_dir, "base")).select("line_id", "quantity", "bucket")
+    base = spark.read.parquet(os.path.join(table_dir, "base")).select("line_id", "quantity")
     batch = (
         events.withColumn("day", utc_day_number("reported_at"))
         .where(F.col("day").isin(days))
         .select("day", "line_id", "return_id", "return_quantity", "return_date", "reported_at")
-        .withColumn("bucket", _bucket("line_id", buckets))
     )
-    usable = batch.join(base, ["bucket", "line_id"], "inner").where(
+    usable = batch.join(base, "line_id", "inner").where(
         (F.col("return_quantity") >= 1) & (F.col("return_quantity") <= F.col("quantity"))
     )
     per_line = usable.groupBy("day", "line_id").agg(
@@ -113,7 +99,7 @@ def merge_days(spark: SparkSession, events: DataFrame, table_dir: str, days: lis
 
 def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The curated lines with every merged day applied."""
-    base = spark.read.parquet(os.path.join(table_dir, "base")).drop("bucket")
+    base = spark.read.parquet(os.path.join(table_dir, "base"))
     deltas_path = os.path.join(table_dir, "deltas")
     if _exists(spark, deltas_path):
         chosen = (
@@ -136,7 +122,6 @@ def merge_return_events(
     table_dir: str,
     max_days: int | None = None,
     days_per_commit: int = 1,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Merge pending days of return events, oldest first, and return the current table.
 
@@ -144,11 +129,11 @@ def merge_return_events(
     ``days_per_commit`` groups consecutive days into one write, each day still its
     own partition.
     """
-    initialise(spark, lines, products, table_dir, buckets)
+    initialise(spark, lines, products, table_dir)
     todo = pending_days(events, merged_days(spark, table_dir))
     if max_days is not None:
         todo = todo[:max_days]
     step = max(1, days_per_commit)
     for i in range(0, len(todo), step):
-        merge_days(spark, events, table_dir, todo[i : i + step], buckets)
+        merge_days(spark, events, table_dir, todo[i : i + step])
     return current_table(spark, table_dir)

@@ -23,10 +23,12 @@ def arrival_slot(col: str, slot_seconds: int) -> F.Column:
 def stage_by_arrival(ticks: DataFrame, staging_dir: str, arrival_col: str = "received_at", slot_seconds: int = 3600) -> list[int]:
     """Write ``ticks`` partitioned by arrival slot; return the slots in order.
 
-    One file per slot (rows of a slot go to one task), so each slot lands as a unit.
+    Each task writes the slots its rows fall in; events stored in arrival order
+    touch few slots per task, so the file count stays near tasks plus slots, and
+    no slot is funnelled through a single task.
     """
     staged = ticks.withColumn("_slot", arrival_slot(arrival_col, slot_seconds))
-    staged.repartition("_slot").write.mode("overwrite").partitionBy("_slot").parquet(staging_dir)
+    staged.write.mode("overwrite").partitionBy("_slot").parquet(staging_dir)
     return sorted(r[0] for r in staged.select("_slot").distinct().collect())
 
 

@@ -44,16 +44,16 @@ def window_sums(
 def late_rows(
     ticks: DataFrame,
     lateness_seconds: int = 3600,
-    slot_seconds: int = 60,
+    slot_seconds: int = 1,
     time_col: str = "event_time",
     arrival_col: str = "received_at",
 ) -> DataFrame:
     """Rows whose event time is more than ``lateness_seconds`` behind every earlier arrival's maximum.
 
     "Earlier" means a strictly earlier ``arrival_col``. Arrivals are cut into slots
-    of ``slot_seconds``; the maximum over all earlier slots comes from a small
-    table with one row per slot, and the maximum inside the row's own slot from a
-    window over that slot only.
+    of ``slot_seconds``; the maximum over all earlier slots comes from a table with
+    one row per slot (about 600,000 rows for a week of one-second slots), and the
+    maximum inside the row's own slot from a window over that slot only.
     """
     slot_us = slot_seconds * 1_000_000
     t = ticks.withColumns(

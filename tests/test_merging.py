@@ -55,5 +55,5 @@ def test_stop_resume_and_rerun_give_the_full_result(spark, scratch_dir):
     final = merging.merge_return_events(spark, lines, products, events, table)
     assert sorted(tuple(r) for r in final.collect()) == want
     done = sorted(merging.merged_days(spark, table))
-    merging.merge_days(spark, events, table, done[:1], merging.DEFAULT_BUCKETS)
+    merging.merge_days(spark, events, table, done[:1])
     assert sorted(tuple(r) for r in merging.current_table(spark, table).collect()) == want
