@@ -36,9 +36,9 @@ def number_rows(
     spark = df.sparkSession
     shared_root(spark)
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    # At least as many ranges as the input has partitions, so a range holds about
-    # as much as an input split however large the table grows.
-    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
+    # One range per shuffle partition (the setting a cluster sizes to its data),
+    # unless the caller asks for another number.
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     placed = (
         df.repartitionByRange(n, *cols)
         .sortWithinPartitions(*cols)
