@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopledger.functions.money import DEFAULT_COST_RATIO, as_count, literal_decimal, ratio
+from shopledger.operators.joins import sized_broadcast
 from shopledger.operators.pricing import apply_returns, price_lines
 
 MARGIN_COLUMNS = [
@@ -64,6 +65,38 @@ def line_margins(
     orders = headers.select("order_id", "shipping_country", "shipping_city")
     segments = shoppers.select("customer_id", "segment")
     j = priced.join(orders, "order_id", "inner").join(segments, "customer_id", "left")
+    return margin_columns(j, cost_ratio)
+
+
+def line_margins_from_curated(
+    lines: DataFrame,
+    orders: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    cost_ratio: Decimal = DEFAULT_COST_RATIO,
+) -> DataFrame:
+    """``line_margins`` from curated tables whose lines already carry amounts and returns.
+
+    ``lines`` needs line_id, order_id, customer_id, product_id, quantity,
+    net_amount, refund_amount and is_returned; the catalogue supplies base price
+    and category, the order its shipping address, the customer the segment.
+    """
+    catalogue = sized_broadcast(
+        products.select("product_id", "base_price", F.col("category").alias("product_category"))
+    )
+    j = (
+        lines.select(
+            "line_id", "order_id", "customer_id", "product_id", "quantity", "net_amount", "refund_amount", "is_returned"
+        )
+        .join(orders.select("order_id", "shipping_country", "shipping_city"), "order_id", "inner")
+        .join(customers.select("customer_id", "segment"), "customer_id", "left")
+        .join(catalogue, "product_id", "left")
+    )
+    return margin_columns(j, cost_ratio)
+
+
+def margin_columns(j: DataFrame, cost_ratio: Decimal = DEFAULT_COST_RATIO) -> DataFrame:
+    """The line margin columns from a joined line table with amounts, returns and grouping fields."""
     revenue = F.col("net_amount") - F.col("refund_amount")
     cost = (F.col("base_price") * as_count(F.col("quantity")) * literal_decimal(cost_ratio)).cast(
         "decimal(24,3)"

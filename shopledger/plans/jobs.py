@@ -25,7 +25,7 @@ from shopledger.operators import quality as Qa
 from shopledger.operators import sales as S
 from shopledger.plans import generate as G
 from shopledger.sources.files import read_csv, write_csv, write_parquet
-from shopledger.sources.schemas import RAW_TABLES
+from shopledger.sources.schemas import CURATED_TABLES, RAW_TABLES
 from shopledger.sources.tables import read_table
 
 CITY_SEGMENT_DIR = "spark_city_segment_metrics"
@@ -134,18 +134,28 @@ def revenue_rankings(spark: SparkSession, data_dir: str, top_customers: int = 10
 # ---------------------------------------------------------------- margin metrics
 
 
-def margin_metrics_job(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+def margin_metrics_job(
+    spark: SparkSession, data_dir: str, report_dir: str | None = None, source: str = "raw"
+) -> DataFrame:
     """Compute the two margin reports and save each as one sorted, headed CSV file.
 
-    Reports go to ``spark_city_segment_metrics`` and ``spark_category_country_metrics``
-    under ``report_dir`` (the data folder when not given). The joined line table is
-    persisted for the two reports and released afterwards. Returns the city and
+    ``source`` is 'raw' (the shop's Parquet tables: lines are priced and returns
+    applied here) or 'curated' (the CSV folders written by ``build_dataset`` or
+    ``generate_dataset``, whose lines already carry amounts and returns). Reports
+    go to ``spark_city_segment_metrics`` and ``spark_category_country_metrics``
+    under ``report_dir`` (the data folder when not given). The joined line table
+    is persisted for the two reports and released afterwards. Returns the city and
     segment report read back from its CSV.
     """
     report_dir = report_dir or data_dir
-    margins = M.line_margins(
-        *(read_table(spark, data_dir, n) for n in ("order_lines", "order_headers", "shoppers", "product_catalog", "line_returns"))
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    if source == "curated":
+        t = {n: read_csv(spark, os.path.join(data_dir, n), CURATED_TABLES[n]) for n in CURATED_TABLES}
+        joined = M.line_margins_from_curated(t["order_lines"], t["orders_header"], t["customers_extended"], t["products"])
+    else:
+        joined = M.line_margins(
+            *(read_table(spark, data_dir, n) for n in ("order_lines", "order_headers", "shoppers", "product_catalog", "line_returns"))
+        )
+    margins = joined.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         city = os.path.join(report_dir, CITY_SEGMENT_DIR)
         category = os.path.join(report_dir, CATEGORY_COUNTRY_DIR)
@@ -229,21 +239,14 @@ def _write_dataset(
     Lines are written first; returns and header totals are then taken from the
     written lines, so pricing and returns are computed once.
     """
-    path = {n: os.path.join(output_dir, n) for n in ("customers_extended", "products", "orders_header", "order_lines", "returns")}
+    path = {n: os.path.join(output_dir, n) for n in CURATED_TABLES}
     write_csv(lines, path["order_lines"])
-    written = read_csv(spark, path["order_lines"], lines.schema)
+    written = read_csv(spark, path["order_lines"], CURATED_TABLES["order_lines"])
     write_csv(P.returned_lines(written), path["returns"])
     write_csv(O.orders_with_totals(headers, written), path["orders_header"])
     write_csv(customers, path["customers_extended"])
     write_csv(products, path["products"])
-    schemas = {
-        "customers_extended": customers.schema,
-        "products": products.schema,
-        "orders_header": O.orders_with_totals(headers, written).schema,
-        "order_lines": lines.schema,
-        "returns": lines.schema,
-    }
-    return _counts([(n, read_csv(spark, path[n], schemas[n])) for n in path], "table_name")
+    return _counts([(n, read_csv(spark, path[n], CURATED_TABLES[n])) for n in path], "table_name")
 
 
 def build_dataset(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:

@@ -116,3 +116,50 @@ PRICED_LINES = T.StructType(
         T.StructField("return_date", T.DateType()),
     ]
 )
+
+# Curated tables written by the dataset jobs (CSV folders, read back strictly).
+CURATED_CUSTOMERS = SHOPPERS
+CURATED_PRODUCTS = PRODUCT_CATALOG
+
+CURATED_ORDERS_HEADER = T.StructType(
+    [f for f in ORDER_HEADERS.fields if f.name != "created_at"]
+    + [
+        T.StructField("total_gross", T.DecimalType(28, 2)),
+        T.StructField("total_discount", T.DecimalType(28, 2)),
+        T.StructField("total_net", T.DecimalType(28, 2)),
+        T.StructField("line_count", T.LongType()),
+    ]
+)
+
+CURATED_ORDER_LINES = T.StructType(
+    [
+        T.StructField("line_id", T.LongType()),
+        T.StructField("order_id", T.LongType()),
+        T.StructField("line_number", T.IntegerType()),
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("product_id", T.LongType()),
+        T.StructField("sku", T.StringType()),
+        T.StructField("product_name", T.StringType()),
+        T.StructField("category", T.StringType()),
+        T.StructField("unit_price", T.DecimalType(18, 2)),
+        T.StructField("quantity", T.IntegerType()),
+        T.StructField("discount_pct", T.DecimalType(5, 4)),
+        T.StructField("gross_amount", T.DecimalType(18, 2)),
+        T.StructField("discount_amount", T.DecimalType(18, 2)),
+        T.StructField("net_amount", T.DecimalType(18, 2)),
+        T.StructField("order_date", T.DateType()),
+        T.StructField("is_returned", T.BooleanType()),
+        T.StructField("return_quantity", T.IntegerType()),
+        T.StructField("refund_amount", T.DecimalType(18, 2)),
+        T.StructField("return_date", T.DateType()),
+    ]
+)
+
+# The five curated tables by folder name.
+CURATED_TABLES = {
+    "customers_extended": CURATED_CUSTOMERS,
+    "products": CURATED_PRODUCTS,
+    "orders_header": CURATED_ORDERS_HEADER,
+    "order_lines": CURATED_ORDER_LINES,
+    "returns": CURATED_ORDER_LINES,
+}
