@@ -30,3 +30,30 @@ def test_sales_report_job_writes_the_sorted_report(spark, sf0001, scratch_dir):
     totals = [r.total_revenue for r in rows]
     assert totals == sorted(totals, reverse=True) and len(rows) > 0
     assert os.path.isdir(os.path.join(scratch_dir, "sales_report.parquet"))
+
+
+def test_batch_entry_point_uses_the_folder_settings(spark, sf0001, scratch_dir, monkeypatch):
+    out = os.path.join(scratch_dir, "out")
+    monkeypatch.setenv("DATA_DIR", sf0001)
+    monkeypatch.setenv("OUTPUT_DIR", out)
+    counts = {r.output_name: r.row_count for r in J.main(spark).collect()}
+    assert set(counts) == {"sales_report", "city_segment_metrics", "category_country_metrics"}
+    assert all(v > 0 for v in counts.values())
+    assert os.path.isdir(os.path.join(out, "sales_report.parquet"))
+    assert os.path.isdir(os.path.join(out, J.CITY_SEGMENT_DIR))
+
+
+def test_csv_export_reads_back_every_table_unchanged(spark, scratch_dir):
+    from shopledger.sources.files import read_csv
+    from shopledger.sources.schemas import RAW_TABLES
+    from shopledger.sources.tables import read_table
+    from tests.conftest import data_root
+
+    odd = os.path.join(data_root(), "odd")
+    out = os.path.join(scratch_dir, "export")
+    counts = {r.table_name: r.row_count for r in J.export_tables_csv(spark, odd, out).collect()}
+    for name, n in counts.items():
+        source = read_table(spark, odd, name)
+        back = read_csv(spark, os.path.join(out, name), RAW_TABLES[name])
+        assert n == source.count()
+        assert back.exceptAll(source).count() == 0 and source.exceptAll(back).count() == 0, name
