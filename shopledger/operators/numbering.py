@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopledger.operators.joins import sized_broadcast
-from shopledger.sources.workspace import shared_root
+from shopledger.sources.workspace import materialise, shared_root
 
 
 def number_rows(
@@ -48,7 +48,7 @@ def number_rows(
     # Position inside the partition: monotonically_increasing_id counts rows of a
     # partition consecutively from (partition index << 33).
     placed = placed.withColumn("_pos", F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33)).drop("_mono")
-    placed = placed.checkpoint(eager=True)
+    placed = materialise(placed)
     counts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = counts.select(
         "_part",

@@ -39,3 +39,20 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared root for one run of one job."""
     return f"{shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialise(df):
+    """Write ``df`` to the shared checkpoint folder and return a frame that reads it back.
+
+    The lineage is cut, so later stages (and retries after a lost executor) read
+    the files instead of recomputing. The input is persisted for the duration so
+    the checkpoint does not compute it a second time, then released.
+    """
+    from pyspark import StorageLevel
+
+    shared_root(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
