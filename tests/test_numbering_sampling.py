@@ -43,3 +43,18 @@ def test_exact_sample_ignores_partitioning_and_seed_changes_it(spark):
 
 def test_exact_sample_of_an_empty_share(spark):
     assert exact_sample(_table(spark, n=9), "key", 0.1, seed=1).count() == 0
+
+
+def test_sample_of_order_lines_keeps_the_hot_product_share(spark, sf001):
+    from shopledger.plans import queries as Q
+    from shopledger.sources.tables import read_table
+
+    lines = read_table(spark, sf001, "order_lines")
+    n = lines.count()
+    sample = Q.exact_sample_lines(spark, sf001)
+    assert sample.count() == n // 10
+    assert sample.select("line_id").distinct().count() == n // 10
+    top = lines.groupBy("product_id").count().orderBy(F.desc("count"), "product_id").first()
+    share_all = top["count"] / n
+    share_sample = sample.where(F.col("product_id") == top.product_id).count() / (n // 10)
+    assert abs(share_sample - share_all) <= 0.01
