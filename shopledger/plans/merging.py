@@ -4,8 +4,9 @@ Layout under the table folder:
 
 * ``base``    the priced lines with no event applied, written once;
 * ``deltas``  one partition per merged UTC day of ``reported_at``: for each line
-  touched that day, its latest usable event of the day, plus one marker row so
-  that a day without usable events is still recorded as merged.
+  touched that day, its latest usable event of the day (units, date and the
+  event's ordering key), plus one marker row so that a day without usable events
+  is still recorded as merged.
 
 Merging a day is an upsert by line_id: the current table is ``base`` with each
 line's latest usable event over all merged days (ties by return_id), which is a
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.functions import utc_day_number
-from shopledger.operators.pricing import apply_chosen_returns, price_lines
+from shopledger.operators.pricing import apply_chosen_returns, event_order_key, price_lines
 
 TABLE_COLUMNS = [
     "line_id",
@@ -82,11 +83,18 @@ def merge_days(spark: SparkSession, events: DataFrame, table_dir: str, days: lis
     usable = batch.join(base, "line_id", "inner").where(
         (F.col("return_quantity") >= 1) & (F.col("return_quantity") <= F.col("quantity"))
     )
+    key = event_order_key()
     per_line = usable.groupBy("day", "line_id").agg(
-        F.max(F.struct("reported_at", "return_id", "return_quantity", "return_date")).alias("event")
+        F.max(key).alias("key"),
+        F.max_by("return_quantity", key).alias("units"),
+        F.max_by("return_date", key).alias("date"),
     )
     markers = spark.createDataFrame([(d,) for d in days], "day long").select(
-        "day", F.lit(None).cast("long").alias("line_id"), F.lit(None).cast(per_line.schema["event"].dataType).alias("event")
+        "day",
+        F.lit(None).cast("long").alias("line_id"),
+        F.lit(None).cast("decimal(38,0)").alias("key"),
+        F.lit(None).cast("int").alias("units"),
+        F.lit(None).cast("date").alias("date"),
     )
     (
         per_line.unionByName(markers)
@@ -106,8 +114,7 @@ def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
             spark.read.parquet(deltas_path)
             .where(F.col("line_id").isNotNull())
             .groupBy("line_id")
-            .agg(F.max("event").alias("event"))
-            .select("line_id", F.col("event.return_quantity").alias("_rq"), F.col("event.return_date").alias("_rd"))
+            .agg(F.max_by("units", "key").alias("_rq"), F.max_by("date", "key").alias("_rd"))
         )
     else:
         chosen = spark.createDataFrame([], "line_id long, _rq int, _rd date")
