@@ -361,3 +361,50 @@ def customer_value_deciles(headers: DataFrame, lines_with_returns: DataFrame, gr
     # One row per group (at most ``groups`` rows), so the total is taken over a tiny table.
     share = ratio(F.col("net_after_returns"), F.sum("net_after_returns").over(Window.partitionBy(F.lit(0))))
     return g.withColumn("revenue_share", share)
+
+
+def refund_lag_by_reason(events: DataFrame) -> DataFrame:
+    """Distinct return events per normalised reason and whole days from return to report.
+
+    ``lag_days`` is the UTC date of ``reported_at`` minus ``return_date`` (null when
+    the return date is missing); redelivered copies count once.
+    """
+    day = F.floor(F.unix_micros("reported_at") / F.lit(86_400_000_000)).cast("int")
+    reported_date = F.date_add(F.lit("1970-01-01").cast("date"), day)
+    distinct = events.select(
+        "return_id", normalised_reason().alias("reason"), F.datediff(reported_date, F.col("return_date")).alias("lag_days")
+    ).dropDuplicates(["return_id"])
+    return distinct.groupBy("reason", "lag_days").agg(F.count(F.lit(1)).alias("events"))
+
+
+
+def shipping_mismatch_by_country(orders_with_totals: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Per home country of known customers: orders, orders shipped elsewhere, their
+    share of orders and their net value before returns.
+
+    An order ships elsewhere when its shipping country, city, lat or lon differs
+    from the customer's home value (two nulls equal). Orders of unknown customers
+    are left out.
+    """
+    home = shoppers.select(
+        "customer_id",
+        F.col("country").alias("home_country"),
+        F.col("city").alias("_hc"),
+        F.col("lat").alias("_hla"),
+        F.col("lon").alias("_hlo"),
+    )
+    j = orders_with_totals.select(
+        "customer_id", "shipping_country", "shipping_city", "shipping_lat", "shipping_lon", "total_net"
+    ).join(home, "customer_id", "inner")
+    elsewhere = ~(
+        F.col("shipping_country").eqNullSafe(F.col("home_country"))
+        & F.col("shipping_city").eqNullSafe(F.col("_hc"))
+        & F.col("shipping_lat").eqNullSafe(F.col("_hla"))
+        & F.col("shipping_lon").eqNullSafe(F.col("_hlo"))
+    )
+    g = j.groupBy("home_country").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count(F.when(elsewhere, 1)).alias("shipped_elsewhere"),
+        exact_sum(F.when(elsewhere, F.col("total_net"))).cast("decimal(38,2)").alias("elsewhere_net"),
+    )
+    return g.withColumn("elsewhere_share", ratio(F.col("shipped_elsewhere"), F.col("orders")))

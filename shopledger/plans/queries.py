@@ -339,6 +339,16 @@ def customer_value_deciles(spark: SparkSession, folder: str) -> DataFrame:
     return R.customer_value_deciles(_t(spark, folder, "order_headers"), _with_returns(spark, folder))
 
 
+def refund_lag_by_reason(spark: SparkSession, folder: str) -> DataFrame:
+    """Return events per normalised reason and days from return to report."""
+    return R.refund_lag_by_reason(_t(spark, folder, "line_returns"))
+
+
+def shipping_mismatch_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders shipped away from the customer's home, per home country."""
+    return R.shipping_mismatch_by_country(orders_with_totals(spark, folder), _t(spark, folder, "shoppers"))
+
+
 # ---------------------------------------------------------------- data quality
 
 

@@ -743,6 +743,31 @@ FROM g
 """
 
 
+REFUND_LAG_BY_REASON = r"""
+WITH e AS (
+  SELECT DISTINCT return_id,
+    nullif(lower(regexp_replace(regexp_replace(reason, '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g')), '') AS reason,
+    ((reported_at AT TIME ZONE 'UTC')::DATE - return_date)::INTEGER AS lag_days
+  FROM line_returns
+)
+SELECT reason, lag_days, count(*) AS events FROM e GROUP BY 1, 2
+"""
+
+SHIPPING_MISMATCH_BY_COUNTRY = f"""
+WITH {ORDERS_WITH_TOTALS_CTE},
+j AS (
+  SELECT s.country AS home_country, o.total_net,
+    NOT (o.shipping_country IS NOT DISTINCT FROM s.country AND o.shipping_city IS NOT DISTINCT FROM s.city
+         AND o.shipping_lat IS NOT DISTINCT FROM s.lat AND o.shipping_lon IS NOT DISTINCT FROM s.lon) AS elsewhere
+  FROM owt o JOIN shoppers s ON o.customer_id = s.customer_id
+)
+SELECT home_country, count(*) AS orders, count(*) FILTER (WHERE elsewhere) AS shipped_elsewhere,
+  coalesce(sum(total_net) FILTER (WHERE elsewhere), 0)::DECIMAL(38,2) AS elsewhere_net,
+  (count(*) FILTER (WHERE elsewhere))::DOUBLE / count(*) AS elsewhere_share
+FROM j GROUP BY home_country
+"""
+
+
 def by_query() -> dict[str, str]:
     """Reference SQL for each query name that has one (upper-case constant names)."""
     return {

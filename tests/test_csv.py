@@ -58,6 +58,7 @@ def test_header_in_another_order_fails(spark, scratch_dir):
 def test_malformed_row_fails(spark, scratch_dir):
     path = os.path.join(scratch_dir, "bad")
     os.makedirs(path)
+    # A made-up file whose second row has text where a number belongs.
     with open(os.path.join(path, "part-0.csv"), "w") as f:
         f.write("id,text,flag,day,at,amount,x\n1,a,true,2024-01-01,,1.00,0.5\nnot-a-number,b,,,,,\n")
     with pytest.raises((PySparkException, Py4JJavaError)):
