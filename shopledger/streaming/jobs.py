@@ -79,8 +79,14 @@ def start_window_totals(
     with_count: bool = False,
     state_partitions: int | None = None,
     source_format: str = "parquet",
+    sink: str = "files",
 ) -> StreamingQuery:
-    """Start the update-mode window totals, writing each batch's changed groups durably."""
+    """Start the update-mode window totals.
+
+    ``sink`` 'files' (default) writes each batch's changed groups durably under
+    ``output_dir``; 'console' prints them; 'memory' keeps them in an in-memory
+    table named by ``output_dir`` (for notebooks and tests, not durable).
+    """
     stream = read_ticks_stream(spark, source_dir, source_format)
     totals = windowed_totals(stream, dedupe=dedupe, with_count=with_count)
 
@@ -90,12 +96,12 @@ def start_window_totals(
         )
 
     def start() -> StreamingQuery:
-        return (
-            totals.writeStream.outputMode("update")
-            .foreachBatch(write_batch)
-            .option("checkpointLocation", checkpoint_dir)
-            .start()
-        )
+        writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
+        if sink == "console":
+            return writer.format("console").option("truncate", "false").start()
+        if sink == "memory":
+            return writer.format("memory").queryName(output_dir).start()
+        return writer.foreachBatch(write_batch).start()
 
     # Batches without new data stay on: rows are checked against the watermark of
     # the batch before, so the batch that only moves the watermark is what makes

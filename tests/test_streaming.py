@@ -186,3 +186,22 @@ def test_csv_files_stream_like_parquet_files(spark, scratch_dir):
     finally:
         q.stop()
     assert _emissions(spark, out)[-1] == [("12:10", "A", 64.0)]
+
+
+def test_memory_sink_shows_the_updates(spark, scratch_dir):
+    landing, cp = (os.path.join(scratch_dir, x) for x in ("landing", "cp"))
+    _feed(spark, landing, 0, _rows(0, BATCHES[0], 0))
+    q = SJ.start_window_totals(spark, landing, "window_totals_view", cp, state_partitions=2, sink="memory")
+    try:
+        q.processAllAvailable()
+        _feed(spark, landing, 1, _rows(1, BATCHES[1], 10))
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    rows = spark.sql("SELECT window_start, country, value_sum FROM window_totals_view").collect()
+    assert {(r.window_start.strftime("%H:%M"), r.country, r.value_sum) for r in rows} == {
+        ("12:00", "A", 3.0),
+        ("12:05", "B", 4.0),
+        ("12:00", "A", 11.0),
+        ("12:20", "B", 16.0),
+    }
