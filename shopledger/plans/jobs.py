@@ -309,3 +309,7 @@ def quarantine_order_lines(spark: SparkSession, data_dir: str, output_dir: str)
     target = os.path.join(output_dir, "quarantined_order_lines")
     flagged.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+if __name__ == "__main__":
+    main().show(truncate=False)
