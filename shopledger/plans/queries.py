@@ -2,7 +2,10 @@
 
 Every function takes ``(spark, folder)``, where ``folder`` holds one Parquet
 dataset per raw table (``shoppers.parquet``, ``order_lines.parquet`` ...), and
-builds a lazy plan over whole tables; nothing runs until the caller acts on it.
+works over the whole tables. Reports return a lazy plan. Jobs, streams and the
+return merge write their output under a fresh folder in the session's shared
+checkpoint folder when called and return what they wrote, read back; numbering,
+sampling and exact percentiles materialise one intermediate result when called.
 """
 
 from __future__ import annotations
@@ -22,11 +25,11 @@ from shopledger.operators import sales as S
 from shopledger.operators import sampling as Sm
 from shopledger.operators.quantiles import exact_percentiles
 from shopledger.operators.ranking import top_k
-from shopledger.sources.schemas import KEY_COLUMNS, RAW_TABLES
 from shopledger.plans import generate as G
 from shopledger.plans import jobs as J
 from shopledger.plans import merging
 from shopledger.sources.files import read_csv, read_csv_inferred, write_csv
+from shopledger.sources.schemas import KEY_COLUMNS, RAW_TABLES
 from shopledger.sources.tables import read_table
 from shopledger.sources.workspace import run_folder
 from shopledger.streaming.jobs import (
