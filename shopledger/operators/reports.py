@@ -408,3 +408,26 @@ def shipping_mismatch_by_country(orders_with_totals: DataFrame, shoppers: DataFr
         exact_sum(F.when(elsewhere, F.col("total_net"))).cast("decimal(38,2)").alias("elsewhere_net"),
     )
     return g.withColumn("elsewhere_share", ratio(F.col("shipped_elsewhere"), F.col("orders")))
+
+
+def late_return_reports_by_day(events: DataFrame, lines: DataFrame, days_late: int = 7) -> DataFrame:
+    """Per UTC report day: distinct return events reported more than ``days_late`` days
+    after their return date, how many of them are usable, and their units.
+
+    Usable means the line exists and the units are 1..the line's quantity; these
+    are the late reports that can still change a line's refund.
+    """
+    day = F.floor(F.unix_micros("reported_at") / F.lit(86_400_000_000)).cast("int")
+    reported_date = F.date_add(F.lit("1970-01-01").cast("date"), day)
+    distinct = events.select(
+        "return_id", "line_id", "return_quantity", "return_date", reported_date.alias("report_date")
+    ).dropDuplicates(["return_id"])
+    late = distinct.where(F.datediff("report_date", "return_date") > F.lit(days_late))
+    qty = lines.select("line_id", F.col("quantity").alias("_q"))
+    j = late.join(qty, "line_id", "left")
+    usable = F.col("_q").isNotNull() & (F.col("return_quantity") >= 1) & (F.col("return_quantity") <= F.col("_q"))
+    return j.groupBy("report_date").agg(
+        F.count(F.lit(1)).alias("late_events"),
+        F.count(F.when(usable, 1)).alias("usable_late_events"),
+        F.coalesce(F.sum(F.when(usable, F.col("return_quantity"))), F.lit(0)).cast("long").alias("usable_units"),
+    )

@@ -352,6 +352,11 @@ def shipping_mismatch_by_country(spark: SparkSession, folder: str) -> DataFrame:
     return R.shipping_mismatch_by_country(orders_with_totals(spark, folder), _t(spark, folder, "shoppers"))
 
 
+def late_return_reports_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Return events reported more than a week after their return date, per report day."""
+    return R.late_return_reports_by_day(_t(spark, folder, "line_returns"), _t(spark, folder, "order_lines"))
+
+
 # ---------------------------------------------------------------- data quality
 
 

@@ -768,6 +768,23 @@ FROM j GROUP BY home_country
 """
 
 
+LATE_RETURN_REPORTS_BY_DAY = """
+WITH e AS (
+  SELECT DISTINCT return_id, line_id, return_quantity, return_date,
+    (reported_at AT TIME ZONE 'UTC')::DATE AS report_date
+  FROM line_returns
+),
+late AS (SELECT * FROM e WHERE report_date - return_date > 7)
+SELECT late.report_date, count(*) AS late_events,
+  count(*) FILTER (WHERE l.line_id IS NOT NULL AND late.return_quantity >= 1 AND late.return_quantity <= l.quantity)
+    AS usable_late_events,
+  coalesce(sum(late.return_quantity) FILTER (WHERE l.line_id IS NOT NULL AND late.return_quantity >= 1
+                                              AND late.return_quantity <= l.quantity), 0)::BIGINT AS usable_units
+FROM late LEFT JOIN order_lines l ON late.line_id = l.line_id
+GROUP BY late.report_date
+"""
+
+
 def by_query() -> dict[str, str]:
     """Reference SQL for each query name that has one (upper-case constant names)."""
     return {
