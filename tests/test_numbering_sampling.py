@@ -58,3 +58,23 @@ def test_sample_of_order_lines_keeps_the_hot_product_share(spark, sf001):
     share_all = top["count"] / n
     share_sample = sample.where(F.col("product_id") == top.product_id).count() / (n // 10)
     assert abs(share_sample - share_all) <= 0.01
+
+
+def test_random_tables_number_and_sample_exactly(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.integers(0, 300), st.integers(1, 9), st.integers(1, 6), st.floats(0.0, 1.0))
+    def check(n, parts, ranges, fraction):
+        df = spark.range(0, n, numPartitions=parts).select(
+            F.col("id").alias("key"), (F.col("id") * 7 % 5).alias("grp")
+        )
+        numbered = number_rows(df, ["grp", "key"], partitions=ranges).collect()
+        ordered = sorted((r.grp, r.key) for r in numbered)
+        by_key = {r.key: r.seq_id for r in numbered}
+        assert [by_key[k] for _, k in ordered] == list(range(1, n + 1))
+        sample = exact_sample(df, "key", fraction, seed=3).collect()
+        assert len(sample) == int(fraction * n) and len({r.key for r in sample}) == len(sample)
+
+    check()
