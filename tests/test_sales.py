@@ -63,3 +63,24 @@ def test_sales_with_country_keeps_every_sale(spark):
     extended = sales.withColumns({"order_id": sales.customer_id, "product": sales.customer_id.cast("string")})
     out = S.sales_with_country(extended, customers)
     assert out.count() == sales.count()
+
+
+def test_monthly_revenue_keeps_negatives_and_a_null_month(spark):
+    import datetime as dt
+
+    sales = spark.createDataFrame(
+        [
+            (1, 10.0, 2, dt.date(2024, 3, 5)),
+            (1, 5.0, -1, dt.date(2024, 3, 9)),
+            (9, 4.0, 1, dt.date(2024, 4, 1)),
+            (1, None, 1, None),
+        ],
+        "customer_id long, price double, quantity int, order_date date",
+    )
+    customers = spark.createDataFrame([(1, "DE")], CUSTOMERS)
+    got = {(r.month, r.country): (r.revenue, r.sale_count) for r in S.monthly_revenue_by_country(sales, customers).collect()}
+    assert got == {
+        (dt.date(2024, 3, 1), "DE"): (15.0, 2),
+        (dt.date(2024, 4, 1), None): (4.0, 1),
+        (None, "DE"): (0.0, 1),
+    }
