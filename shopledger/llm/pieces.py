@@ -33,9 +33,9 @@ from shopledger.llm.workers import kept, per_value
 SPACE = "▁"
 _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Words whose encodings one worker keeps; when full, it starts anew.
-KEPT_WORDS = 800_000
+KEPT_WORDS = 250_000
 #: Pairs of pieces whose compatibility one worker keeps.
-KEPT_PAIRS = 1_000_000
+KEPT_PAIRS = 250_000
 
 
 class Vocabulary:
