@@ -38,7 +38,7 @@ TRUSTED = 5
 #: Least count of a pair that is held to be seen.
 LEAST_PAIR = 2
 #: Words whose numbers one worker keeps.
-KEPT_WORDS = 600_000
+KEPT_WORDS = 400_000
 #: Stands for the end of a text; no word is empty.
 END = b""
 RESULT = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64())])
