@@ -30,7 +30,6 @@ RAREST, COMMONEST = 0.001, 0.05
 #: Bits of the bitmap; it is an array of 64-bit words.
 SLOTS = 1 << 19
 FAMILIES = 16
-_POSITIVE = (1 << 62) - 1
 
 
 def terms(text: Column) -> Column:
@@ -67,11 +66,12 @@ def family_hash(terms: Column, family: int) -> Column:
     """Hash of the sorted terms in the smallest lexicon of a family that holds any of ``terms``."""
 
     def place(t: Column) -> Column:
-        return F.xxhash64(t, F.lit(family)).bitwiseAND(F.lit(_POSITIVE))
+        return F.xxhash64(t, F.lit(family))
 
-    # The n-th lexicon of a family holds the terms whose place is below 2 ** (62 - n).
-    first = F.array_min(F.transform(terms, place))
-    edge = F.pow(F.lit(2.0), F.floor(F.log2(F.greatest(first, F.lit(1)).cast("double"))) + 1)
+    # Places fill the range of a long; the n-th lexicon of a family holds its lowest 2 ** -n part.
+    first = F.array_min(F.transform(terms, place)).cast("double") + F.lit(2.0**63)
+    edge = F.pow(F.lit(2.0), F.floor(F.log2(F.greatest(first, F.lit(1.0)))) + 1) - F.lit(2.0**63)
+    edge = F.least(edge, F.lit(2.0**63 - 1024)).cast("long")
     # The outer function binds the edge to a variable, so that it is computed once and not per term.
     found = F.transform(F.array(edge), lambda e: F.xxhash64(F.array_sort(F.filter(terms, lambda t: place(t) < e))))
     return F.when(F.size(terms) > 0, found[0]).otherwise(F.lit(0).cast("long"))
