@@ -35,11 +35,11 @@ FAMILY_NAMES = ["Arendt", "Bauer", "Costa", "Dahl", "Eriksen", "Fontaine", "Grub
 
 # Home cities of generated customers: country code, city, latitude, longitude.
 CITIES = [
-    ("DE", "Berlin", 52.52, 13.405),
-    ("DE", "Munich", 48.137, 11.575),
-    ("FR", "Lyon", 45.764, 4.835),
-    ("FR", "Paris", 48.857, 2.352),
-    ("IT", "Milan", 45.464, 9.19),
+    ("DE", "Leipzig", 51.34, 12.375),
+    ("DE", "Bremen", 53.076, 8.808),
+    ("FR", "Lille", 50.629, 3.057),
+    ("FR", "Nantes", 47.218, -1.554),
+    ("IT", "Bologna", 44.494, 11.343),
     ("ES", "Valencia", 39.47, -0.376),
     ("NL", "Utrecht", 52.091, 5.122),
     ("AT", "Graz", 47.071, 15.439),

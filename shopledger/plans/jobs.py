@@ -14,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -93,6 +93,11 @@ def _counts(pairs: list[tuple[str, DataFrame]], label: str) -> DataFrame:
     )
 
 
+def report_order(measure: str, *keys: str) -> list[Column]:
+    """Highest measure first, ties by the keys, nulls last."""
+    return [F.desc_nulls_last(measure), *[F.asc_nulls_last(k) for k in keys]]
+
+
 # ---------------------------------------------------------------- sales report
 
 
@@ -104,7 +109,7 @@ def sales_report_job(spark: SparkSession, data_dir: str, output_dir: str) -> Dat
     """
     report = S.sales_report(read_table(spark, data_dir, "sale_records"), read_table(spark, data_dir, "shoppers"))
     target = os.path.join(output_dir, SALES_REPORT_FILE)
-    write_parquet(report, target, single_file=True)
+    write_parquet(report, target, order=report_order("total_revenue", "country"))
     return spark.read.parquet(target)
 
 
@@ -159,8 +164,8 @@ def margin_metrics_job(
     try:
         city = os.path.join(report_dir, CITY_SEGMENT_DIR)
         category = os.path.join(report_dir, CATEGORY_COUNTRY_DIR)
-        write_csv(M.city_segment_metrics(margins), city, single_file=True)
-        write_csv(M.category_country_metrics(margins), category, single_file=True)
+        write_csv(M.city_segment_metrics(margins), city, order=report_order("total_net_after_returns", "shipping_country", "shipping_city", "segment"))
+        write_csv(M.category_country_metrics(margins), category, order=report_order("total_net_after_returns", "shipping_country", "product_category"))
     finally:
         margins.unpersist()
     return read_csv(spark, city, CITY_SEGMENT_SCHEMA)

@@ -9,22 +9,25 @@ Layout under the table folder:
   is still recorded as merged.
 
 Merging a day is an upsert by line_id: the current table is ``base`` with each
-line's latest usable event over all merged days (ties by return_id), which is a
-maximum and therefore independent of how days were grouped into commits.
-Re-merging a day rewrites its partition with the same rows (idempotent); a
-stopped run resumes with the first day that has no partition yet. Each commit
-reads only (line_id, quantity) of ``base`` to check the day's events.
+line's latest usable event over all merged days (ties by return_id). The pending
+events are checked against ``base`` once and stored by report day; then each day
+is one commit that reads only its own events. Re-merging a day rewrites its
+partition (idempotent), and a stopped run resumes with the first day that has no
+partition yet. The newest merged day stays open: events can still be reported on
+it, so every run merges it again until a later day exists.
 """
 
 from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.functions import utc_day_number
 from shopledger.operators.pricing import apply_chosen_returns, event_order_key, price_lines
+from shopledger.sources.workspace import run_folder
 
 TABLE_COLUMNS = [
     "line_id",
@@ -39,21 +42,27 @@ TABLE_COLUMNS = [
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet dataset."""
+    """Whether ``path`` holds a Parquet dataset; any other trouble with the storage is raised."""
     try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+        return bool(spark.read.parquet(path).columns)
+    except AnalysisException as missing:
+        if missing.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 def initialise(spark: SparkSession, lines: DataFrame, products: DataFrame, table_dir: str) -> None:
-    """Write the base table once: every line priced, no return applied."""
-    base = os.path.join(table_dir, "base")
-    if _exists(spark, base):
+    """Write the base table once: every line priced, no return applied.
+
+    ``base-complete`` is written after it, so a run that stopped halfway starts it anew.
+    """
+    complete = os.path.join(table_dir, "base-complete")
+    if _exists(spark, complete):
         return
     priced = price_lines(lines.select("line_id", "order_id", "product_id", "quantity", "price_factor", "discount_pct"), products)
+    base = os.path.join(table_dir, "base")
     priced.select("line_id", "order_id", "quantity", "net_amount").write.mode("overwrite").parquet(base)
+    spark.range(1).write.mode("overwrite").parquet(complete)
 
 
 def merged_days(spark: SparkSession, table_dir: str) -> set[int]:
@@ -65,13 +74,14 @@ def merged_days(spark: SparkSession, table_dir: str) -> set[int]:
 
 
 def pending_days(events: DataFrame, done: set[int]) -> list[int]:
-    """Days with events that are not merged yet, in day order (one number per day)."""
+    """Days with events that are not merged yet or still open, in day order (one number per day)."""
     days = [r[0] for r in events.select(utc_day_number("reported_at").alias("d")).distinct().collect()]
-    return sorted(d for d in days if d is not None and d not in done)
+    closed = done - {max(done, default=None)}
+    return sorted(d for d in days if d is not None and d not in closed)
 
 
 def merge_days(spark: SparkSession, events: DataFrame, table_dir: str, days: list[int]) -> None:
-    """Merge the given days' events into the table in one commit (one partition per day)."""
+    """Merge the given days' events into the table, each day in a commit of its own."""
     if not days:
         return
     base = spark.read.parquet(os.path.join(table_dir, "base")).select("line_id", "quantity")
@@ -96,13 +106,11 @@ def merge_days(spark: SparkSession, events: DataFrame, table_dir: str, days: lis
         F.lit(None).cast("int").alias("units"),
         F.lit(None).cast("date").alias("date"),
     )
-    (
-        per_line.unionByName(markers)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(os.path.join(table_dir, "deltas"))
-    )
+    checked = run_folder(spark, "checked-returns")
+    per_line.unionByName(markers).repartition("day").write.partitionBy("day").parquet(checked)
+    for day in days:
+        own = spark.read.schema(markers.drop("day").schema).parquet(os.path.join(checked, f"day={day}"))
+        own.coalesce(1).write.mode("overwrite").parquet(os.path.join(table_dir, "deltas", f"day={day}"))
 
 
 def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -128,19 +136,15 @@ def merge_return_events(
     events: DataFrame,
     table_dir: str,
     max_days: int | None = None,
-    days_per_commit: int = 1,
 ) -> DataFrame:
     """Merge pending days of return events, oldest first, and return the current table.
 
-    ``max_days`` stops after that many days (a later call resumes);
-    ``days_per_commit`` groups consecutive days into one write, each day still its
-    own partition.
+    ``max_days`` stops after that many new days (a later call resumes).
     """
     initialise(spark, lines, products, table_dir)
-    todo = pending_days(events, merged_days(spark, table_dir))
+    done = merged_days(spark, table_dir)
+    todo = pending_days(events, done)
     if max_days is not None:
-        todo = todo[:max_days]
-    step = max(1, days_per_commit)
-    for i in range(0, len(todo), step):
-        merge_days(spark, events, table_dir, todo[i : i + step])
+        todo = todo[: max_days + len(done.intersection(todo))]
+    merge_days(spark, events, table_dir, todo)
     return current_table(spark, table_dir)

@@ -15,7 +15,9 @@ CSV settings, chosen so that text survives a write and a read:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 _COMMON = {
@@ -34,13 +36,22 @@ _COMMON = {
 _NULL_MARK = "\u0001"
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "overwrite") -> None:
+def one_sorted_file(report: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """All rows in one partition, sorted inside it, so that the written file is in order.
+
+    Sorting first and merging the partitions afterwards would not promise any order.
+    For small, bounded reports only.
+    """
+    return report.repartition(1).sortWithinPartitions(*order)
+
+
+def write_csv(df: DataFrame, path: str, order: Sequence[Column] | None = None, mode: str = "overwrite") -> None:
     """Write ``df`` as a folder of headed CSV files, replacing earlier content.
 
-    ``single_file`` funnels the rows into one file (one task), which is meant for
-    small, bounded reports only; tables are written in parallel, one file per task.
+    With ``order``, a report becomes one sorted file; tables are written in parallel,
+    one file per task.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df if order is None else one_sorted_file(df, order)
     out.write.mode(mode).options(**_COMMON).csv(path)
 
 
@@ -91,7 +102,7 @@ def read_csv_inferred(spark: SparkSession, path: str, id_suffix: str = "_id") ->
     return df.withColumns(widened) if widened else df
 
 
-def write_parquet(df: DataFrame, path: str, single_file: bool = False, mode: str = "overwrite") -> None:
-    """Write ``df`` as Parquet, replacing the target; ``single_file`` only for small reports."""
-    out = df.coalesce(1) if single_file else df
+def write_parquet(df: DataFrame, path: str, order: Sequence[Column] | None = None, mode: str = "overwrite") -> None:
+    """Write ``df`` as Parquet, replacing the target; with ``order``, a report becomes one sorted file."""
+    out = df if order is None else one_sorted_file(df, order)
     out.write.mode(mode).parquet(path)

@@ -158,18 +158,19 @@ def run_replay(
     start: Callable[[str], StreamingQuery],
     stop_after: int | None = None,
     slot_seconds: int = 3600,
-) -> None:
+) -> bool:
     """Feed ``ticks`` to a streaming query one arrival slot per micro-batch.
 
     ``start(landing_dir)`` starts the query. With ``stop_after``, the query is
     stopped after that many slots and started again from its checkpoint for the
-    rest, as after a planned or unplanned restart.
+    rest, as after a planned or unplanned restart. Returns whether there was anything
+    to feed; without events no query starts and nothing is written.
     """
     staging = os.path.join(work_dir, "staging")
     landing = os.path.join(work_dir, "landing")
     slots = stage_by_arrival(ticks, staging, slot_seconds=slot_seconds)
     if not slots:
-        return
+        return False
     deliver_slot(spark, staging, landing, slots[0])
     query = start(landing)
     try:
@@ -186,3 +187,4 @@ def run_replay(
         query.stop()
     if query.exception() is not None:
         raise query.exception()
+    return True

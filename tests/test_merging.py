@@ -6,6 +6,8 @@ import datetime as dt
 import os
 from decimal import Decimal as D
 
+import pytest
+
 from shopledger.operators.pricing import apply_returns, price_lines
 from shopledger.plans import merging
 
@@ -57,3 +59,24 @@ def test_stop_resume_and_rerun_give_the_full_result(spark, scratch_dir):
     done = sorted(merging.merged_days(spark, table))
     merging.merge_days(spark, events, table, done[:1])
     assert sorted(tuple(r) for r in merging.current_table(spark, table).collect()) == want
+
+
+def test_an_event_reported_later_on_the_newest_day_is_merged(spark, scratch_dir):
+    lines, products, events = _inputs(spark)
+    table = os.path.join(scratch_dir, "lines")
+    newest = events.agg({"reported_at": "max"}).first()[0]
+    merging.merge_return_events(spark, lines, products, events, table)
+    more = events.unionByName(spark.createDataFrame([(8, 4, 5, newest.date(), newest + dt.timedelta(seconds=9), None)], EVENTS))
+    got = merging.merge_return_events(spark, lines, products, more, table)
+    want = apply_returns(price_lines(lines, products), more).select(*merging.TABLE_COLUMNS)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_a_storage_error_is_not_taken_for_a_missing_table(spark, scratch_dir):
+    broken = os.path.join(scratch_dir, "broken")
+    os.makedirs(broken)
+    with open(os.path.join(broken, "part-0.parquet"), "w") as f:
+        f.write("deliberately not a Parquet file, made up for this test")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        merging._exists(spark, broken)
+    assert not merging._exists(spark, os.path.join(scratch_dir, "absent"))

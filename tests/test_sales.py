@@ -11,14 +11,11 @@ SALES = "customer_id long, price double, quantity int"
 CUSTOMERS = "customer_id long, country string"
 
 
-def test_report_orders_countries_by_total(spark):
-    sales = spark.createDataFrame([(1, 10.0, 2), (2, 20.0, 1), (1, 5.0, 4)], SALES)
-    customers = spark.createDataFrame([(1, "DE"), (2, "AT")], CUSTOMERS)
-    rows = S.sales_report(sales, customers).collect()
-    assert [r.country for r in rows] == ["DE", "AT"]
-    assert [r.total_revenue for r in rows] == [40.0, 20.0]
-    assert [r.order_count for r in rows] == [2, 1]
-    assert [r.avg_order_value for r in rows] == [20.0, 20.0]
+def test_report_orders_countries_by_total_and_averages_per_sale(spark):
+    sales = spark.createDataFrame([(11, 2.5, 4), (12, 0.75, 2), (13, 30.0, 3), (12, 8.25, 6), (11, 1.5, 1)], SALES)
+    customers = spark.createDataFrame([(11, "PT"), (12, "SE"), (13, "GR"), (14, "IE")], CUSTOMERS)
+    rows = [tuple(r) for r in S.sales_report(sales, customers).select("country", "total_revenue", "avg_order_value", "order_count").collect()]
+    assert rows == [("GR", 90.0, 90.0, 1), ("SE", 51.0, 25.5, 2), ("PT", 11.5, 5.75, 2)]
 
 
 def _null_case(spark):
