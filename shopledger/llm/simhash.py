@@ -152,7 +152,7 @@ def links(prints: DataFrame, distance: int) -> DataFrame:
     fewer rows than there are linked pairs.
     """
     send_package(prints.sparkSession)
-    total = prints.count()
+    total = max(1, prints.count())  # so that search keys always cost something
     sample = prints.orderBy(F.xxhash64("fp"), "fp").limit(SAMPLE).toPandas()["fp"].to_numpy(np.int64)
     parts = plan_parts(sample.astype(np.uint64), total, distance)
     masks = [m for part in parts for m in part.masks()]
