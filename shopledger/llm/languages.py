@@ -30,6 +30,8 @@ SCRIPTS = {
 }
 UNKNOWN = "und"
 SLOTS = 1 << 16
+#: Words whose totals are held as Python numbers at a time.
+STEPS = 1 << 12
 #: A language is a candidate for a script that has at least this share of its letters.
 LEAST_SHARE = 0.005
 SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("lang", pa.string())]))
@@ -132,17 +134,26 @@ def best_path(scores: np.ndarray, switch: float) -> np.ndarray:
     low = np.minimum.accumulate(np.vstack((np.zeros(gain.shape[1]), gain[:-1])), axis=0)
     if (gain - low).max() <= switch / 2:
         return np.full(len(scores), top)
-    total, back = scores[0].copy(), np.empty(scores.shape, np.int32)
-    own = np.arange(scores.shape[1])
-    for i in range(1, len(scores)):
-        best = int(total.argmax())
-        moved = total < total[best] - switch
-        back[i] = np.where(moved, best, own)
-        total = np.where(moved, total[best] - switch, total) + scores[i]
-    path = np.empty(len(scores), np.int64)
-    path[-1] = total.argmax()
-    for i in range(len(scores) - 1, 0, -1):
-        path[i - 1] = back[i, path[i]]
+    totals = np.empty_like(scores)
+    last = [0.0] * scores.shape[1]
+    for at in range(0, len(scores), STEPS):
+        rows = []
+        for row in scores[at : at + STEPS].tolist():
+            least = max(last) - switch
+            last = [(x if x > least else least) + y for x, y in zip(last, row, strict=True)]
+            rows.append(last)
+        totals[at : at + STEPS] = rows
+    # Going back, a label holds until the last word after which changing to it paid.
+    best = totals.argmax(axis=1)
+    changed = totals[:-1] < totals[:-1].max(axis=1, keepdims=True) - switch
+    changes = [np.flatnonzero(column) for column in changed.T]
+    path, end = np.empty(len(scores), np.int64), len(scores)
+    while end:
+        label = best[end - 1]
+        before = np.searchsorted(changes[label], end - 1)
+        start = int(changes[label][before - 1]) + 1 if before else 0
+        path[start:end] = label
+        end = start
     return path
 
 

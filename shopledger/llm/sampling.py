@@ -19,18 +19,16 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> pd.Da
     choice is a hash of the id, so it is the same on every run. Only the chosen ids are
     sent to the documents, whose texts never go through a shuffle.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
+    known = labels.where("doc_id is not null and label is not null").select("doc_id", "label", F.xxhash64("doc_id").alias("place"))
+    # Hashes fill the range of a long evenly, so the lowest ones are found without ranking all rows of a label.
+    sizes = known.groupBy("label").agg(F.count("doc_id").alias("n"))
+    low = (F.col("place").cast("double") / 2.0**64 + 0.5) * F.col("n") <= 2 * per_label + 50
+    order = Window.partitionBy("label").orderBy("place", "doc_id")
     chosen = (
-        labels.where("doc_id is not null and label is not null")
-        .select("doc_id", "label")
+        known.join(F.broadcast(sizes), "label").where(low)
         .withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= per_label)
-        .drop("rank")
-    )
-    return (
-        docs.select("doc_id", "text").where("text is not null")
-        .join(F.broadcast(chosen), "doc_id")
-        .orderBy("doc_id", "text")
-        .select("text", "label")
-        .toPandas()
+        .select("doc_id", "label")
     )
+    found = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id").toPandas()
+    return found.sort_values(["doc_id", "text"], ignore_index=True)[["text", "label"]]
