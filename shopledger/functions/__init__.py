@@ -16,9 +16,4 @@ def utc_day_number(ts_col: Column | str) -> Column:
     return F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("long")
 
 
-def same_or_both_null(a: Column, b: Column) -> Column:
-    """True when two values are equal or both null."""
-    return a.eqNullSafe(b)
-
-
-__all__ = ["month_start", "utc_day_number", "same_or_both_null"]
+__all__ = ["month_start", "utc_day_number"]

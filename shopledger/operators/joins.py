@@ -1,37 +1,10 @@
-"""Join helpers: size-checked broadcast and the many-to-one validated left join."""
+"""The many-to-one validated left join."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dimension is broadcast only when it holds at most this many rows.
-BROADCAST_MAX_ROWS = 200_000
-
-_size_checks: dict[tuple[str, int, int], bool] = {}
-
-
-def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``dim`` has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows of the (already projected)
-    dimension and is remembered per plan for the life of the session.
-    """
-    spark = dim.sparkSession
-    key = (spark.sparkContext.applicationId, dim.semanticHash(), max_rows)
-    if key not in _size_checks:
-        _size_checks[key] = dim.limit(max_rows + 1).count() <= max_rows
-    return _size_checks[key]
-
-
-def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``dim`` for broadcast if its size is proven small; otherwise leave it.
-
-    Beyond the bound the join stays a shuffle join, which adaptive execution can
-    still turn into a broadcast at run time or split when a key is skewed.
-    """
-    return F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
-
 
 class DuplicateKeyError(ValueError):
     """The right side of a many-to-one join repeats a key."""

@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopledger.functions.money import DEFAULT_COST_RATIO, as_count, literal_decimal, ratio
-from shopledger.operators.joins import sized_broadcast
-from shopledger.operators.pricing import apply_returns, price_lines
+from shopledger.operators.pricing import apply_returns_by_order, price_lines
+
+#: What the reports add up over the lines.
+MEASURES = ["net_amount", "refund_amount", "revenue_after_returns", "cost_estimate", "margin_estimate", "returned_int"]
 
 MARGIN_COLUMNS = [
     "line_id",
@@ -36,7 +38,7 @@ def priced_lines_with_returns(
     lines: DataFrame, products: DataFrame, events: DataFrame, carry: tuple[str, ...] = ()
 ) -> DataFrame:
     """Lines priced from the catalogue with the return columns applied."""
-    return apply_returns(price_lines(lines, products, carry=carry), events, lines)
+    return apply_returns_by_order(price_lines(lines, products, carry=carry), events, lines)
 
 
 def line_margins(
@@ -46,13 +48,25 @@ def line_margins(
     products: DataFrame,
     events: DataFrame,
     cost_ratio: Decimal = DEFAULT_COST_RATIO,
+) -> DataFrame:
+    """``order_line_margins`` with the segment of each line's customer."""
+    margins = order_line_margins(lines, headers, products, events, cost_ratio)
+    return with_segment(margins, shoppers).select(*MARGIN_COLUMNS)
+
+
+def order_line_margins(
+    lines: DataFrame,
+    headers: DataFrame,
+    products: DataFrame,
+    events: DataFrame,
+    cost_ratio: Decimal = DEFAULT_COST_RATIO,
 ) -> DataFrame:
     """Per-line revenue after returns, estimated cost and margin, with grouping fields.
 
-    Lines join their header (inner), then the shopper of the line's customer_id
-    and the product (left); inputs are projected first so each join moves only
-    the columns it needs. Arithmetic is exact; nulls propagate, so an unknown
-    product has null cost and margin while its revenue still counts.
+    Lines join their header (inner) and product (left); inputs are projected first
+    so each join moves only the columns it needs. Arithmetic is exact; nulls
+    propagate, so an unknown product has null cost and margin while its revenue
+    still counts.
     """
     priced = priced_lines_with_returns(
         lines.select(
@@ -63,33 +77,32 @@ def line_margins(
         carry=("base_price", "product_category"),
     )
     orders = headers.select("order_id", "shipping_country", "shipping_city")
-    segments = shoppers.select("customer_id", "segment")
-    j = priced.join(orders, "order_id", "inner").join(segments, "customer_id", "left")
-    return margin_columns(j, cost_ratio)
+    return margin_columns(priced.join(orders, "order_id", "inner"), cost_ratio)
+
 
+def with_segment(totals: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Add the segment of ``customer_id``; null for unknown customers."""
+    return totals.join(shoppers.select("customer_id", "segment"), "customer_id", "left")
 
-def line_margins_from_curated(
+
+def order_line_margins_from_curated(
     lines: DataFrame,
     orders: DataFrame,
-    customers: DataFrame,
     products: DataFrame,
     cost_ratio: Decimal = DEFAULT_COST_RATIO,
 ) -> DataFrame:
-    """``line_margins`` from curated tables whose lines already carry amounts and returns.
+    """``order_line_margins`` from curated tables whose lines already carry amounts and returns.
 
     ``lines`` needs line_id, order_id, customer_id, product_id, quantity,
     net_amount, refund_amount and is_returned; the catalogue supplies base price
-    and category, the order its shipping address, the customer the segment.
+    and category, the order its shipping address.
     """
-    catalogue = sized_broadcast(
-        products.select("product_id", "base_price", F.col("category").alias("product_category"))
-    )
+    catalogue = products.select("product_id", "base_price", F.col("category").alias("product_category"))
     j = (
         lines.select(
             "line_id", "order_id", "customer_id", "product_id", "quantity", "net_amount", "refund_amount", "is_returned"
         )
         .join(orders.select("order_id", "shipping_country", "shipping_city"), "order_id", "inner")
-        .join(customers.select("customer_id", "segment"), "customer_id", "left")
         .join(catalogue, "product_id", "left")
     )
     return margin_columns(j, cost_ratio)
@@ -103,9 +116,9 @@ def margin_columns(j: DataFrame, cost_ratio: Decimal = DEFAULT_COST_RATIO) -> Da
     )
     return j.select(
         "line_id",
+        "customer_id",
         "shipping_country",
         "shipping_city",
-        "segment",
         "product_category",
         "net_amount",
         "refund_amount",
@@ -120,21 +133,40 @@ def _round_double(col, places: int):
     return F.round(col, places).cast("double")
 
 
-def city_segment_metrics(margins: DataFrame) -> DataFrame:
+def summed(margins: DataFrame, *keys: str) -> DataFrame:
+    """Exact sums of the line measures per ``keys``, with ``line_count``.
+
+    Takes line margins or sums of them over finer keys, so a report can group the
+    lines by customer first and join the customer table to what is left.
+    """
+    lines = F.sum("line_count") if "line_count" in margins.columns else F.count(F.lit(1))
+    return margins.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in MEASURES], lines.alias("line_count"))
+
+
+def margin_totals(margins: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Sums per shipping country, city, segment and category, from which both reports follow."""
+    place = ("shipping_country", "shipping_city", "product_category")
+    return summed(with_segment(summed(margins, "customer_id", *place), shoppers), "segment", *place)
+
+
+def city_segment_metrics(totals: DataFrame) -> DataFrame:
     """Per shipping country, city and segment: rounded money sums, counts and rates.
 
-    Sums are exact and rounded half away from zero to 2 places, null when every
-    value is null. The margin ratio divides the rounded totals. Sorted by revenue
-    after returns, descending.
+    ``totals`` are margins with a segment, or sums of them. Sums are exact and rounded
+    half away from zero to 2 places, null when every value is null. The margin ratio
+    divides the rounded totals. Sorted by revenue after returns, descending.
     """
-    g = margins.groupBy("shipping_country", "shipping_city", "segment").agg(
-        _round_double(F.sum("net_amount"), 2).alias("total_net"),
-        _round_double(F.sum("refund_amount"), 2).alias("total_refund"),
-        _round_double(F.sum("revenue_after_returns"), 2).alias("total_net_after_returns"),
-        _round_double(F.sum("cost_estimate"), 2).alias("total_cost_estimate"),
-        _round_double(F.sum("margin_estimate"), 2).alias("total_margin_estimate"),
-        F.count(F.lit(1)).alias("line_count"),
-        F.sum("returned_int").cast("long").alias("returned_line_count"),
+    g = summed(totals, "shipping_country", "shipping_city", "segment").select(
+        "shipping_country",
+        "shipping_city",
+        "segment",
+        _round_double(F.col("net_amount"), 2).alias("total_net"),
+        _round_double(F.col("refund_amount"), 2).alias("total_refund"),
+        _round_double(F.col("revenue_after_returns"), 2).alias("total_net_after_returns"),
+        _round_double(F.col("cost_estimate"), 2).alias("total_cost_estimate"),
+        _round_double(F.col("margin_estimate"), 2).alias("total_margin_estimate"),
+        "line_count",
+        F.col("returned_int").cast("long").alias("returned_line_count"),
     )
     g = g.withColumns(
         {
@@ -152,13 +184,18 @@ def city_segment_metrics(margins: DataFrame) -> DataFrame:
     )
 
 
-def category_country_metrics(margins: DataFrame) -> DataFrame:
-    """Per shipping country and product category: unrounded sums, counts and return rate."""
-    g = margins.groupBy("shipping_country", "product_category").agg(
-        F.sum("revenue_after_returns").cast("double").alias("total_net_after_returns"),
-        F.sum("margin_estimate").cast("double").alias("total_margin_estimate"),
-        F.count(F.lit(1)).alias("line_count"),
-        F.sum("returned_int").cast("long").alias("returned_line_count"),
+def category_country_metrics(totals: DataFrame) -> DataFrame:
+    """Per shipping country and product category: unrounded sums, counts and return rate.
+
+    ``totals`` are line margins, or sums of them.
+    """
+    g = summed(totals, "shipping_country", "product_category").select(
+        "shipping_country",
+        "product_category",
+        F.col("revenue_after_returns").cast("double").alias("total_net_after_returns"),
+        F.col("margin_estimate").cast("double").alias("total_margin_estimate"),
+        "line_count",
+        F.col("returned_int").cast("long").alias("returned_line_count"),
     )
     g = g.withColumn("return_rate_lines", ratio(F.col("returned_line_count"), F.col("line_count")))
     return g.orderBy(

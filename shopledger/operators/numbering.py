@@ -18,7 +18,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopledger.operators.joins import sized_broadcast
 from shopledger.sources.workspace import materialise, shared_root
 
 
@@ -56,7 +55,7 @@ def number_rows(
             F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
         ).alias("_offset"),
     ).fillna(0, subset=["_offset"])
-    numbered = placed.join(sized_broadcast(offsets, max_rows=1_000_000), "_part", "inner")
+    numbered = placed.join(F.broadcast(offsets), "_part", "inner")
     return numbered.withColumn(name, (F.col("_offset") + F.col("_pos") + F.lit(1)).cast("long")).drop(
         "_part", "_pos", "_offset"
     )

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopledger.functions.money import as_count, money
-from shopledger.operators.joins import sized_broadcast
 
 PRICE_COLUMNS = ["unit_price", "gross_amount", "discount_amount", "net_amount"]
 RETURN_COLUMNS = ["is_returned", "return_quantity", "refund_amount", "return_date"]
@@ -42,13 +41,12 @@ def price_lines(lines: DataFrame, products: DataFrame, carry: tuple[str, ...] =
     """Price every line from the catalogue; unknown products give null amounts.
 
     The catalogue side is projected to product_id, base_price and the ``carry``
-    columns, and broadcast when its size is proven small, so the hot product never
-    funnels into one shuffle partition. Lines are never dropped or repeated
-    (product ids are unique). Output: the line columns, ``carry``, the amounts.
+    columns, so that Spark broadcasts it while it is below the session's limit and
+    the hot product does not funnel into one shuffle partition. Lines are never dropped or
+    repeated (product ids are unique). Output: the line columns, ``carry``, the amounts.
     """
     wanted = ["product_id", "base_price"] + [c for c in carry if c != "base_price"]
-    prices = sized_broadcast(products.select(*wanted))
-    joined = lines.join(prices, "product_id", "left")
+    joined = lines.join(products.select(*wanted), "product_id", "left")
     amounts = line_amounts(F.col("base_price"), F.col("price_factor"), F.col("quantity"), F.col("discount_pct"))
     out = joined.withColumns(amounts)
     return out.select(*lines.columns, *carry, *PRICE_COLUMNS)
@@ -136,14 +134,41 @@ def attach_returns(lines: DataFrame, by_order: DataFrame) -> DataFrame:
     return j.withColumns({"_rq": ev["units"], "_rd": ev["date"]}).drop("_returns")
 
 
-def apply_returns(priced: DataFrame, events: DataFrame, lines: DataFrame | None = None) -> DataFrame:
+def returns_by_line(events: DataFrame) -> DataFrame:
+    """Per line_id, the latest event for each number of returned units, as an array ``_events``.
+
+    Which events are usable depends on the line's quantity, so the latest one of
+    every number of units is kept; redelivered copies and repeated reports collapse
+    before they are gathered.
+    """
+    key = event_order_key()
+    latest = (
+        events.where(F.col("return_quantity") >= 1)
+        .groupBy("line_id", "return_quantity")
+        .agg(F.max(key).alias("key"), F.max_by("return_date", key).alias("date"))
+    )
+    event = F.struct("key", F.col("return_quantity").alias("units"), "date")
+    return latest.groupBy("line_id").agg(F.collect_list(event).alias("_events"))
+
+
+def apply_returns(priced: DataFrame, events: DataFrame) -> DataFrame:
     """Add is_returned, return_quantity, refund_amount and return_date to priced lines.
 
-    ``priced`` needs line_id, order_id (never null), quantity and net_amount; each
-    line takes its latest usable event. Lines meet their events through their
-    order, so a later join or aggregate on order_id needs no further shuffle.
-    ``lines`` (the unpriced lines, same rows) lets the usability check skip the
-    catalogue join.
+    ``priced`` needs line_id, quantity and net_amount; each line takes its latest
+    usable event. The lines are shuffled once, on line_id.
+    """
+    newest = F.array_max(F.filter("_events", lambda e: e["units"] <= F.col("quantity")))
+    joined = priced.join(returns_by_line(events), "line_id", "left").withColumn("_event", newest)
+    chosen = {"_rq": F.col("_event.units"), "_rd": F.col("_event.date")}
+    return _with_return_columns(joined.withColumns(chosen).drop("_events", "_event"))
+
+
+def apply_returns_by_order(priced: DataFrame, events: DataFrame, lines: DataFrame | None = None) -> DataFrame:
+    """``apply_returns`` for lines that are joined or grouped by order afterwards.
+
+    Lines (whose order_id is never null) meet their events through their order, so a
+    later join or aggregate on order_id needs no further shuffle. ``lines`` (the
+    unpriced lines, same rows) lets the usability check skip the catalogue join.
     """
     return _with_return_columns(attach_returns(priced, returns_by_order(events, lines if lines is not None else priced)))
 

@@ -11,8 +11,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopledger.operators.joins import sized_broadcast
-
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
@@ -46,7 +44,7 @@ def referential_integrity_report(
     order_ids = headers.select("order_id")
     line_orders = lines.select("order_id")
     customer_ids = shoppers.select("customer_id")
-    product_ids = sized_broadcast(products.select("product_id"))
+    product_ids = products.select("product_id")
     checks = [
         _violations("lines_unknown_order", line_orders.join(order_ids, "order_id", "left_anti")),
         _violations(
@@ -77,19 +75,25 @@ def referential_integrity_report(
 def key_profile(name: str, df: DataFrame, key: str) -> DataFrame:
     """Rows, distinct non-null keys, null keys, repeated keys and exact repeated rows.
 
-    One chain of aggregates: whole rows with their multiplicity, then per key,
-    then one summary row. Exact repeats are rows minus distinct rows.
+    Keys are counted from the key column alone. Only rows whose key repeats can be
+    repeats themselves, so whole rows are compared for those only; exact repeats
+    are rows minus distinct rows.
     """
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_m"))
-    per_key = per_row.groupBy(key).agg(F.sum("_m").alias("_n"), F.count(F.lit(1)).alias("_d"))
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     summary = per_key.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).alias("row_count"),
         F.count(key).alias("distinct_keys"),
         F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_n"))), F.lit(0)).alias("null_keys"),
         F.count(F.when(F.col(key).isNotNull() & (F.col("_n") > 1), 1)).alias("repeated_keys"),
-        F.coalesce(F.sum(F.col("_n") - F.col("_d")), F.lit(0)).alias("exact_repeats"),
     )
-    return summary.select(
+    repeated = per_key.where(F.col("_n") > 1).select(F.col(key).alias("_key"))
+    per_row = (
+        df.join(repeated, df[key].eqNullSafe(F.col("_key")), "left_semi")
+        .groupBy(*df.columns)
+        .agg(F.count(F.lit(1)).alias("_m"))
+    )
+    repeats = per_row.agg(F.coalesce(F.sum(F.col("_m") - 1), F.lit(0)).alias("exact_repeats"))
+    return summary.withColumn("exact_repeats", repeats.scalar()).select(
         F.lit(name).alias("table_name"),
         F.lit(key).alias("key_column"),
         *[F.col(c).cast("long").alias(c) for c in ("row_count", "distinct_keys", "null_keys", "repeated_keys", "exact_repeats")],
@@ -165,11 +169,10 @@ def classify_return_events(events: DataFrame, lines: DataFrame) -> DataFrame:
 
     Rejected with 'unknown_line' when no line matches, else 'bad_quantity' when the
     units are null, below 1 or above the line's quantity; otherwise accepted.
-    ``date_flag`` is 'missing' or 'before_order' and never rejects.
+    ``date_flag`` is 'missing' or 'before_order' and never rejects. The event's own
+    columns follow, its reason as ``return_reason``.
     """
-    distinct = events.select("return_id", "line_id", "return_quantity", "return_date").dropDuplicates(
-        ["return_id"]
-    )
+    distinct = events.withColumnRenamed("reason", "return_reason").dropDuplicates(["return_id"])
     facts = lines.select("line_id", F.col("quantity").alias("_q"), F.col("order_date").alias("_od"), F.lit(True).alias("_found"))
     j = distinct.join(facts, "line_id", "left")
     rq = F.col("return_quantity")
@@ -185,12 +188,13 @@ def classify_return_events(events: DataFrame, lines: DataFrame) -> DataFrame:
         F.when(reason.isNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
         reason.alias("reason"),
         date_flag.alias("date_flag"),
+        *[c for c in distinct.columns if c not in ("return_id", "line_id")],
     )
 
 
 def invalid_order_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Lines that cannot be priced, with the list of reasons in a fixed order."""
-    p = sized_broadcast(products.select("product_id", "base_price", F.lit(True).alias("_found")))
+    p = products.select("product_id", "base_price", F.lit(True).alias("_found"))
     j = lines.select("line_id", "order_id", "product_id", "quantity", "discount_pct").join(p, "product_id", "left")
     q = F.col("quantity")
     found = F.col("_found").isNotNull()

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from shopledger.functions import month_start
 from shopledger.functions.money import exact_sum, ratio
-from shopledger.operators.joins import sized_broadcast
 from shopledger.operators.ranking import top_k_per_group
 
 
@@ -71,7 +70,7 @@ def top_products_per_category(lines_with_returns: DataFrame, products: DataFrame
         F.sum("quantity").cast("long").alias("units"),
         F.sum(F.col("net_amount") - F.col("refund_amount")).alias("net_after_returns"),
     )
-    catalogue = sized_broadcast(products.select("product_id", "product_name", "category"))
+    catalogue = products.select("product_id", "product_name", "category")
     known = per_product.join(catalogue, "product_id", "inner")
     ranked = top_k_per_group(
         known, k, ["category"], [F.desc_nulls_last("net_after_returns"), F.asc("product_id")]
@@ -230,7 +229,7 @@ def return_rate_by_product(lines_with_returns: DataFrame, products: DataFrame) -
         F.sum("return_quantity").cast("long").alias("units_returned"),
         exact_sum(F.col("refund_amount")).cast("decimal(28,2)").alias("refunds"),
     )
-    names = sized_broadcast(products.select("product_id", "product_name"))
+    names = products.select("product_id", "product_name")
     return g.join(names, "product_id", "left").select(
         "product_id",
         "product_name",

@@ -70,8 +70,13 @@ def sales_report(sales: DataFrame, shoppers: DataFrame) -> DataFrame:
 
 
 def _positive_with_country(sales: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Positive revenue per customer, summed before the country is joined.
+
+    A customer with very many sales is thus reduced to a row per task before any shuffle.
+    """
     pos = positive_revenue(sales.select("customer_id", "price", "quantity"))
-    return pos.join(shoppers.select("customer_id", "country"), "customer_id", "left")
+    per_customer = pos.groupBy("customer_id").agg(F.sum("revenue").alias("revenue"))
+    return per_customer.join(shoppers.select("customer_id", "country"), "customer_id", "left")
 
 
 def revenue_by_country(sales: DataFrame, shoppers: DataFrame) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from shopledger.functions.money import as_count, money
 from shopledger.functions.random import clamp, normal, uniform, uniform_int, weighted_choice
-from shopledger.operators.joins import sized_broadcast
 from shopledger.operators.numbering import number_rows
 from shopledger.operators.pricing import line_amounts
 
@@ -168,7 +167,7 @@ def generate_order_lines(
         F.round(clamp(normal(seed, "factor", 1.0, 0.2, *key), 0.5, 1.5), 4).cast("decimal(6,4)").alias("price_factor"),
         F.round(clamp(normal(seed, "discount", 0.05, 0.05, *key), 0.0, 0.3), 4).cast("decimal(5,4)").alias("discount_pct"),
     )
-    with_product = drawn.join(sized_broadcast(products), "_pidx", "inner")
+    with_product = drawn.join(products, "_pidx", "inner")
     amounts = line_amounts(F.col("base_price"), F.col("price_factor"), F.col("quantity"), F.col("discount_pct"))
     priced = with_product.withColumns(amounts)
     numbered = number_rows(priced, ["order_id", "line_number"], "line_id")

@@ -10,6 +10,7 @@ tables are written in parallel.
 from __future__ import annotations
 
 import os
+import sys
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -31,6 +32,17 @@ from shopledger.sources.tables import read_table
 CITY_SEGMENT_DIR = "spark_city_segment_metrics"
 CATEGORY_COUNTRY_DIR = "spark_category_country_metrics"
 SALES_REPORT_FILE = "sales_report.parquet"
+RANKINGS_FILE = "revenue_rankings.parquet"
+
+# Columns of a customers.csv that comes with a sales.csv.
+CUSTOMERS_CSV = T.StructType(
+    [
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("country", T.StringType()),
+        T.StructField("segment", T.StringType()),
+    ]
+)
 
 CITY_SEGMENT_SCHEMA = T.StructType(
     [
@@ -136,6 +148,41 @@ def revenue_rankings(spark: SparkSession, data_dir: str, top_customers: int = 10
     )
 
 
+# ---------------------------------------------------------------- sales from CSV files
+
+
+def folders(data_dir: str = "data", output_dir: str = "output") -> tuple[str, str]:
+    """The data and output folders: DATA_DIR and OUTPUT_DIR where set, else the given ones."""
+    return os.environ.get("DATA_DIR", data_dir), os.environ.get("OUTPUT_DIR", output_dir)
+
+
+def sales_etl_from_csv(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Build the sales report and both revenue rankings from ``sales.csv`` and ``customers.csv``.
+
+    Writes ``sales_report``, ``revenue_by_country`` and ``top_customers`` as Parquet, each
+    in one sorted file. Fails before writing anything if a customer_id repeats. Returns
+    all rows read back, with the name of their output and their position in it.
+    """
+    sales = read_csv(spark, os.path.join(data_dir, "sales.csv"), RAW_TABLES["sale_records"])
+    customers = read_csv(spark, os.path.join(data_dir, "customers.csv"), CUSTOMERS_CSV)
+    outputs = {
+        "sales_report": S.sales_report(sales, customers),
+        "revenue_by_country": S.revenue_by_country(sales, customers),
+        "top_customers": S.top_customers_by_revenue(sales, customers).drop("rank"),
+    }
+    found = []
+    for name, rows in outputs.items():
+        keys = [c for c in ("customer_id", "country") if c in rows.columns]
+        target = os.path.join(output_dir, f"{name}.parquet")
+        write_parquet(rows, target, order=report_order("total_revenue", *keys))
+        found.append(spark.read.parquet(target).withColumn("output_name", F.lit(name)))
+    every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found)
+    place = Window.partitionBy("output_name").orderBy(*report_order("total_revenue", "customer_id", "country"))
+    return every.withColumn("position", F.row_number().over(place)).select(
+        "output_name", "position", "customer_id", "country", "total_revenue", "avg_order_value", "order_count"
+    )
+
+
 # ---------------------------------------------------------------- margin metrics
 
 
@@ -148,26 +195,27 @@ def margin_metrics_job(
     applied here) or 'curated' (the CSV folders written by ``build_dataset`` or
     ``generate_dataset``, whose lines already carry amounts and returns). Reports
     go to ``spark_city_segment_metrics`` and ``spark_category_country_metrics``
-    under ``report_dir`` (the data folder when not given). The joined line table
-    is persisted for the two reports and released afterwards. Returns the city and
-    segment report read back from its CSV.
+    under ``report_dir`` (the data folder when not given). Both follow from one table
+    of sums per city, segment and category, which is persisted for them and
+    released afterwards. Returns the city and segment report read back from its CSV.
     """
     report_dir = report_dir or data_dir
     if source == "curated":
         t = {n: read_csv(spark, os.path.join(data_dir, n), CURATED_TABLES[n]) for n in CURATED_TABLES}
-        joined = M.line_margins_from_curated(t["order_lines"], t["orders_header"], t["customers_extended"], t["products"])
+        margins, shoppers = M.order_line_margins_from_curated(t["order_lines"], t["orders_header"], t["products"]), t["customers_extended"]
     else:
-        joined = M.line_margins(
-            *(read_table(spark, data_dir, n) for n in ("order_lines", "order_headers", "shoppers", "product_catalog", "line_returns"))
+        margins = M.order_line_margins(
+            *(read_table(spark, data_dir, n) for n in ("order_lines", "order_headers", "product_catalog", "line_returns"))
         )
-    margins = joined.persist(StorageLevel.MEMORY_AND_DISK)
+        shoppers = read_table(spark, data_dir, "shoppers")
+    totals = M.margin_totals(margins, shoppers).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         city = os.path.join(report_dir, CITY_SEGMENT_DIR)
         category = os.path.join(report_dir, CATEGORY_COUNTRY_DIR)
-        write_csv(M.city_segment_metrics(margins), city, order=report_order("total_net_after_returns", "shipping_country", "shipping_city", "segment"))
-        write_csv(M.category_country_metrics(margins), category, order=report_order("total_net_after_returns", "shipping_country", "product_category"))
+        write_csv(M.city_segment_metrics(totals), city, order=report_order("total_net_after_returns", "shipping_country", "shipping_city", "segment"))
+        write_csv(M.category_country_metrics(totals), category, order=report_order("total_net_after_returns", "shipping_country", "product_category"))
     finally:
-        margins.unpersist()
+        totals.unpersist()
     return read_csv(spark, city, CITY_SEGMENT_SCHEMA)
 
 
@@ -178,10 +226,11 @@ def batch_etl(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Run the sales report, revenue rankings and margin metrics jobs in turn.
 
     Outputs go under ``output_dir`` (created if missing). Returns one row per
-    written output with the number of rows read back from it.
+    written report with the number of rows read back from it; the rankings are in
+    ``revenue_rankings.parquet``.
     """
     report = sales_report_job(spark, data_dir, output_dir)
-    revenue_rankings(spark, data_dir).count()
+    write_parquet(revenue_rankings(spark, data_dir), os.path.join(output_dir, RANKINGS_FILE), order=[F.col("ranking"), F.col("rank")])
     city = margin_metrics_job(spark, data_dir, output_dir)
     category = read_csv(spark, os.path.join(output_dir, CATEGORY_COUNTRY_DIR), CATEGORY_COUNTRY_SCHEMA)
     return _counts(
@@ -190,14 +239,15 @@ def batch_etl(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     )
 
 
-def main(spark: SparkSession | None = None) -> DataFrame:
-    """Command-line entry: folders from DATA_DIR and OUTPUT_DIR (default ``data`` and ``output``)."""
-    data_dir = os.environ.get("DATA_DIR", "data")
-    output_dir = os.environ.get("OUTPUT_DIR", "output")
-    if "://" not in output_dir:
-        os.makedirs(output_dir, exist_ok=True)
+def main(spark: SparkSession | None = None, job: str = "all") -> DataFrame:
+    """Command-line entry, with folders from DATA_DIR and OUTPUT_DIR (default ``data`` and ``output``).
+
+    ``job`` is 'all' for the jobs over the Parquet tables, or 'sales-csv' for a folder
+    that holds only ``sales.csv`` and ``customers.csv``.
+    """
+    run = {"all": batch_etl, "sales-csv": sales_etl_from_csv}[job]
     session = spark or SparkSession.builder.appName("shopledger-batch").getOrCreate()
-    return batch_etl(session, data_dir, output_dir)
+    return run(session, *folders())
 
 
 # ---------------------------------------------------------------- CSV export
@@ -317,4 +367,4 @@ def quarantine_order_lines(spark: SparkSession, data_dir: str, output_dir: str)
 
 
 if __name__ == "__main__":
-    main().show(truncate=False)
+    main(job=(sys.argv[1:] or ["all"])[0]).show(truncate=False)

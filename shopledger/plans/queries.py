@@ -102,8 +102,13 @@ def _priced(spark: SparkSession, folder: str, carry: tuple[str, ...] = ()) -> Da
 
 
 def _with_returns(spark: SparkSession, folder: str, carry: tuple[str, ...] = ()) -> DataFrame:
-    return P.apply_returns(
-        _priced(spark, folder, carry), _t(spark, folder, "line_returns"), _t(spark, folder, "order_lines")
+    return P.apply_returns(_priced(spark, folder, carry), _t(spark, folder, "line_returns"))
+
+
+def _with_returns_by_order(spark: SparkSession, folder: str) -> DataFrame:
+    """As ``_with_returns``, for reports that join or group the lines by order next."""
+    return P.apply_returns_by_order(
+        _priced(spark, folder), _t(spark, folder, "line_returns"), _t(spark, folder, "order_lines")
     )
 
 
@@ -170,14 +175,21 @@ def line_margins(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _order_line_margins(spark: SparkSession, folder: str) -> DataFrame:
+    return M.order_line_margins(
+        *(_t(spark, folder, n) for n in ("order_lines", "order_headers", "product_catalog", "line_returns"))
+    )
+
+
 def city_segment_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Margin and return metrics per shipping country, city and segment."""
-    return M.city_segment_metrics(line_margins(spark, folder))
+    per_customer = M.summed(_order_line_margins(spark, folder), "customer_id", "shipping_country", "shipping_city")
+    return M.city_segment_metrics(M.with_segment(per_customer, _t(spark, folder, "shoppers")))
 
 
 def category_country_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Unrounded margin and return metrics per shipping country and category."""
-    return M.category_country_metrics(line_margins(spark, folder))
+    return M.category_country_metrics(_order_line_margins(spark, folder))
 
 
 def top_city_segments(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,7 +246,7 @@ def top_category_countries(spark: SparkSession, folder: str) -> DataFrame:
 def customer_order_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per ordering customer: orders, lines, net revenue, refunds, first and last dates."""
     return R.customer_order_summary(
-        _t(spark, folder, "order_headers"), _with_returns(spark, folder), _t(spark, folder, "shoppers")
+        _t(spark, folder, "order_headers"), _with_returns_by_order(spark, folder), _t(spark, folder, "shoppers")
     )
 
 
@@ -251,18 +263,18 @@ def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
 def top_customers_per_country(spark: SparkSession, folder: str) -> DataFrame:
     """Three best customers by net revenue after returns in each home country."""
     return R.top_customers_per_country(
-        _t(spark, folder, "order_headers"), _with_returns(spark, folder), _t(spark, folder, "shoppers")
+        _t(spark, folder, "order_headers"), _with_returns_by_order(spark, folder), _t(spark, folder, "shoppers")
     )
 
 
 def category_share_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Each category's share of revenue after returns within its shipping country."""
-    return R.category_share_by_country(line_margins(spark, folder))
+    return R.category_share_by_country(_order_line_margins(spark, folder))
 
 
 def daily_net_revenue_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Net revenue, refunds, orders and lines per order date and shipping country."""
-    return R.daily_net_revenue_by_country(_t(spark, folder, "order_headers"), _with_returns(spark, folder))
+    return R.daily_net_revenue_by_country(_t(spark, folder, "order_headers"), _with_returns_by_order(spark, folder))
 
 
 def running_daily_revenue_by_country(spark: SparkSession, folder: str) -> DataFrame:
@@ -339,7 +351,7 @@ def ticks_lateness_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_value_deciles(spark: SparkSession, folder: str) -> DataFrame:
     """Ordering customers in ten equal-count groups by net revenue after returns."""
-    return R.customer_value_deciles(_t(spark, folder, "order_headers"), _with_returns(spark, folder))
+    return R.customer_value_deciles(_t(spark, folder, "order_headers"), _with_returns_by_order(spark, folder))
 
 
 def refund_lag_by_reason(spark: SparkSession, folder: str) -> DataFrame:
@@ -448,7 +460,7 @@ def job_margin_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def job_batch_etl(spark: SparkSession, folder: str) -> DataFrame:
     """The three batch jobs in turn; rows read back per output."""
-    return J.batch_etl(spark, folder, _out(spark, "batch-etl"))
+    return J.batch_etl(spark, *J.folders(folder, _out(spark, "batch-etl")))
 
 
 def export_tables_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -537,12 +549,6 @@ def stream_late_rows(spark: SparkSession, folder: str) -> DataFrame:
     return late_rows(_t(spark, folder, "revenue_ticks"))
 
 
-def _replay_parallelism(spark: SparkSession, ticks: DataFrame, rows_per_partition: int = 1_000_000) -> int:
-    """State partitions for a replay: one per million events, at most the cluster's parallelism."""
-    rows = ticks.count()
-    return max(1, min(spark.sparkContext.defaultParallelism, -(-rows // rows_per_partition)))
-
-
 def job_stream_totals(spark: SparkSession, folder: str, stop_after: int | None = None) -> DataFrame:
     """Streamed watermarked five-minute sums per country; the durable latest values."""
     work = _out(spark, "stream-totals")
@@ -553,7 +559,7 @@ def job_stream_totals(spark: SparkSession, folder: str, stop_after: int | None =
         ticks,
         work,
         lambda src: start_window_totals(
-            spark, src, out, os.path.join(work, "checkpoint"), state_partitions=_replay_parallelism(spark, ticks)
+            spark, src, out, os.path.join(work, "checkpoint"), state_partitions=spark.sparkContext.defaultParallelism
         ),
         stop_after=stop_after,
     )
@@ -581,7 +587,7 @@ def stream_totals_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
             os.path.join(work, "checkpoint"),
             dedupe=True,
             with_count=True,
-            state_partitions=_replay_parallelism(spark, ticks),
+            state_partitions=spark.sparkContext.defaultParallelism,
         ),
     )
     return latest_window_totals(spark, out) if ran else window_sums(ticks, with_count=True)
@@ -597,7 +603,7 @@ def stream_closed_window_totals(spark: SparkSession, folder: str) -> DataFrame:
         ticks,
         work,
         lambda src: start_closed_window_totals(
-            spark, src, out, os.path.join(work, "checkpoint"), state_partitions=_replay_parallelism(spark, ticks)
+            spark, src, out, os.path.join(work, "checkpoint"), state_partitions=spark.sparkContext.defaultParallelism
         ),
     )
     return spark.read.parquet(out).select("window_start", "window_end", "country", "value_sum") if ran else window_sums(ticks)

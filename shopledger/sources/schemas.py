@@ -103,20 +103,6 @@ RAW_TABLES = {
 # Each raw table's identifying column (its first column).
 KEY_COLUMNS = {name: schema.fields[0].name for name, schema in RAW_TABLES.items()}
 
-# Curated output of the line pricing and returns operators.
-PRICED_LINES = T.StructType(
-    [
-        T.StructField("line_id", T.LongType()),
-        T.StructField("order_id", T.LongType()),
-        T.StructField("quantity", T.IntegerType()),
-        T.StructField("net_amount", T.DecimalType(18, 2)),
-        T.StructField("is_returned", T.BooleanType()),
-        T.StructField("return_quantity", T.IntegerType()),
-        T.StructField("refund_amount", T.DecimalType(18, 2)),
-        T.StructField("return_date", T.DateType()),
-    ]
-)
-
 # Curated tables written by the dataset jobs (CSV folders, read back strictly).
 CURATED_CUSTOMERS = SHOPPERS
 CURATED_PRODUCTS = PRODUCT_CATALOG

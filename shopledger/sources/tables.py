@@ -21,8 +21,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     column pruning and filter pushdown still apply to everything built on top.
     """
     return spark.read.schema(RAW_TABLES[name]).parquet(table_path(folder, name))
-
-
-def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    """Read several raw tables, in the order given."""
-    return [read_table(spark, folder, n) for n in names]

@@ -39,7 +39,3 @@ def deliver_slot(spark: SparkSession, staging_dir: str, landing_dir: str, slot:
     """
     rows = spark.read.parquet(os.path.join(staging_dir, f"_slot={slot}"))
     rows.write.mode("append").parquet(landing_dir)
-
-
-def landing_path(work_dir: str) -> str:
-    return os.path.join(work_dir, "landing")

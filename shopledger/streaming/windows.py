@@ -3,8 +3,8 @@
 ``window_sums`` works on a batch or a streaming frame. ``late_rows`` states in batch
 which rows a watermarked stream drops: a row is late when its event time is more
 than a threshold behind the latest event time of the rows received before it.
-The running maximum is computed without a global sort: per arrival slot first,
-then a prefix maximum over the (small) slot table, then within each slot.
+The running maximum is computed without a global sort: per day, per slot of the day
+and per instant of the slot.
 """
 
 from __future__ import annotations
@@ -50,30 +50,23 @@ def late_rows(
 ) -> DataFrame:
     """Rows whose event time is more than ``lateness_seconds`` behind every earlier arrival's maximum.
 
-    "Earlier" means a strictly earlier ``arrival_col``. Arrivals are cut into slots
-    of ``slot_seconds``; the maximum over all earlier slots comes from a table with
-    one row per slot (about 600,000 rows for a week of one-second slots), and the
-    maximum inside the row's own slot from a window over that slot only.
+    "Earlier" means a strictly earlier ``arrival_col``. The latest event time before an
+    instant is the greatest of three running maxima: over earlier days, over the day's
+    earlier slots of ``slot_seconds``, and over the slot's earlier instants. Each is taken
+    over one row per day, slot or instant, so no window holds the events themselves.
     """
-    slot_us = slot_seconds * 1_000_000
-    t = ticks.withColumns(
-        {
-            "_slot": F.floor(F.unix_micros(arrival_col) / F.lit(slot_us)).cast("long"),
-            "_arr": F.unix_micros(arrival_col),
-            "_evt": F.unix_micros(time_col),
-        }
-    )
-    per_slot = t.groupBy("_slot").agg(F.max("_evt").alias("_slot_max"))
-    prefix = per_slot.select(
-        "_slot",
-        F.max("_slot_max")
-        .over(Window.orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_before_slot"),
-    )
-    inside = F.max("_evt").over(
-        Window.partitionBy("_slot").orderBy("_arr").rangeBetween(Window.unboundedPreceding, -1)
-    )
-    j = t.join(prefix, "_slot", "inner").withColumn("_inside", inside)
-    latest = F.greatest(F.col("_before_slot"), F.col("_inside"))
-    late = latest.isNotNull() & (F.col("_evt") < latest - F.lit(lateness_seconds * 1_000_000))
-    return j.where(late).select(*ticks.columns)
+    day_us, slot_us = 86_400_000_000, slot_seconds * 1_000_000
+    t = ticks.withColumns({"_at": F.unix_micros(arrival_col), "_evt": F.unix_micros(time_col)})
+
+    def before(window: Window, name: str) -> F.Column:
+        return F.max("_top").over(window.rowsBetween(Window.unboundedPreceding, -1)).alias(name)
+
+    instants = t.groupBy("_at").agg(F.max("_evt").alias("_top")).withColumn("_slot", F.floor(F.col("_at") / F.lit(slot_us)))
+    slots = instants.groupBy("_slot").agg(F.max("_top").alias("_top"))
+    slots = slots.withColumn("_day", F.floor(F.col("_slot") * F.lit(slot_us) / F.lit(day_us)))
+    days = slots.groupBy("_day").agg(F.max("_top").alias("_top")).select("_day", before(Window.orderBy("_day"), "_by_day"))
+    slots = slots.select("_slot", "_day", before(Window.partitionBy("_day").orderBy("_slot"), "_by_slot")).join(days, "_day")
+    instants = instants.select("_at", "_slot", before(Window.partitionBy("_slot").orderBy("_at"), "_by_instant")).join(slots, "_slot")
+    latest = instants.select("_at", F.greatest("_by_day", "_by_slot", "_by_instant").alias("_latest"))
+    late = F.col("_evt") < F.col("_latest") - F.lit(lateness_seconds * 1_000_000)
+    return t.join(latest, "_at").where(late).select(*ticks.columns)

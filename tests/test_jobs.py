@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+import pytest
+
+from shopledger.operators.joins import DuplicateKeyError
 from shopledger.plans import jobs as J
+from shopledger.sources.files import write_csv
+from shopledger.sources.schemas import RAW_TABLES
 from tests.conftest import assert_same_rows
 
 
@@ -41,6 +47,38 @@ def test_batch_entry_point_uses_the_folder_settings(spark, sf0001, scratch_dir,
     assert all(v > 0 for v in counts.values())
     assert os.path.isdir(os.path.join(out, "sales_report.parquet"))
     assert os.path.isdir(os.path.join(out, J.CITY_SEGMENT_DIR))
+    rankings = spark.read.parquet(os.path.join(out, J.RANKINGS_FILE)).collect()
+    assert {r.ranking for r in rankings} == {"country", "customer"}
+    assert [r["rank"] for r in rankings if r.ranking == "customer"] == list(range(1, 11))
+
+
+def _sales_files(spark, folder, customers):
+    day = dt.date(2024, 5, 6)
+    sales = [(1, 7, 10.0, 3, "lamp, \"red\"", day), (2, 8, 4.0, 2, "NA", day), (3, 9, 5.0, -1, None, None), (4, 7, 1.0, 1, "pen", day)]
+    write_csv(spark.createDataFrame(sales, RAW_TABLES["sale_records"]), os.path.join(folder, "sales.csv"))
+    write_csv(spark.createDataFrame(customers, J.CUSTOMERS_CSV), os.path.join(folder, "customers.csv"))
+
+
+def test_sales_job_on_csv_files(spark, scratch_dir, monkeypatch):
+    _sales_files(spark, scratch_dir, [(7, "Ada", "NA", None), (8, "Bo", " se", "Gold"), (9, "Cy", "NA", "Gold")])
+    monkeypatch.setenv("DATA_DIR", scratch_dir)
+    monkeypatch.setenv("OUTPUT_DIR", os.path.join(scratch_dir, "out"))
+    rows = {(r.output_name, r.position): (r.customer_id, r.country, r.total_revenue, r.order_count) for r in J.main(spark, "sales-csv").collect()}
+    assert rows == {
+        ("sales_report", 1): (None, "NA", 26.0, 3),
+        ("sales_report", 2): (None, " se", 8.0, 1),
+        ("revenue_by_country", 1): (None, "NA", 31.0, None),
+        ("revenue_by_country", 2): (None, " se", 8.0, None),
+        ("top_customers", 1): (7, "NA", 31.0, None),
+        ("top_customers", 2): (8, " se", 8.0, None),
+    }
+
+
+def test_sales_job_writes_nothing_if_a_customer_repeats(spark, scratch_dir):
+    _sales_files(spark, scratch_dir, [(7, "Ada", "NA", None), (7, "Ada", "NA", None)])
+    with pytest.raises(DuplicateKeyError):
+        J.sales_etl_from_csv(spark, scratch_dir, os.path.join(scratch_dir, "out"))
+    assert not os.path.exists(os.path.join(scratch_dir, "out"))
 
 
 def test_csv_export_reads_back_every_table_unchanged(spark, scratch_dir):

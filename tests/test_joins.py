@@ -1,31 +1,19 @@
-"""Size-checked broadcast: hinted only under the bound, a shuffle join beyond it."""
+"""The catalogue join gives the same rows whether or not Spark broadcasts the catalogue."""
 
 from __future__ import annotations
 
-import contextlib
-import io
+from shopledger.plans import queries as Q
+from tests.conftest import assert_same_rows
+from tests.test_plans import plan_text
 
-from shopledger.operators.joins import fits_broadcast, sized_broadcast
 
-
-def _plan(df) -> str:
-    buf = io.StringIO()
-    with contextlib.redirect_stdout(buf):
-        df.explain()
-    return buf.getvalue()
-
-
-def test_broadcast_only_under_the_bound(spark):
+def test_catalogue_join_needs_no_broadcast(spark, sf0001):
+    want = Q.line_pricing(spark, sf0001).collect()
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        fact = spark.range(0, 1000).withColumnRenamed("id", "k")
-        dim = spark.range(0, 10).withColumnRenamed("id", "k")
-        assert fits_broadcast(dim, max_rows=10) and not fits_broadcast(dim, max_rows=9)
-        small = _plan(fact.join(sized_broadcast(dim, max_rows=100), "k"))
-        large = _plan(fact.join(sized_broadcast(dim, max_rows=5), "k"))
-        assert "BroadcastHashJoin" in small
-        assert "BroadcastHashJoin" not in large and "SortMergeJoin" in large
-        assert fact.join(sized_broadcast(dim, max_rows=5), "k").count() == 10
+        shuffled = Q.line_pricing(spark, sf0001)
+        assert "BroadcastHashJoin" not in plan_text(shuffled)
+        assert_same_rows(shuffled.collect(), want)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -68,3 +68,9 @@ def test_catalogue_join_is_a_broadcast_and_scans_are_pruned(spark, sf0001):
 def test_grouped_top_k_limits_rows_before_the_shuffle(spark, sf0001):
     text = plan_text(Q.top_customers_per_country(spark, sf0001))
     assert "WindowGroupLimit" in text
+
+
+def test_returns_shuffle_the_lines_once(spark, sf0001):
+    text = plan_text(Q.apply_returns(spark, sf0001))
+    lines = re.findall(r"Location: [^\n]*order_lines", text)
+    assert len(lines) == 1
