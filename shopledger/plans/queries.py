@@ -549,6 +549,11 @@ def stream_late_rows(spark: SparkSession, folder: str) -> DataFrame:
     return late_rows(_t(spark, folder, "revenue_ticks"))
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """One state partition per four cores: every micro-batch commits each of them, however few its rows."""
+    return max(1, spark.sparkContext.defaultParallelism // 4)
+
+
 def job_stream_totals(spark: SparkSession, folder: str, stop_after: int | None = None) -> DataFrame:
     """Streamed watermarked five-minute sums per country; the durable latest values."""
     work = _out(spark, "stream-totals")
@@ -559,7 +564,7 @@ def job_stream_totals(spark: SparkSession, folder: str, stop_after: int | None =
         ticks,
         work,
         lambda src: start_window_totals(
-            spark, src, out, os.path.join(work, "checkpoint"), state_partitions=spark.sparkContext.defaultParallelism
+            spark, src, out, os.path.join(work, "checkpoint"), state_partitions=_state_partitions(spark)
         ),
         stop_after=stop_after,
     )
@@ -587,7 +592,7 @@ def stream_totals_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
             os.path.join(work, "checkpoint"),
             dedupe=True,
             with_count=True,
-            state_partitions=spark.sparkContext.defaultParallelism,
+            state_partitions=_state_partitions(spark),
         ),
     )
     return latest_window_totals(spark, out) if ran else window_sums(ticks, with_count=True)
@@ -603,7 +608,7 @@ def stream_closed_window_totals(spark: SparkSession, folder: str) -> DataFrame:
         ticks,
         work,
         lambda src: start_closed_window_totals(
-            spark, src, out, os.path.join(work, "checkpoint"), state_partitions=spark.sparkContext.defaultParallelism
+            spark, src, out, os.path.join(work, "checkpoint"), state_partitions=_state_partitions(spark)
         ),
     )
     return spark.read.parquet(out).select("window_start", "window_end", "country", "value_sum") if ran else window_sums(ticks)
