@@ -11,8 +11,7 @@ up a fixed share of all tokens are few by that very definition (at most ``1 / sh
 so their numbers travel to the tasks, and each document is first scored as if no pair
 and no other word had been seen. Corrections for rarer words and for seen pairs come
 from partitioned tables by a join. As in Katz's own experiments, pairs seen only once
-count as not seen. Pairs are kept for words of the fixed share; others use their own
-probability.
+count as not seen; all others are kept, however rare their words are.
 """
 
 from __future__ import annotations
@@ -24,7 +23,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shopledger.llm.storage import stored
@@ -114,6 +113,13 @@ class _Numbers(dict):
         now = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
         return now, np.roll(now, 1)
 
+    def codes(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``of``, with the negative hash of each word that is not frequent."""
+        now, _ = self.of(words)
+        rare = np.flatnonzero(now < 0)
+        now[rare] = [word_hash(words[k]) for k in rare.tolist()]
+        return now, np.roll(now, 1)
+
     def score(self, text: bytes | None) -> dict:
         now, before = self.of(tokens(text))
         return {
@@ -124,8 +130,39 @@ class _Numbers(dict):
         }
 
 
-def _pairs(now: np.ndarray, before: np.ndarray) -> np.ndarray:
-    return (before[(now >= 0) & (before >= 0)] << BITS) | now[(now >= 0) & (before >= 0)]
+def _keys(now: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """One number for each pair of codes: both numbers of frequent words, or else a hash from 2 ** 62 on."""
+    mixed = (before.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + now.astype(np.uint64)) & np.uint64((1 << 62) - 1)
+    return np.where((now >= 0) & (before >= 0), (before << BITS) | now, mixed.astype(np.int64) | (1 << 62))
+
+
+def _counted_pairs(now: np.ndarray, before: np.ndarray) -> pa.RecordBatch:
+    """Distinct pairs of codes; two frequent words share ``first``, and ``second`` is 0, which takes less room."""
+    frequent = (now >= 0) & (before >= 0)
+    pair, n = np.unique((before[frequent] << BITS) | now[frequent], return_counts=True)
+    now, before = now[~frequent], before[~frequent]
+    _, at, rare_n = np.unique(_keys(now, before), return_index=True, return_counts=True)
+    return _batch(
+        first=np.concatenate((pair, before[at])),
+        second=np.concatenate((np.zeros(len(pair), np.int64), now[at])),
+        n=np.concatenate((n, rare_n)),
+    )
+
+
+def _with(pairs: DataFrame, word: str, table: DataFrame) -> DataFrame:
+    """Join what ``table`` says of rarer words; frequent ones, which the model describes, get zeros."""
+    zeros = {f.name: F.lit(0).cast(f.dataType) for f in table.schema if f.name != word}
+    return pairs.where(F.col(word) >= 0).withColumns(zeros).unionByName(pairs.where(F.col(word) < 0).join(table, word))
+
+
+def _weights(chance: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Factor for the pairs seen after a word and log10 of its backoff weight.
+
+    ``chance`` adds up the probabilities of these pairs, ``own`` those of their second words.
+    """
+    # After a word that is only ever followed by trusted pairs, a last trace is left for the rest.
+    scale = np.where(chance > 1 - 1e-6, (1 - 1e-6) / np.maximum(chance, 1e-9), 1.0)
+    return scale, np.log10((1 - chance * scale) / np.maximum(1 - own, 1e-12))
 
 
 def _batch(**columns) -> pa.RecordBatch:
@@ -177,42 +214,65 @@ def fit(texts: DataFrame) -> Trained:
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = kept(_Numbers, model)
         for batch in batches:
-            found = [_pairs(*numbers.of(tokens(x.as_py()))) for x in batch.column(0)]
-            pair, n = np.unique(np.concatenate([*found, np.zeros(0, np.int64)]), return_counts=True)
-            yield _batch(pair=pair, n=n)
+            found = [numbers.codes(tokens(x.as_py())) for x in batch.column(0)]
+            if found:
+                yield _counted_pairs(*map(np.concatenate, zip(*found)))
+
+    counted = texts.mapInArrow(count_pairs, "first long, second long, n long").groupBy("first", "second").agg(F.sum("n").alias("n"))
+    # Most pairs occur once; they are counted on the way and not written.
+    of_counts = Observation()
+    counted = counted.observe(of_counts, *[F.count_if(F.col("n") == r).alias(str(r)) for r in range(1, TRUSTED + 2)])
+    packed = stored(counted.where(F.col("n") >= LEAST_PAIR), "katz-pairs")
+    model.pair_factors = discounts({int(r): n for r, n in of_counts.get.items()})
+
+    frequent_pair = (F.col("first") >= 0) & (F.col("second") >= 0)
+    both = packed.where(frequent_pair).select(
+        F.shiftright("first", BITS).alias("first"), F.col("first").bitwiseAND(F.lit((1 << BITS) - 1)).alias("second"), "n"
+    )
+    rarer = words.where((F.col("n") >= LEAST_PAIR) & (F.col("n") < total * SHARE))
+    others = packed.where(~frequent_pair)
+    for word in ("second", "first"):
+        others = _with(others, word, rarer.select(F.col("word").alias(word), F.col("n").alias(f"{word}_n")))
+    none = F.lit(0).cast("long")
+    pairs = both.withColumns({"first_n": none, "second_n": none}).unionByName(stored(others, "katz-rarer-pairs"))
 
-    pairs = stored(texts.mapInArrow(count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")), "katz-pairs")
-    model.pair_factors = discounts(_of_counts(pairs))
-    pairs = pairs.where(F.col("n") >= LEAST_PAIR)
+    def of_word(number: np.ndarray, frequent: np.ndarray, rarer: pa.Array) -> np.ndarray:
+        return np.where(number >= 0, np.append(frequent, 0)[np.maximum(number, -1)], rarer.to_numpy())
 
     def pair_probability(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        pair, n = batch.column("pair").to_numpy(), batch.column("n").to_numpy()
-        first, second = pair >> BITS, pair & ((1 << BITS) - 1)
-        chance = model.pair_factors[np.minimum(n, TRUSTED + 1)] * n / model.counts[first]
-        return pair, first, chance, model.word_probability(model.counts[second])
+        first, second, n = (batch.column(c).to_numpy() for c in ("first", "second", "n"))
+        first_n, second_n = of_word(first, model.counts, batch.column("first_n")), of_word(second, model.counts, batch.column("second_n"))
+        chance = model.pair_factors[np.minimum(n, TRUSTED + 1)] * n / first_n
+        return first, second, chance, model.word_probability(second_n)
 
     def spent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, first, chance, own = pair_probability(batch)
+            first, _, chance, own = pair_probability(batch)
             some, at = np.unique(first, return_inverse=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(some), pa.array(np.bincount(at, chance, len(some))), pa.array(np.bincount(at, own, len(some)))],
                 ["first", "chance", "own"],
             )
 
-    used = pairs.mapInArrow(spent, "first long, chance double, own double").groupBy("first").agg(F.sum("chance"), F.sum("own")).toPandas().to_numpy()
+    used = pairs.mapInArrow(spent, "first long, chance double, own double").groupBy("first").agg(F.sum("chance").alias("chance"), F.sum("own").alias("own"))
+    used = stored(used, "katz-seen-after")
+    after_frequent = used.where(F.col("first") >= 0).toPandas()
     chance, own = np.zeros(len(frequent)), np.zeros(len(frequent))
-    chance[used[:, 0].astype(int)], own[used[:, 0].astype(int)] = used[:, 1], used[:, 2]
-    # After a word that is only ever followed by trusted pairs, a last trace is left for the rest.
-    scale = np.where(chance > 1 - 1e-6, (1 - 1e-6) / np.maximum(chance, 1e-9), 1.0)
-    model.backoff = np.log10((1 - chance * scale) / np.maximum(1 - own, 1e-12))
+    chance[after_frequent["first"]], own[after_frequent["first"]] = after_frequent["chance"], after_frequent["own"]
+    model.backoff = _weights(chance, own)[1]
     model.key = hash((model.key, model.backoff.tobytes()))
 
     def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pair, first, chance, own = pair_probability(batch)
-            gain = np.log10(chance * scale[first]) - np.log10(own) - model.backoff[first]
-            yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(gain)], ["key", "score"])
+            first, second, pair_chance, word_chance = pair_probability(batch)
+            scale, backoff = _weights(of_word(first, chance, batch.column("chance")), of_word(first, own, batch.column("own")))
+            gain = np.log10(pair_chance * scale) - np.log10(word_chance) - backoff
+            yield pa.RecordBatch.from_arrays([pa.array(_keys(second, first)), pa.array(gain)], ["key", "score"])
+
+    def backoffs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            weight = _weights(batch.column("chance").to_numpy(), batch.column("own").to_numpy())[1]
+            yield pa.RecordBatch.from_arrays([batch.column("first"), pa.array(weight)], ["key", "score"])
 
     share = F.element_at(F.array(*[F.lit(float(x)) for x in factors[1:]]), F.least("n", F.lit(TRUSTED + 1)).cast("int"))
     rare = words.where(F.col("n") < total * SHARE).select(
@@ -221,8 +281,11 @@ def fit(texts: DataFrame) -> Trained:
         F.log10((F.col("n") + 0.5) / 0.5).alias("base"),
         F.lit(1).alias("known"),
     )
-    seen_pairs = pairs.mapInArrow(gains, "key long, score double").withColumns({"base": F.lit(0.0), "known": F.lit(0)})
-    return Trained(model, stored(seen_pairs.unionByName(rare), "katz-tables"))
+    after_rarer = used.where(F.col("first") < 0)
+    seen_pairs = _with(pairs, "first", after_rarer).mapInArrow(gains, "key long, score double")
+    # Each token also stands before another one, so a rarer word's backoff weight is a second row under its key.
+    weights = seen_pairs.unionByName(after_rarer.mapInArrow(backoffs, "key long, score double"))
+    return Trained(model, stored(weights.withColumns({"base": F.lit(0.0), "known": F.lit(0)}).unionByName(rare), "katz-tables"))
 
 
 def first_scores(text: Column, model: KatzModel) -> Column:
@@ -246,10 +309,8 @@ def score(docs: DataFrame, trained: Trained, doc_id: str = "doc_id", text: str =
                 part = batch.slice(at, 256)
                 keys = []
                 for value in part.column("text"):
-                    words = tokens(value.as_py())
-                    now, before = numbers.of(words)
-                    rare = [word_hash(words[k]) for k in np.flatnonzero(now < 0).tolist()]
-                    keys.append(np.unique(np.concatenate((np.array(rare, np.int64), _pairs(now, before))), return_counts=True))
+                    now, before = numbers.codes(tokens(value.as_py()))
+                    keys.append(np.unique(np.concatenate((now[now < 0], _keys(now, before))), return_counts=True))
                 sizes = [len(k) for k, _ in keys]
                 yield _batch(
                     row=np.repeat(part.column("row").to_numpy(), sizes),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -84,3 +85,31 @@ def test_katz_probabilities_after_each_word_add_up_to_one(spark):
         assert math.isclose(sum(chance(v, w) for w in ["", *words, "unseen"]), 1.0, rel_tol=1e-6), v
     for i, (_, v, w) in enumerate(asked[: len(words)]):
         assert math.isclose(score[i], math.log10(chance("", w) * chance(w, "")), rel_tol=1e-9)
+
+
+def test_katz_keeps_repeated_pairs_of_rare_words(spark):
+    # Texts made up for this test: a long one makes every word of the short ones rare.
+    short = ["red quokka eats melon", "red quokka eats melon", "red quokka naps", "the quokka eats the melon", "the end", None]
+    texts = ["the " * 600_000] * 10 + short
+    words = [katz.tokens((t or "").encode()) for t in texts]
+    one = Counter(w for t in words for w in t)
+    two = Counter(p for t in words for p in zip([katz.END, *t], t))
+    total = sum(one.values())
+    assert one[b"quokka"] < total * katz.SHARE
+    kept, paired = (katz.discounts(Counter(n.values())) for n in (one, two))
+    unknown = sum((1 - kept[min(n, 6)]) * n for n in one.values()) / total
+
+    def alone(w):
+        return kept[min(one[w], 6)] * one[w] / total if w in one else unknown
+
+    def chance(v, w):
+        after = {b: paired[min(n, 6)] * n / one[a] for (a, b), n in two.items() if a == v and n > 1}
+        scale = min(1.0, (1 - 1e-6) / max(1e-9, sum(after.values())))
+        return after[w] * scale if w in after else alone(w) * (1 - scale * sum(after.values())) / (1 - sum(map(alone, after)))
+
+    asked = [*short, "quokka unseen melon", "melon red the quokka", "eats naps eats melon"]
+    docs = spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string")
+    score = {r.doc_id: r.score for r in katz.score(docs, katz.fit(spark.createDataFrame([(t,) for t in texts], "text string"))).collect()}
+    for i, text in enumerate(asked):
+        found = katz.tokens((text or "").encode())
+        assert math.isclose(score[i], sum(math.log10(chance(v, w)) for v, w in zip([katz.END, *found], found)), rel_tol=1e-9), text
