@@ -107,10 +107,11 @@ def merge_days(spark: SparkSession, events: DataFrame, table_dir: str, days: lis
         F.lit(None).cast("date").alias("date"),
     )
     checked = run_folder(spark, "checked-returns")
-    per_line.unionByName(markers).repartition("day").write.partitionBy("day").parquet(checked)
+    # Small days come whole to one task, and a day with very many events is split among several.
+    per_line.unionByName(markers).hint("rebalance", "day").write.partitionBy("day").parquet(checked)
     for day in days:
         own = spark.read.schema(markers.drop("day").schema).parquet(os.path.join(checked, f"day={day}"))
-        own.coalesce(1).write.mode("overwrite").parquet(os.path.join(table_dir, "deltas", f"day={day}"))
+        own.write.mode("overwrite").parquet(os.path.join(table_dir, "deltas", f"day={day}"))
 
 
 def current_table(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -72,6 +72,32 @@ def test_an_event_reported_later_on_the_newest_day_is_merged(spark, scratch_dir)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_a_day_with_very_many_events_is_written_by_several_tasks(spark, scratch_dir):
+    _, products, events = _inputs(spark)
+    n = 60_000
+    lines = spark.range(n).selectExpr(
+        "id as line_id", "id as order_id", "1 as line_number", "1L as customer_id", "1L as product_id", "2 as quantity",
+        "cast(1 as decimal(6,4)) as price_factor", "cast(0 as decimal(5,4)) as discount_pct", "date'2024-06-01' as order_date",
+    )
+    busy = spark.range(n).selectExpr(
+        "id + 100 as return_id", "id as line_id", "1 as return_quantity", "date'2024-06-01' as return_date",
+        "timestamp'2024-06-05 12:00:00' as reported_at", "cast(null as string) as reason",
+    )
+    table = os.path.join(scratch_dir, "lines")
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k", "spark.sql.files.maxPartitionBytes": "128k", "spark.sql.files.openCostInBytes": "1k"}
+    before = {k: spark.conf.get(k) for k in small}
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        got = merging.merge_return_events(spark, lines, products, events.limit(1).unionByName(busy), table)
+        assert got.where("is_returned").count() == n
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    files = {d: sum(f.endswith(".parquet") for f in os.listdir(os.path.join(table, "deltas", d))) for d in os.listdir(os.path.join(table, "deltas")) if d.startswith("day=")}
+    assert len(files) == 2 and min(files.values()) == 1 and max(files.values()) > 1
+
+
 def test_a_storage_error_is_not_taken_for_a_missing_table(spark, scratch_dir):
     broken = os.path.join(scratch_dir, "broken")
     os.makedirs(broken)
