@@ -23,8 +23,12 @@ from shopledger.operators import quality as Qa
 from shopledger.operators import reports as R
 from shopledger.operators import sales as S
 from shopledger.operators import sampling as Sm
+from shopledger.operators.addresses import address_history
+from shopledger.operators.baskets import bought_together
+from shopledger.operators.forecasts import demand_forecast
 from shopledger.operators.quantiles import exact_percentiles
 from shopledger.operators.ranking import top_k
+from shopledger.operators.refunds import refund_change_by_day
 from shopledger.plans import generate as G
 from shopledger.plans import jobs as J
 from shopledger.plans import merging
@@ -161,6 +165,31 @@ def line_header_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     return O.line_header_mismatches(_t(spark, folder, "order_lines"), _t(spark, folder, "order_headers"))
 
 
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """The five products most often bought in the same order as each product."""
+    return bought_together(_t(spark, folder, "order_lines"))
+
+
+def customer_address_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's successive shipping addresses with the period of each."""
+    return address_history(_t(spark, folder, "order_headers"))
+
+
+def category_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Units per category and day: the last four weeks and the next, each with its forecast."""
+    return demand_forecast(_t(spark, folder, "order_lines"), _t(spark, folder, "product_catalog"))
+
+
+def _return_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Return reports and their later corrections."""
+    return _t(spark, folder, "line_returns").unionByName(_t(spark, folder, "return_corrections"))
+
+
+def refund_change_by_merge_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day of reports: the lines whose refund changed and the change in all."""
+    return refund_change_by_day(_t(spark, folder, "order_lines"), _t(spark, folder, "product_catalog"), _return_events(spark, folder))
+
+
 # ---------------------------------------------------------------- margins
 
 

@@ -785,6 +785,59 @@ GROUP BY late.report_date
 """
 
 
+PRODUCTS_BOUGHT_TOGETHER = """
+WITH b AS (SELECT DISTINCT order_id, product_id FROM order_lines WHERE quantity >= 1),
+n AS (SELECT product_id, count(*) AS orders FROM b GROUP BY product_id),
+t AS (SELECT count(DISTINCT order_id) AS orders FROM b),
+p AS (
+  SELECT x.product_id, y.product_id AS companion_id, count(*) AS shared
+  FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id <> y.product_id GROUP BY ALL
+),
+r AS (
+  SELECT p.*, n.orders AS companion_orders,
+    row_number() OVER (PARTITION BY p.product_id ORDER BY shared DESC, n.orders, companion_id)::INTEGER AS rank
+  FROM p JOIN n ON p.companion_id = n.product_id
+)
+SELECT r.product_id, r.rank, r.companion_id, r.shared AS shared_orders, r.shared / n.orders AS confidence,
+  (r.shared / n.orders) / (r.companion_orders / t.orders) AS lift
+FROM r JOIN n ON r.product_id = n.product_id, t WHERE r.rank <= 5
+"""
+
+CUSTOMER_ADDRESS_HISTORY = """
+WITH o AS (
+  SELECT customer_id, created_at, order_id, upper(trim(shipping_country)) AS country, trim(shipping_city) AS city
+  FROM order_headers WHERE customer_id IS NOT NULL AND shipping_country IS NOT NULL AND shipping_city IS NOT NULL
+),
+m AS (
+  SELECT *, CASE WHEN (country, city) IS DISTINCT FROM lag((country, city)) OVER w THEN 1 ELSE 0 END AS moved
+  FROM o WINDOW w AS (PARTITION BY customer_id ORDER BY created_at, order_id)
+),
+n AS (SELECT *, sum(moved) OVER (PARTITION BY customer_id ORDER BY created_at, order_id) AS period FROM m),
+p AS (SELECT customer_id, period, any_value(country) AS country, any_value(city) AS city, min(created_at) AS valid_from, count(*) AS order_count FROM n GROUP BY ALL)
+SELECT customer_id, period::INTEGER AS period_number, country, city, valid_from,
+  lead(valid_from) OVER (PARTITION BY customer_id ORDER BY period) AS valid_to, order_count
+FROM p
+"""
+
+REFUND_CHANGE_BY_MERGE_DAY = f"""
+WITH {PRICED_LINES_CTE},
+e AS (
+  SELECT DISTINCT return_id, line_id, return_quantity, reported_at, (reported_at AT TIME ZONE 'UTC')::DATE AS day
+  FROM (SELECT * FROM line_returns UNION ALL SELECT * FROM return_corrections)
+),
+k AS (
+  SELECT e.*, pr.net_cents, pr.quantity FROM e JOIN priced pr ON e.line_id = pr.line_id
+  WHERE e.return_quantity >= 1 AND e.return_quantity <= pr.quantity
+  QUALIFY row_number() OVER (PARTITION BY e.line_id, day ORDER BY reported_at DESC, return_id DESC) = 1
+),
+r AS (SELECT day, line_id, coalesce({_rnd("net_cents * return_quantity::HUGEINT", "quantity::HUGEINT")}, 0) AS refund FROM k),
+c AS (SELECT day, refund - coalesce(lag(refund) OVER (PARTITION BY line_id ORDER BY day), 0) AS change FROM r)
+SELECT d.day AS merge_day, count(*) FILTER (WHERE change <> 0) AS changed_lines,
+  {_cents_to_money("coalesce(sum(change), 0)", 28)} AS refund_change
+FROM (SELECT DISTINCT day FROM e) d LEFT JOIN c ON d.day = c.day GROUP BY d.day
+"""
+
+
 def by_query() -> dict[str, str]:
     """Reference SQL for each query name that has one (upper-case constant names)."""
     return {

@@ -100,6 +100,9 @@ RAW_TABLES = {
     "revenue_ticks": REVENUE_TICKS,
 }
 
+# Later reports for lines already reported as returned; read beside ``line_returns`` where corrections count.
+RETURN_CORRECTIONS = LINE_RETURNS
+
 # Each raw table's identifying column (its first column).
 KEY_COLUMNS = {name: schema.fields[0].name for name, schema in RAW_TABLES.items()}
 

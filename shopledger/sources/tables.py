@@ -6,7 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopledger.sources.schemas import RAW_TABLES
+from shopledger.sources.schemas import RAW_TABLES, RETURN_CORRECTIONS
+
+SCHEMAS = RAW_TABLES | {"return_corrections": RETURN_CORRECTIONS}
 
 
 def table_path(folder: str, name: str) -> str:
@@ -20,4 +22,4 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     The declared schema skips inference and keeps money columns decimal; Parquet
     column pruning and filter pushdown still apply to everything built on top.
     """
-    return spark.read.schema(RAW_TABLES[name]).parquet(table_path(folder, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))

@@ -15,7 +15,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import SparkSession
 
-from shopledger.sources.schemas import RAW_TABLES
+from shopledger.sources.tables import SCHEMAS
 
 
 def data_root() -> str:
@@ -64,7 +64,7 @@ def duck(folder: str):
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in RAW_TABLES:
+    for name in SCHEMAS:
         path = os.path.join(folder, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
