@@ -35,7 +35,7 @@ from shopledger.plans import merging
 from shopledger.sources.files import read_csv, read_csv_inferred, write_csv
 from shopledger.sources.schemas import KEY_COLUMNS, RAW_TABLES
 from shopledger.sources.tables import read_table
-from shopledger.sources.workspace import run_folder
+from shopledger.sources.workspace import materialise, run_folder
 from shopledger.streaming.jobs import (
     latest_window_totals,
     run_replay,
@@ -43,7 +43,8 @@ from shopledger.streaming.jobs import (
     start_ingest,
     start_window_totals,
 )
-from shopledger.streaming.windows import late_rows, window_sums
+from shopledger.streaming.store import TotalsStore
+from shopledger.streaming.windows import late_rows, total_corrections, window_sums
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -600,6 +601,41 @@ def job_stream_totals(spark: SparkSession, folder: str, stop_after: int | None =
     return latest_window_totals(spark, out) if ran else window_sums(ticks)
 
 
+def _replayed_store(spark: SparkSession, folder: str, after_slot=None) -> TotalsStore | None:
+    """The store of the live totals after a replay of all events; none without events."""
+    work = _out(spark, "stream-store")
+    store = TotalsStore(spark, os.path.join(work, "totals"))
+    ran = run_replay(
+        spark,
+        _t(spark, folder, "revenue_ticks"),
+        work,
+        lambda src: start_window_totals(spark, src, store, os.path.join(work, "checkpoint"), state_partitions=_state_partitions(spark)),
+        after_slot=after_slot and (lambda slots: after_slot(store, slots)),
+    )
+    return store if ran else None
+
+
+def job_compact_stream_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """As job_stream_totals, with the stored updates replaced by a snapshot every 48 hours and at the end."""
+    store = _replayed_store(spark, folder, lambda store, slots: store.compact() if slots % 48 == 0 else None)
+    if store is None:
+        return window_sums(_t(spark, folder, "revenue_ticks"))
+    store.compact()
+    store.remove_replaced()
+    return store.latest()
+
+
+def job_correct_stream_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Windows whose live total was wrong through late or repeated events; the stored totals are replaced."""
+    ticks = _t(spark, folder, "revenue_ticks")
+    store = _replayed_store(spark, folder)
+    if store is None:
+        return total_corrections(ticks, window_sums(ticks))
+    changes = materialise(total_corrections(ticks, store.latest()))
+    store.correct(changes)
+    return changes
+
+
 def job_stream_totals_restart(spark: SparkSession, folder: str) -> DataFrame:
     """As job_stream_totals, stopped after 48 hourly batches and resumed from the checkpoint."""
     return job_stream_totals(spark, folder, stop_after=48)

@@ -667,6 +667,21 @@ GROUP BY 1, 2, 3
 
 JOB_STREAM_TOTALS_RESTART = JOB_STREAM_TOTALS
 
+JOB_COMPACT_STREAM_TOTALS = JOB_STREAM_TOTALS
+
+JOB_CORRECT_STREAM_TOTALS = f"""
+WITH {TICKS_WITH_PRIOR_MAX_CTE},
+e AS (
+  SELECT event_id, country, value, time_bucket(INTERVAL 5 MINUTE, event_time) AS window_start,
+    coalesce(event_time < prior_max - INTERVAL 1 HOUR, false) AS late, count(*) AS copies
+  FROM ticks_p GROUP BY ALL
+)
+SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, country,
+  sum(value * copies) FILTER (WHERE NOT late) AS live_sum, count(*) FILTER (WHERE late) AS late_events,
+  coalesce(sum(copies - 1) FILTER (WHERE NOT late), 0)::BIGINT AS extra_copies, sum(value) AS true_sum
+FROM e GROUP BY window_start, country HAVING bool_or(late) OR max(copies) > 1
+"""
+
 STREAM_CLOSED_WINDOW_TOTALS = f"""
 SELECT * FROM ({JOB_STREAM_TOTALS})
 WHERE window_end <= (SELECT max(event_time) FROM revenue_ticks) - INTERVAL 10 MINUTE

@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shopledger.sources.files import read_csv_stream
 from shopledger.sources.schemas import REVENUE_TICKS
 from shopledger.streaming.replay import deliver_slot, stage_by_arrival
+from shopledger.streaming.store import TotalsStore
 from shopledger.streaming.windows import WATERMARK, WINDOW, window_sums
 
 
@@ -73,7 +74,7 @@ def _settings(state_partitions: int | None, empty_batches: bool) -> dict[str, st
 def start_window_totals(
     spark: SparkSession,
     source_dir: str,
-    output_dir: str,
+    output_dir: str | TotalsStore,
     checkpoint_dir: str,
     dedupe: bool = False,
     with_count: bool = False,
@@ -84,16 +85,13 @@ def start_window_totals(
     """Start the update-mode window totals.
 
     ``sink`` 'files' (default) writes each batch's changed groups durably under
-    ``output_dir``; 'console' prints them; 'memory' keeps them in an in-memory
+    ``output_dir`` (a folder or its ``TotalsStore``); 'console' prints them; 'memory' keeps them in an in-memory
     table named by ``output_dir`` (for notebooks and tests, not durable).
     """
     stream = read_ticks_stream(spark, source_dir, source_format)
     totals = windowed_totals(stream, dedupe=dedupe, with_count=with_count)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            os.path.join(output_dir, f"batch={batch_id}")
-        )
+    store = output_dir if isinstance(output_dir, TotalsStore) else TotalsStore(spark, output_dir)
 
     def start() -> StreamingQuery:
         writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
@@ -101,7 +99,7 @@ def start_window_totals(
             return writer.format("console").option("truncate", "false").start()
         if sink == "memory":
             return writer.format("memory").queryName(output_dir).start()
-        return writer.foreachBatch(write_batch).start()
+        return writer.foreachBatch(store.write_batch).start()
 
     # Batches without new data stay on: rows are checked against the watermark of
     # the batch before, so the batch that only moves the watermark is what makes
@@ -110,13 +108,8 @@ def start_window_totals(
 
 
 def latest_window_totals(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The newest emitted value of each (window, country) across all written batches."""
-    updates = spark.read.option("basePath", output_dir).parquet(os.path.join(output_dir, "batch=*"))
-    value_cols = [c for c in ("value_sum", "event_count") if c in updates.columns]
-    latest = updates.groupBy("window_start", "window_end", "country").agg(
-        F.max_by(F.struct(*value_cols), F.col("batch_id")).alias("_v")
-    )
-    return latest.select("window_start", "window_end", "country", *[F.col(f"_v.{c}").alias(c) for c in value_cols])
+    """The newest emitted value of each (window, country) across all written batches and snapshots."""
+    return TotalsStore(spark, output_dir).latest()
 
 
 def start_closed_window_totals(
@@ -158,12 +151,14 @@ def run_replay(
     start: Callable[[str], StreamingQuery],
     stop_after: int | None = None,
     slot_seconds: int = 3600,
+    after_slot: Callable[[int], None] | None = None,
 ) -> bool:
     """Feed ``ticks`` to a streaming query one arrival slot per micro-batch.
 
     ``start(landing_dir)`` starts the query. With ``stop_after``, the query is
     stopped after that many slots and started again from its checkpoint for the
-    rest, as after a planned or unplanned restart. Returns whether there was anything
+    rest, as after a planned or unplanned restart. ``after_slot`` is called with the number
+    of slots read so far, while the query goes on. Returns whether there was anything
     to feed; without events no query starts and nothing is written.
     """
     staging = os.path.join(work_dir, "staging")
@@ -183,6 +178,8 @@ def run_replay(
             else:
                 deliver_slot(spark, staging, landing, slot)
             query.processAllAvailable()
+            if after_slot is not None:
+                after_slot(i + 1)
     finally:
         query.stop()
     if query.exception() is not None:

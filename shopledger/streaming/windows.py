@@ -4,7 +4,7 @@
 which rows a watermarked stream drops: a row is late when its event time is more
 than a threshold behind the latest event time of the rows received before it.
 The running maximum is computed without a global sort: per day, per slot of the day
-and per instant of the slot.
+and, where that leaves a doubt, per instant of the slot.
 """
 
 from __future__ import annotations
@@ -50,23 +50,52 @@ def late_rows(
 ) -> DataFrame:
     """Rows whose event time is more than ``lateness_seconds`` behind every earlier arrival's maximum.
 
-    "Earlier" means a strictly earlier ``arrival_col``. The latest event time before an
-    instant is the greatest of three running maxima: over earlier days, over the day's
-    earlier slots of ``slot_seconds``, and over the slot's earlier instants. Each is taken
-    over one row per day, slot or instant, so no window holds the events themselves.
+    "Earlier" means a strictly earlier ``arrival_col``. The latest event time before a
+    slot of ``slot_seconds`` comes from running maxima over one row per day and per slot,
+    which decides nearly every row. Only slots with rows that may be late by an event of
+    the same slot are looked at instant by instant, so events are not shuffled.
     """
-    day_us, slot_us = 86_400_000_000, slot_seconds * 1_000_000
-    t = ticks.withColumns({"_at": F.unix_micros(arrival_col), "_evt": F.unix_micros(time_col)})
+    day_us, slot_us, lateness = 86_400_000_000, slot_seconds * 1_000_000, F.lit(lateness_seconds * 1_000_000)
+    at, event = F.unix_micros(arrival_col), F.unix_micros(time_col)
+    t = ticks.withColumns({"_at": at, "_evt": event, "_slot": F.floor(at / F.lit(slot_us))})
 
-    def before(window: Window, name: str) -> F.Column:
-        return F.max("_top").over(window.rowsBetween(Window.unboundedPreceding, -1)).alias(name)
+    def before(window: Window) -> F.Column:
+        return F.max("_top").over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-    instants = t.groupBy("_at").agg(F.max("_evt").alias("_top")).withColumn("_slot", F.floor(F.col("_at") / F.lit(slot_us)))
-    slots = instants.groupBy("_slot").agg(F.max("_top").alias("_top"))
-    slots = slots.withColumn("_day", F.floor(F.col("_slot") * F.lit(slot_us) / F.lit(day_us)))
-    days = slots.groupBy("_day").agg(F.max("_top").alias("_top")).select("_day", before(Window.orderBy("_day"), "_by_day"))
-    slots = slots.select("_slot", "_day", before(Window.partitionBy("_day").orderBy("_slot"), "_by_slot")).join(days, "_day")
-    instants = instants.select("_at", "_slot", before(Window.partitionBy("_slot").orderBy("_at"), "_by_instant")).join(slots, "_slot")
-    latest = instants.select("_at", F.greatest("_by_day", "_by_slot", "_by_instant").alias("_latest"))
-    late = F.col("_evt") < F.col("_latest") - F.lit(lateness_seconds * 1_000_000)
-    return t.join(latest, "_at").where(late).select(*ticks.columns)
+    slots = t.groupBy("_slot").agg(F.max("_evt").alias("_top")).withColumn("_day", F.floor(F.col("_slot") * F.lit(slot_us) / F.lit(day_us)))
+    days = slots.groupBy("_day").agg(F.max("_top").alias("_top")).select("_day", before(Window.orderBy("_day")).alias("_by_day"))
+    slots = slots.withColumn("_by_slot", before(Window.partitionBy("_day").orderBy("_slot"))).join(days, "_day")
+    slots = slots.select("_slot", "_top", F.greatest("_by_day", "_by_slot").alias("_before"))
+    behind = t.join(slots, "_slot").where(F.col("_evt") < F.greatest("_before", "_top") - lateness)
+    surely = F.coalesce(F.col("_evt") < F.col("_before") - lateness, F.lit(False))
+    doubtful = behind.where(~surely)
+    instants = t.join(doubtful.select("_slot").distinct(), "_slot", "left_semi").groupBy("_slot", "_at").agg(F.max("_evt").alias("_top"))
+    instants = instants.select("_at", before(Window.partitionBy("_slot").orderBy("_at")).alias("_by_instant"))
+    found = doubtful.join(instants, "_at").where(F.col("_evt") < F.col("_by_instant") - lateness)
+    return behind.where(surely).select(*ticks.columns).unionByName(found.select(*ticks.columns))
+
+
+def total_corrections(ticks: DataFrame, live: DataFrame) -> DataFrame:
+    """Windows and countries with late or repeated events: the live total and the true one.
+
+    ``live`` has ``window_start``, ``country`` and ``value_sum``. ``late_events`` counts
+    distinct late events, ``extra_copies`` the repeats among the others, and ``true_sum``
+    takes every event once.
+    """
+    events = ticks.groupBy(*ticks.columns).agg((F.count(F.lit(1)) - 1).alias("extra"))
+    place = [F.window("event_time", WINDOW).alias("window"), "country"]
+    every = events.groupBy(*place).agg(F.sum("value").alias("true_sum"), F.sum("extra").alias("extra"))
+    late = late_rows(events).groupBy(*place).agg(F.count(F.lit(1)).alias("late_events"), F.sum("extra").alias("late_extra")).toDF("w", "c", "late_events", "late_extra")
+    changed = every.join(late, (F.col("window") == F.col("w")) & F.col("country").eqNullSafe(F.col("c")), "left")
+    changed = changed.where("late_events is not null or extra > 0").select(
+        F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"),
+        "country",
+        F.coalesce("late_events", F.lit(0)).cast("long").alias("late_events"),
+        (F.col("extra") - F.coalesce("late_extra", F.lit(0))).cast("long").alias("extra_copies"),
+        "true_sum",
+    )
+    now = live.select(F.col("window_start").alias("s"), F.col("country").alias("c"), F.col("value_sum").alias("live_sum"))
+    return changed.join(now, (F.col("window_start") == F.col("s")) & F.col("country").eqNullSafe(F.col("c")), "left").select(
+        "window_start", "window_end", "country", "live_sum", "late_events", "extra_copies", "true_sum"
+    )

@@ -21,6 +21,8 @@ REFERENCE = by_query()
 REPLAYED = {
     "job_stream_totals",
     "job_stream_totals_restart",
+    "job_compact_stream_totals",
+    "job_correct_stream_totals",
     "stream_closed_window_totals",
     "stream_totals_deduplicated",
     "stream_ingest_ticks",

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from shopledger.sources.schemas import REVENUE_TICKS
 from shopledger.streaming import jobs as SJ
-from shopledger.streaming.windows import late_rows, window_sums
+from shopledger.streaming.store import TotalsStore
+from shopledger.streaming.windows import late_rows, total_corrections, window_sums
 
 T0 = dt.datetime(2024, 1, 1, 12, 0)
 
@@ -205,3 +206,77 @@ def test_memory_sink_shows_the_updates(spark, scratch_dir):
         ("12:00", "A", 11.0),
         ("12:20", "B", 16.0),
     }
+
+
+def _replayed(spark, ticks, work, after_slot=None):
+    store = TotalsStore(spark, os.path.join(work, "totals"))
+    SJ.run_replay(
+        spark,
+        ticks,
+        work,
+        lambda src: SJ.start_window_totals(spark, src, store, os.path.join(work, "cp"), state_partitions=2),
+        after_slot=after_slot and (lambda slots: after_slot(store, slots)),
+    )
+    return store
+
+
+def test_compaction_keeps_the_totals_while_the_stream_goes_on(spark, scratch_dir):
+    ticks = _ticks(spark)
+    seen = []
+
+    def compact(store, slots):
+        if slots in (2, 4):
+            before = store.latest()
+            rows = _sorted(before.collect())
+            store.compact()
+            # Neither a new reader nor one that started before notices.
+            seen.append(rows == _sorted(store.latest().collect()) == _sorted(before.collect()))
+
+    store = _replayed(spark, ticks, scratch_dir, compact)
+    assert seen == [True, True]
+    assert _sorted(store.latest().collect()) == _expected_totals(ticks)
+    # A snapshot that stopped halfway has files but no mark; it is passed over and replaced.
+    broken = os.path.join(store.folder, "snapshot=9-upto=99")
+    os.makedirs(broken)
+    store.latest().withColumn("batch_id", F.lit(99)).coalesce(1).write.parquet(os.path.join(scratch_dir, "part"))
+    part = next(x for x in os.listdir(os.path.join(scratch_dir, "part")) if x.endswith(".parquet"))
+    os.link(os.path.join(scratch_dir, "part", part), os.path.join(broken, part))
+    assert _sorted(store.latest().collect()) == _expected_totals(ticks)
+    store.compact()
+    assert store.remove_replaced() == ["snapshot=9-upto=99"]  # another writer's folder stays
+    assert _sorted(store.latest().collect()) == _expected_totals(ticks)
+    names = sorted(os.listdir(store.folder))
+    store.compact()
+    assert sorted(os.listdir(store.folder)) == names and len(names) == 2
+    assert spark.read.parquet(os.path.join(store.folder, store.contents()[0])).count() == len(_expected_totals(ticks))
+
+
+def test_corrected_totals_count_every_event_once(spark, scratch_dir):
+    ticks = _ticks(spark)
+    store = _replayed(spark, ticks, scratch_dir)
+    live = {(r.window_start, r.country): r.value_sum for r in store.latest().collect()}
+    changes = total_corrections(ticks, store.latest()).collect()
+    events = {r.event_id: r for r in ticks.collect()}
+    late = {r.event_id for r in late_rows(ticks).collect()}
+    store.correct(total_corrections(ticks, store.latest()))
+    true = {(r.window_start, r.country): r.value_sum for r in window_sums(ticks.distinct()).collect()}
+    assert {(r.window_start, r.country): r.value_sum for r in store.latest().collect()} == true
+    assert sum(r.late_events for r in changes) == len(late) == 1
+    assert sum(r.extra_copies for r in changes) == ticks.count() - len(events) == 6
+    assert {(r.window_start, r.country): (r.live_sum, r.true_sum) for r in changes} == {
+        k: (live.get(k), true[k]) for k in true if live.get(k) != true[k] or k in {(r.window_start, r.country) for r in changes}
+    }
+    names = sorted(os.listdir(store.folder))
+    store.correct(total_corrections(ticks, store.latest()))
+    assert sorted(os.listdir(store.folder)) == names
+
+
+def test_late_by_an_event_of_the_same_second(spark):
+    day = dt.datetime(2024, 12, 3)
+    rows = [
+        (1, day, day, "DE", 1.0),
+        (2, day + dt.timedelta(hours=3), day + dt.timedelta(seconds=5, milliseconds=100), "DE", 1.0),
+        (3, day, day + dt.timedelta(seconds=5, milliseconds=100), "DE", 1.0),  # not after event 2
+        (4, day, day + dt.timedelta(seconds=5, milliseconds=200), "DE", 1.0),
+    ]
+    assert [r.event_id for r in late_rows(spark.createDataFrame(rows, REVENUE_TICKS)).collect()] == [4]
