@@ -184,12 +184,14 @@ def city_segment_metrics(totals: DataFrame) -> DataFrame:
     )
 
 
-def category_country_metrics(totals: DataFrame) -> DataFrame:
+def category_country_metrics(totals: DataFrame, *per: str) -> DataFrame:
     """Per shipping country and product category: unrounded sums, counts and return rate.
 
-    ``totals`` are line margins, or sums of them.
+    ``totals`` are line margins, or sums of them. With column names in ``per``, there is
+    one such report for each of their values.
     """
-    g = summed(totals, "shipping_country", "product_category").select(
+    g = summed(totals, *per, "shipping_country", "product_category").select(
+        *per,
         "shipping_country",
         "product_category",
         F.col("revenue_after_returns").cast("double").alias("total_net_after_returns"),

@@ -31,7 +31,8 @@ from shopledger.operators.ranking import top_k
 from shopledger.operators.refunds import refund_change_by_day
 from shopledger.plans import generate as G
 from shopledger.plans import jobs as J
-from shopledger.plans import merging
+from shopledger.plans import margin_refresh, merging
+from shopledger.plans.documents import export_order_documents
 from shopledger.sources.files import read_csv, read_csv_inferred, write_csv
 from shopledger.sources.schemas import KEY_COLUMNS, RAW_TABLES
 from shopledger.sources.tables import read_table
@@ -529,6 +530,19 @@ def merge_return_events(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def job_refresh_margin_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Both margin reports brought up to date with every day of return events; the rows each day changed."""
+    tables = {n: _t(spark, folder, n) for n in ("order_lines", "order_headers", "shoppers", "product_catalog")}
+    reports = _out(spark, "margin-reports")
+    margin_refresh.refresh_margin_reports(tables, _return_events(spark, folder), reports)
+    return margin_refresh.changed_rows(spark, reports)
+
+
+def job_export_order_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order as one JSON document with its customer's name and priced lines, read back."""
+    return export_order_documents(spark, folder, _out(spark, "order-documents"))
+
+
 def sale_records_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """The sales feed written as headed CSV and read back with its declared schema."""
     target = os.path.join(_out(spark, "sales-csv"), "sale_records")

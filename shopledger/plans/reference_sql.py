@@ -853,6 +853,58 @@ FROM (SELECT DISTINCT day FROM e) d LEFT JOIN c ON d.day = c.day GROUP BY d.day
 """
 
 
+JOB_EXPORT_ORDER_DOCUMENTS = f"""
+WITH {RETURNS_CTE},
+l AS (
+  SELECT r.order_id, sum(r.net_amount - r.refund_amount) AS rest,
+    list({{'line_id': r.line_id, 'line_number': r.line_number, 'product_id': r.product_id, 'product_name': p.product_name,
+           'quantity': r.quantity, 'net_amount': r.net_amount, 'refund_amount': r.refund_amount}}
+         ORDER BY r.line_number, r.line_id) AS lines
+  FROM lines_r r LEFT JOIN product_catalog p ON r.product_id = p.product_id GROUP BY r.order_id
+)
+SELECT o.order_id, o.customer_id, s.name AS customer_name, o.order_date, o.status,
+  coalesce(l.rest, 0)::DECIMAL(28,2) AS net_after_returns, coalesce(l.lines, []) AS lines
+FROM order_headers o LEFT JOIN l ON o.order_id = l.order_id LEFT JOIN shoppers s ON o.customer_id = s.customer_id
+"""
+
+# Sums are kept in thousandths, the scale of the margin estimate.
+JOB_REFRESH_MARGIN_REPORTS = f"""
+WITH {PRICED_LINES_CTE},
+e AS (
+  SELECT DISTINCT return_id, line_id, return_quantity, reported_at, (reported_at AT TIME ZONE 'UTC')::DATE AS day
+  FROM (SELECT * FROM line_returns UNION ALL SELECT * FROM return_corrections)
+),
+m AS (
+  SELECT pr.line_id, pr.quantity, pr.net_cents, o.shipping_country, pr.product_category, pr.net_cents * 10 AS revenue,
+    pr.net_cents * 10 - {_B} * {_Q.replace("l.", "pr.")} * 7 AS margin
+  FROM priced pr JOIN order_headers o ON pr.order_id = o.order_id LEFT JOIN product_catalog p ON pr.product_id = p.product_id
+),
+k AS (
+  SELECT e.day, m.line_id, m.shipping_country, m.product_category,
+    {_rnd("m.net_cents * e.return_quantity::HUGEINT", "m.quantity::HUGEINT")} * 10 AS refund
+  FROM e JOIN m ON e.line_id = m.line_id WHERE e.return_quantity >= 1 AND e.return_quantity <= m.quantity
+  QUALIFY row_number() OVER (PARTITION BY e.line_id, e.day ORDER BY e.reported_at DESC, e.return_id DESC) = 1
+),
+c AS (
+  SELECT *, refund - coalesce(lag(refund) OVER w, 0) AS change, (row_number() OVER w = 1)::INTEGER AS fresh
+  FROM k WINDOW w AS (PARTITION BY line_id ORDER BY day)
+),
+d AS (
+  SELECT day, shipping_country, product_category, coalesce(sum(change), 0) AS change, sum(fresh) AS fresh FROM c GROUP BY ALL
+),
+g AS (SELECT shipping_country, product_category, sum(revenue) AS revenue, sum(margin) AS margin, count(*) AS line_count FROM m GROUP BY ALL),
+r AS (
+  SELECT *, sum(change) OVER w AS refunded, sum(fresh) OVER w AS returned FROM d
+  WINDOW w AS (PARTITION BY shipping_country, product_category ORDER BY day)
+)
+SELECT r.day AS merge_day, r.shipping_country, r.product_category, (g.revenue - r.refunded)::DOUBLE / 1000 AS total_net_after_returns,
+  (g.margin - r.refunded)::DOUBLE / 1000 AS total_margin_estimate, g.line_count, r.returned::BIGINT AS returned_line_count,
+  r.returned::DOUBLE / g.line_count AS return_rate_lines
+FROM r JOIN g ON r.shipping_country IS NOT DISTINCT FROM g.shipping_country AND r.product_category IS NOT DISTINCT FROM g.product_category
+WHERE r.change <> 0 OR r.fresh <> 0
+"""
+
+
 def by_query() -> dict[str, str]:
     """Reference SQL for each query name that has one (upper-case constant names)."""
     return {

@@ -77,7 +77,9 @@ def _norm(v):
         return v
     if isinstance(v, Decimal):
         return v.normalize() if v == v else v
-    if isinstance(v, list):
+    if isinstance(v, dict):
+        v = list(v.values())
+    if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
 
