@@ -12,9 +12,16 @@ def held_out(doc_id, remainder: int = 0):
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == remainder, F.lit(False))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> pd.DataFrame:
+#: Longest text, in characters, that a classifier learns from.
+LONGEST = 10_000
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int, longest: int = LONGEST) -> pd.DataFrame:
     """At most ``per_label`` documents of each label, as columns ``text`` and ``label``.
 
+    Chosen documents of over ``longest`` characters are left out, so that the sample's size
+    is bounded whatever the texts are like.
+
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``label``. The
     choice is a hash of the id, so it is the same on every run. Only the chosen ids are
     sent to the documents, whose texts never go through a shuffle.
@@ -30,5 +37,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> pd.Da
         .where(F.col("rank") <= per_label)
         .select("doc_id", "label")
     )
-    found = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id").toPandas()
+    found = docs.select("doc_id", "text").where(F.length("text") <= longest).join(F.broadcast(chosen), "doc_id").toPandas()
     return found.sort_values(["doc_id", "text"], ignore_index=True)[["text", "label"]]

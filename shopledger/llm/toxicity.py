@@ -11,12 +11,15 @@ as Nystroem landmarks; a sentence is described by its best similarity to each, m
 so that inner products approximate the kernel, and a linear SVM separates the
 sentences. Only documents carry labels: every sentence of a clean document is clean,
 while a toxic document has at least one toxic sentence, and training alternates between
-picking its toxic sentences and fitting. A document scores as its worst sentence does.
+picking its toxic sentences and fitting. Toxic texts are also shown with a letter inserted
+into each word that became a landmark, which keeps the border clear of such spellings.
+A document scores as its worst sentence does.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,14 +30,16 @@ from pyspark.sql import Column
 from shopledger.llm.workers import kept, whole_batches
 
 #: Longest stretch of a shared subsequence, and the weight of each skipped character.
-SPAN, DECAY = 6, 0.6
+SPAN, DECAY = 7, 0.75
 #: Lengths of word beginnings, with the mark of the edge, that may become landmarks.
 BEGINNINGS = (5, 6, 7)
 SLOTS = 1 << 20
+#: Letters inserted into known insults while fitting.
+INSERTED = "aeiostnx"
 #: Words whose similarities one worker keeps.
 KEPT_WORDS = 250_000
-#: Characters that are scored at once (a longer text is scored alone).
-CHUNK = 1 << 21
+#: Characters that are described at once; longer texts are cut between sentences.
+CHUNK = 1 << 19
 _OFFSETS = [(i, j) for j in range(2, SPAN) for i in range(1, j)]
 
 
@@ -90,25 +95,29 @@ class Similarity:
 
     def __init__(self, landmarks: tuple[str, ...]):
         number, slot, weight = subsequences(list(landmarks))
-        used, row = np.unique(slot, return_inverse=True)
+        self.count = len(landmarks)
+        # Landmarks that share a subsequence are few, so each slot lists its own ones.
+        pair, at = np.unique(slot.astype(np.int64) * self.count + number, return_inverse=True)
+        best = np.zeros(len(pair))
+        np.maximum.at(best, at, weight)
+        used, first, sizes = np.unique(pair // self.count, return_index=True, return_counts=True)
         self.rows = np.zeros(SLOTS, np.int32)
         self.rows[used] = np.arange(1, len(used) + 1)
-        self.values = np.zeros((len(used) + 1, len(landmarks)))
-        np.maximum.at(self.values, (row + 1, number), weight)
+        self.first, self.sizes = np.append(0, first), np.append(0, sizes)
+        self.landmark, self.value = pair % self.count, best
 
     def __call__(self, words: list[str]) -> np.ndarray:
-        out = np.zeros((len(words), self.values.shape[1]), np.float32)
         number, slot, weight = subsequences(words)
         row = self.rows[slot]
         hit = np.flatnonzero(row)
-        if len(hit):
-            pair = number[hit] * len(self.values) + row[hit]
-            order = np.lexsort((-weight[hit], pair))
-            hit = hit[order[np.flatnonzero(np.diff(pair[order], prepend=-1))]]
-            word = number[hit]
-            first = np.flatnonzero(np.diff(word, prepend=-1))
-            out[word[first]] = np.add.reduceat(self.values[row[hit]] * weight[hit, None], first, axis=0)
-        return out * out
+        pair = number[hit] * len(self.first) + row[hit]
+        order = np.lexsort((-weight[hit], pair))
+        hit = hit[order[np.flatnonzero(np.diff(pair[order], prepend=-1))]]
+        sizes = self.sizes[row[hit]]
+        at = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes) + np.repeat(self.first[row[hit]], sizes)
+        cell = np.repeat(number[hit] * self.count, sizes) + self.landmark[at]
+        out = np.bincount(cell, np.repeat(weight[hit], sizes) * self.value[at], len(words) * self.count)
+        return (out * out).astype(np.float32).reshape(len(words), self.count)
 
 
 class Sentences:
@@ -120,7 +129,7 @@ class Sentences:
 
     def _forget(self) -> None:
         self.ids: dict[str, int] = {}
-        self.table = np.zeros((1024, self.similarity.values.shape[1]), np.float32)
+        self.table = np.zeros((1024, self.similarity.count), np.float32)
         self.ends, self.single = np.zeros(1024, bool), np.zeros(1024, bool)
 
     def _learn(self, words: list[str]) -> None:
@@ -172,6 +181,37 @@ class Sentences:
         return ids
 
 
+def parts(text: str) -> list[str]:
+    """A text in parts of at most ``CHUNK`` characters, cut after the end of a sentence.
+
+    Only within a sentence that is longer than that, the cut comes after a word, or after
+    any character if there is no space either.
+    """
+    found, start = [], 0
+    while len(text) - start > CHUNK:
+        end = start + CHUNK
+        at = max(text.rfind(mark + space, start, end) for mark in ".!?" for space in " \n") + 1
+        at = at or text.rfind(" ", start, end) + 1 or end
+        found.append(text[start:at])
+        start = at
+    return [*found, text[start:]]
+
+
+def batches_of(texts: list[str]) -> Iterator[tuple[list[int], list[str]]]:
+    """Texts, or parts of long ones, in batches of about ``CHUNK`` characters, with their numbers."""
+    numbers, batch, size = [], [], 0
+    for number, text in enumerate(texts):
+        for part in parts(text) if len(text) > CHUNK else (text,):
+            numbers.append(number)
+            batch.append(part)
+            size += len(part)
+            if size >= CHUNK:
+                yield numbers, batch
+                numbers, batch, size = [], [], 0
+    if batch:
+        yield numbers, batch
+
+
 def fit(sample: pd.DataFrame, landmarks: int = 48, rounds: int = 4) -> ToxicityModel:
     """Learn from columns ``text`` and ``label`` (1 toxic, 0 clean).
 
@@ -184,28 +224,49 @@ def fit(sample: pd.DataFrame, landmarks: int = 48, rounds: int = 4) -> ToxicityM
         return ToxicityModel(("none",), (0.0,), 0.0, 1.0, float(np.log(rate / (1 - rate))))
     texts = sample["text"].tolist()
     chosen = _landmarks(texts, toxic, landmarks)
+    # Texts with altered insults move the border; the landmarks stay.
+    insults = {w[1:-1] for w in chosen[: (len(chosen) + 1) // 2] if w.endswith("$") and len(w) > 3}
+    texts += [x for t, bad in zip(texts, toxic.tolist(), strict=True) if bad and (x := _altered(t, insults)) != t]
+    toxic = np.append(toxic, np.ones(len(texts) - len(toxic), bool))
     kernel = Similarity(chosen)(list(chosen)).astype(float)
     size, base = np.linalg.eigh((kernel + kernel.T) / 2)
     good = size > 1e-3 * size.max()
     project = base[:, good] / np.sqrt(size[good])
-    best, text = Sentences(chosen).describe(texts)
+    sentences, described = Sentences(chosen), []
+    for numbers, batch in batches_of(texts):
+        rows, at = sentences.describe(batch)
+        described.append((rows, np.array(numbers)[at]))
+    best, text = (np.concatenate(x) for x in zip(*described, strict=True))
     rows = best @ project
     clean = np.flatnonzero(~toxic[text])
     if not len(clean):
         return fit(sample.iloc[:0])
     # At first the toxic sentences are those that come close to a landmark of the toxic texts.
     worth = best[:, : (len(chosen) + 1) // 2].max(axis=1) - 0.5
+    blank = np.zeros((1 + len(clean) // 20, rows.shape[1]))  # a sentence unlike every landmark is clean
     for _ in range(rounds):
         guilty = worth > 0
         guilty[_worst(worth, text)] = True
         take = np.concatenate((clean, np.flatnonzero(guilty & toxic[text])))
-        weights, bias = _svm(rows[take], np.where(toxic[text[take]], 1.0, -1.0))
+        sign = np.concatenate((np.where(toxic[text[take]], 1.0, -1.0), np.full(len(blank), -1.0)))
+        weights, bias = _svm(np.concatenate((rows[take], blank)), sign)
         worth = rows @ weights + bias
     last = _worst(worth, text)
     slope, offset = _scale(worth[last], toxic[text[last]])
     return ToxicityModel(chosen, tuple((project @ weights).tolist()), float(bias), slope, offset)
 
 
+def _altered(text: str, words: set[str]) -> str:
+    """The text with a letter inserted into each of ``words``, if it has any."""
+    split, changed = text.lower().split(), False
+    for place, word in enumerate(split):
+        if (plain := fold(word)) in words:
+            at = 1 + place % (len(plain) - 1)
+            end = word[-1] if word[-1] in ".!?" else ""
+            split[place], changed = f"{plain[:at]}{INSERTED[place % len(INSERTED)]}{plain[at:]}{end}", True
+    return " ".join(split) if changed else text
+
+
 def _worst(worth: np.ndarray, text: np.ndarray) -> np.ndarray:
     """Position of each text's highest value."""
     order = np.lexsort((-worth, text))
@@ -268,11 +329,11 @@ class _Scorer:
 
     def score(self, texts: list[str]) -> np.ndarray:
         """Scores from 0 to 1; a text without words is as clean as an ordinary sentence can be."""
-        best, text = self.sentences.describe(texts)
-        worst = np.full(len(texts), min(self.model.bias, -1.0))
-        if len(text):
-            first = np.flatnonzero(np.diff(text, prepend=-1))
-            worst[text[first]] = np.maximum.reduceat(best @ self.weights, first) + self.model.bias
+        worst = np.full(len(texts), -np.inf)
+        for numbers, batch in batches_of(texts):
+            best, text = self.sentences.describe(batch)
+            np.maximum.at(worst, np.array(numbers)[text], best @ self.weights + self.model.bias)
+        worst[worst == -np.inf] = min(self.model.bias, -1.0)
         return 1 / (1 + np.exp(-np.clip(worst * self.model.slope + self.model.offset, -30, 30)))
 
 
@@ -285,13 +346,6 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
     def run(batches):
         scorer = kept(_Scorer, model)
         for batch in batches:
-            out, texts, size = [], [], 0
-            for value in batch:
-                texts.append(value.as_py() or "")
-                size += len(texts[-1])
-                if size >= CHUNK:
-                    out.append(scorer.score(texts))
-                    texts, size = [], 0
-            yield pa.array(np.concatenate([*out, scorer.score(texts)]), pa.float64())
+            yield pa.array(scorer.score([x.as_py() or "" for x in batch]), pa.float64())
 
     return whole_batches(run, "double")(text)

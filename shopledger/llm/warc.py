@@ -29,6 +29,8 @@ from shopledger.llm.workers import send_package
 LEAST_SHARED = 100
 #: Bytes of an archive that one task scans.
 SPLIT = 8 << 20
+#: Tasks that read archives; beyond this many ranges, each takes several.
+MOST_TASKS = 20_000
 STEP = 1 << 18
 MAGIC = b"\x1f\x8b\x08"
 SAME = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -196,4 +198,6 @@ def read_archives(files: DataFrame, folder: str, split: int = SPLIT) -> DataFram
                             rows, held = [], 0
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return ranges.repartition(F.col("path"), F.col("start")).mapInArrow(read, RECORDS)
+    # A range is a few bytes here and megabytes in the archive, so its number of tasks is not left to the planner.
+    tasks = min(max(1, ranges.count()), MOST_TASKS)
+    return ranges.repartition(tasks).mapInArrow(read, RECORDS)

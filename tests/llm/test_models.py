@@ -33,6 +33,25 @@ def test_toxicity_tells_insults_apart_even_with_gaps(spark):
     assert [s >= 0.5 for s in scores] == [True] * 3 + [False] * 4 and all(0 <= s <= 1 for s in scores)
 
 
+def test_toxicity_finds_insults_with_a_letter_inserted():
+    scorer = toxicity._Scorer(toxicity.fit(_toxic_sample()))
+    spelled = [f"people say {w[:i]}{x}{w[i:]} at work" for w in ("blockhead", "nitwit") for i in range(1, len(w)) for x in "aqo"]
+    assert (scorer.score(spelled) >= 0.5).mean() > 0.9
+    assert (scorer.score([f"people say {w} at work" for w in [*NEUTRAL, "blanket", "knit", "witness"]]) < 0.5).all()
+
+
+def test_toxicity_of_a_long_text_is_that_of_its_parts(monkeypatch):
+    draw = random.Random(3)
+    sentences = [" ".join(draw.choices(NEUTRAL, k=9)) + draw.choice(".!?") + draw.choice(" \n") for _ in range(400)]
+    long = "".join([*sentences[:250], "what a nitwit he is. ", *sentences[250:]])
+    scorer = toxicity._Scorer(toxicity.fit(_toxic_sample()))
+    whole = scorer.score([long, "".join(sentences), "", "x" * 5000])
+    monkeypatch.setattr(toxicity, "CHUNK", 1000)
+    assert "".join(toxicity.parts(long)) == long and max(map(len, toxicity.parts(long))) <= 1000
+    assert np.allclose(scorer.score([long, "".join(sentences), "", "x" * 5000]), whole)
+    assert whole[0] >= 0.5 > whole[1]
+
+
 @pytest.mark.parametrize("labels", [[], [0, 0], [1, 1]])
 def test_toxicity_without_both_labels(labels):
     model = toxicity.fit(pd.DataFrame({"text": ["some words"] * len(labels), "label": labels}))
