@@ -21,7 +21,7 @@ from shopledger.llm.storage import stored, table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are not held to be toxic, judged by the labelled ones among them."""
     model = fit_toxicity(docs, table(spark, sf_dir, "labels"))
-    return docs.withColumn("_score", toxicity.toxicity(F.col("text"), model)).where("_score < 0.5").drop("_score")
+    return docs.where(toxicity.toxicity(F.col("text"), model) < 0.5)
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
