@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.llm import extraction, imatch, katz, languages, mixing, pieces, simhash, topk, toxicity, warc
+from shopledger.llm import extraction, imatch, katz, languages, mixing, pieces, quality, simhash, topk, toxicity, warc
 from shopledger.llm.sampling import held_out, labelled_sample
 from shopledger.llm.storage import stored, table
 from shopledger.sources.workspace import run_folder
@@ -139,3 +139,11 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each web page and its length."""
     found = extraction.main_text(table(spark, folder, "pages"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of words, symbols and repetitions in each document, and whether it is worth keeping."""
+    docs = table(spark, folder, "documents")
+    judged = quality.judge(docs, (F.col("n_words") >= 50) & (100 * F.col("n_repeat_words") <= 50 * F.col("n_words")))
+    names = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select(*names, (~F.col("passed")).alias("base_failed"), "kept")
