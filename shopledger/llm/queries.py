@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.llm import extraction, imatch, katz, languages, mixing, pieces, quality, simhash, topk, toxicity, warc
+from shopledger.llm import extraction, imatch, katz, languages, mixing, negatives, pieces, quality, simhash, topk, toxicity, warc
 from shopledger.llm.sampling import held_out, labelled_sample
 from shopledger.llm.storage import stored, table
 from shopledger.sources.workspace import run_folder
@@ -147,3 +147,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     judged = quality.judge(docs, (F.col("n_words") >= 50) & (100 * F.col("n_repeat_words") <= 50 * F.col("n_words")))
     names = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select(*names, (~F.col("passed")).alias("base_failed"), "kept")
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Near misses of another label for every fiftieth embedding and each of its five positives.
+
+    Every seventh row carries the next label, as if it had been labelled wrongly.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).cast("long").alias("label")
+    vectors = table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), label, topk.integer_vector(F.col("embedding"), 256).alias("v"))
+    return negatives.hard_negatives(vectors, vectors.where("id % 50 = 0"))
