@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.llm import extraction, imatch, katz, languages, mixing, negatives, pieces, quality, simhash, topk, toxicity, warc
+from shopledger.llm import alignment, extraction, imatch, katz, languages, mixing, negatives, pieces, quality, simhash, topk, toxicity, warc
 from shopledger.llm.sampling import held_out, labelled_sample
 from shopledger.llm.storage import stored, table
 from shopledger.sources.workspace import run_folder
@@ -157,3 +157,10 @@ def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
     label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).cast("long").alias("label")
     vectors = table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), label, topk.integer_vector(F.col("embedding"), 256).alias("v"))
     return negatives.hard_negatives(vectors, vectors.where("id % 50 = 0"))
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of the byte-level and the SentencePiece vocabulary in ``TOKENIZER_DIR`` match in each document."""
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], x) for x in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    found = alignment.align(table(spark, folder, "documents"), alignment.Tokenizers.from_files(*files))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
