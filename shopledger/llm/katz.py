@@ -10,8 +10,7 @@ All counts come from Spark aggregations over every training document. Words that
 up a fixed share of all tokens are few by that very definition (at most ``1 / share``),
 so their numbers travel to the tasks, and each document is first scored as if no pair
 and no other word had been seen. Corrections for rarer words and for seen pairs come
-from partitioned tables by a join. As in Katz's own experiments, pairs seen only once
-count as not seen; all others are kept, however rare their words are.
+from partitioned tables by a join. Every pair counts, however rare it is.
 """
 
 from __future__ import annotations
@@ -34,8 +33,6 @@ BITS = 20
 SHARE = 0.5**BITS
 #: Counts above this are trusted as they are.
 TRUSTED = 5
-#: Least count of a pair that is held to be seen.
-LEAST_PAIR = 2
 #: Words whose numbers one worker keeps.
 KEPT_WORDS = 400_000
 #: Stands for the end of a text; no word is empty.
@@ -219,17 +216,16 @@ def fit(texts: DataFrame) -> Trained:
                 yield _counted_pairs(*map(np.concatenate, zip(*found)))
 
     counted = texts.mapInArrow(count_pairs, "first long, second long, n long").groupBy("first", "second").agg(F.sum("n").alias("n"))
-    # Most pairs occur once; they are counted on the way and not written.
     of_counts = Observation()
     counted = counted.observe(of_counts, *[F.count_if(F.col("n") == r).alias(str(r)) for r in range(1, TRUSTED + 2)])
-    packed = stored(counted.where(F.col("n") >= LEAST_PAIR), "katz-pairs")
+    packed = stored(counted, "katz-pairs")
     model.pair_factors = discounts({int(r): n for r, n in of_counts.get.items()})
 
     frequent_pair = (F.col("first") >= 0) & (F.col("second") >= 0)
     both = packed.where(frequent_pair).select(
         F.shiftright("first", BITS).alias("first"), F.col("first").bitwiseAND(F.lit((1 << BITS) - 1)).alias("second"), "n"
     )
-    rarer = words.where((F.col("n") >= LEAST_PAIR) & (F.col("n") < total * SHARE))
+    rarer = words.where(F.col("n") < total * SHARE)
     others = packed.where(~frequent_pair)
     for word in ("second", "first"):
         others = _with(others, word, rarer.select(F.col("word").alias(word), F.col("n").alias(f"{word}_n")))

@@ -32,6 +32,8 @@ from shopledger.operators.numbering import number_rows
 WORD = r"[^\x20\x09-\x0D]+"
 #: Words of a block, blocks of a shard, and documents of a source that are put in order together.
 BLOCK_WORDS, SHARD_BLOCKS, ORDERED = 50_000, 64, 2_000
+#: Levels of the splitting tree that grow in one task, and the greatest number of tasks as a power of two.
+SPREAD, MOST_TASKS = 6, 12
 
 
 def targets(sources: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0) -> DataFrame:
@@ -87,6 +89,9 @@ def shard_quotas(sources: DataFrame, depth: int, seed: int = 0) -> DataFrame:
         F.lit(0).cast("long").alias("node"), F.transform("s", lambda x: x["blocks"]).alias("quotas"), F.transform("s", lambda x: x["rank"]).alias("ranks")
     )
     for level in range(depth):
+        if level and level % SPREAD == 0:
+            # By now there are many nodes; each task goes on with its own.
+            nodes = nodes.repartition(2 ** min(level, MOST_TASKS), "node")
         every = F.aggregate("quotas", F.lit(0).cast("long"), lambda a, q: a + q)
         start = F.struct(every.alias("rest"), F.floor((every + F.pmod("node", F.lit(2))) / 2).alias("draws"), F.array().cast("array<long>").alias("out"))
 

@@ -106,7 +106,7 @@ def test_katz_probabilities_after_each_word_add_up_to_one(spark):
         assert math.isclose(score[i], math.log10(chance("", w) * chance(w, "")), rel_tol=1e-9)
 
 
-def test_katz_keeps_repeated_pairs_of_rare_words(spark):
+def test_katz_keeps_every_pair_of_rare_words(spark):
     # Texts made up for this test: a long one makes every word of the short ones rare.
     short = ["red quokka eats melon", "red quokka eats melon", "red quokka naps", "the quokka eats the melon", "the end", None]
     texts = ["the " * 600_000] * 10 + short
@@ -122,13 +122,18 @@ def test_katz_keeps_repeated_pairs_of_rare_words(spark):
         return kept[min(one[w], 6)] * one[w] / total if w in one else unknown
 
     def chance(v, w):
-        after = {b: paired[min(n, 6)] * n / one[a] for (a, b), n in two.items() if a == v and n > 1}
+        after = {b: paired[min(n, 6)] * n / one[a] for (a, b), n in two.items() if a == v}
         scale = min(1.0, (1 - 1e-6) / max(1e-9, sum(after.values())))
         return after[w] * scale if w in after else alone(w) * (1 - scale * sum(after.values())) / (1 - sum(map(alone, after)))
 
     asked = [*short, "quokka unseen melon", "melon red the quokka", "eats naps eats melon"]
     docs = spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string")
-    score = {r.doc_id: r.score for r in katz.score(docs, katz.fit(spark.createDataFrame([(t,) for t in texts], "text string"))).collect()}
+    trained = katz.fit(spark.createDataFrame([(t,) for t in texts], "text string"))
+    rows = {r.doc_id: r for r in katz.score(docs, trained).collect()}
+    score = {i: r.score for i, r in rows.items()}
     for i, text in enumerate(asked):
         found = katz.tokens((text or "").encode())
+        assert rows[i].n_tokens == len(found) and rows[i].n_known == sum(w in one for w in found)
+        base = sum(math.log10((one[w] + 0.5) / (total + 0.5 * (len(one) + 1))) for w in found)
+        assert math.isclose(rows[i].base, base, rel_tol=1e-9)
         assert math.isclose(score[i], sum(math.log10(chance(v, w)) for v, w in zip([katz.END, *found], found)), rel_tol=1e-9), text
