@@ -554,7 +554,7 @@ def sale_records_inferred_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The sales feed written as headed CSV and read back with inferred types."""
     target = os.path.join(_out(spark, "sales-csv-inferred"), "sale_records")
     write_csv(_t(spark, folder, "sale_records"), target)
-    return read_csv_inferred(spark, target)
+    return read_csv_inferred(spark, target, known=RAW_TABLES["sale_records"])
 
 
 # ---------------------------------------------------------------- generators

@@ -82,24 +82,26 @@ def read_csv_stream(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     )
 
 
-def read_csv_inferred(spark: SparkSession, path: str, id_suffix: str = "_id") -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, id_suffix: str = "_id", known: T.StructType | None = None) -> DataFrame:
     """Read headed CSV and infer column types from the text; empty fields become null.
 
+    Columns of ``known`` have their type whatever the text alone suggests: a column without
+    values says nothing, and one of digits may be text with leading zeros.
+
     Identifier columns (names ending in ``id_suffix``) that infer as a whole
     number are read as 64-bit, since ids are 64-bit even when the sampled
     values would fit in 32 bits.
     """
-    df = (
-        spark.read.options(**_COMMON)
-        .options(inferSchema=True, multiLine=True, mode="FAILFAST", preferDate=True)
-        .csv(path)
-    )
-    widened = {
-        f.name: df[f.name].cast("long")
-        for f in df.schema.fields
-        if f.name.endswith(id_suffix) and isinstance(f.dataType, (T.IntegerType, T.ShortType, T.ByteType))
-    }
-    return df.withColumns(widened) if widened else df
+    options = _COMMON | {"multiLine": True, "mode": "FAILFAST", "preferDate": True}
+    declared = {f.name: f.dataType for f in known or []}
+
+    def settled(field: T.StructField) -> T.DataType:
+        small_id = field.name.endswith(id_suffix) and isinstance(field.dataType, (T.IntegerType, T.ShortType, T.ByteType))
+        return declared.get(field.name, T.LongType() if small_id else field.dataType)
+
+    inferred = spark.read.options(**options).option("inferSchema", True).csv(path).schema
+    # The text is read again with the types settled, so digits that are text stay as written.
+    return spark.read.schema(T.StructType([T.StructField(f.name, settled(f)) for f in inferred])).options(**options).csv(path)
 
 
 def write_parquet(df: DataFrame, path: str, order: Sequence[Column] | None = None, mode: str = "overwrite") -> None:

@@ -72,3 +72,13 @@ def test_inferred_read_gives_the_sales_types(spark, sf0001, scratch_dir):
     back = read_csv_inferred(spark, path)
     assert [(f.name, f.dataType) for f in back.schema.fields] == [(f.name, f.dataType) for f in SALE_RECORDS.fields]
     assert back.exceptAll(sales).count() == 0 and sales.exceptAll(back).count() == 0
+
+
+def test_inferred_types_yield_to_known_ones(spark, scratch_dir):
+    rows = [(1, None, None, None, "007", None), (2, None, None, None, " 12", None), (3, None, None, None, None, None)]
+    target = os.path.join(scratch_dir, "sales")
+    write_csv(spark.createDataFrame(rows, SALE_RECORDS), target)
+    back = read_csv_inferred(spark, target, known=SALE_RECORDS)
+    assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in SALE_RECORDS]
+    assert sorted(map(tuple, back.collect())) == rows
+    assert dict(read_csv_inferred(spark, target).dtypes)["order_id"] == "bigint"
