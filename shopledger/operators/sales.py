@@ -44,6 +44,18 @@ def validated_customer_join(sales: DataFrame, shoppers: DataFrame) -> DataFrame:
     )
 
 
+def _per_customer(sales: DataFrame, *keys: str) -> DataFrame:
+    """Revenue, sales and sales with a revenue per customer (and ``keys``), summed before customers are joined.
+
+    A customer with very many sales is thus reduced to a row per task before any shuffle.
+    """
+    return (
+        with_revenue(sales)
+        .groupBy("customer_id", *keys)
+        .agg(F.sum("revenue").alias("revenue"), F.count("revenue").alias("priced"), F.count(F.lit(1)).alias("sales"))
+    )
+
+
 def sales_report(sales: DataFrame, shoppers: DataFrame) -> DataFrame:
     """Per non-null shopper country: total, mean and row count of sale revenue.
 
@@ -51,19 +63,14 @@ def sales_report(sales: DataFrame, shoppers: DataFrame) -> DataFrame:
     ``order_count`` counts rows, null revenue included; the total is 0 when every
     revenue is null and the mean is then null. Sorted by total descending.
     """
-    joined = validated_left_join(
-        sales.select("customer_id", "price", "quantity"),
-        shoppers.select("customer_id", "country"),
-        "customer_id",
-    )
+    joined = validated_left_join(_per_customer(sales), shoppers.select("customer_id", "country"), "customer_id")
     report = (
-        with_revenue(joined)
-        .where(F.col("country").isNotNull())
+        joined.where(F.col("country").isNotNull())
         .groupBy("country")
         .agg(
             F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("total_revenue"),
-            F.avg("revenue").alias("avg_order_value"),
-            F.count(F.lit(1)).alias("order_count"),
+            F.try_divide(F.sum("revenue"), F.sum("priced")).alias("avg_order_value"),
+            F.sum("sales").alias("order_count"),
         )
     )
     return report.orderBy(F.desc_nulls_last("total_revenue"), F.asc_nulls_last("country"))
@@ -114,14 +121,9 @@ def top_customers_by_revenue(sales: DataFrame, shoppers: DataFrame, k: int = 10)
 
 def monthly_revenue_by_country(sales: DataFrame, shoppers: DataFrame) -> DataFrame:
     """Sale revenue and count per order month and shopper country (negatives included)."""
-    j = sales.select("customer_id", "price", "quantity", "order_date").join(
-        shoppers.select("customer_id", "country"), "customer_id", "left"
-    )
+    monthly = _per_customer(sales.withColumn("month", month_start("order_date")), "month")
     return (
-        with_revenue(j)
-        .groupBy(month_start("order_date").alias("month"), "country")
-        .agg(
-            F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"),
-            F.count(F.lit(1)).alias("sale_count"),
-        )
+        monthly.join(shoppers.select("customer_id", "country"), "customer_id", "left")
+        .groupBy("month", "country")
+        .agg(F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"), F.sum("sales").alias("sale_count"))
     )
