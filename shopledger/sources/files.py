@@ -69,6 +69,21 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     )
 
 
+def read_csv_with_broken_rows(spark: SparkSession, path: str, schema: T.StructType, raw: str) -> DataFrame:
+    """Read headed CSV with a declared schema and keep rows that do not fit it.
+
+    Column ``raw`` has the text of a row with too few or too many fields or with a value
+    that is not of its column's type, and is null for all others.
+    """
+    full = T.StructType([*schema.fields, T.StructField(raw, T.StringType())])
+    return (
+        spark.read.schema(full)
+        .options(**_COMMON)
+        .options(mode="PERMISSIVE", columnNameOfCorruptRecord=raw, enforceSchema=False, multiLine=True, nullValue=_NULL_MARK, emptyValue="")
+        .csv(path)
+    )
+
+
 def read_csv_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Headed CSV files arriving in ``path``, as a stream with a declared schema.
 
