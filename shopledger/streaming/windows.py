@@ -62,17 +62,17 @@ def late_rows(
     def before(window: Window) -> F.Column:
         return F.max("_top").over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-    slots = t.groupBy("_slot").agg(F.max("_evt").alias("_top")).withColumn("_day", F.floor(F.col("_slot") * F.lit(slot_us) / F.lit(day_us)))
+    slots = t.groupBy("_slot").agg(F.max("_evt").alias("_top"), F.min("_evt").alias("_low")).withColumn("_day", F.floor(F.col("_slot") * F.lit(slot_us) / F.lit(day_us)))
     days = slots.groupBy("_day").agg(F.max("_top").alias("_top")).select("_day", before(Window.orderBy("_day")).alias("_by_day"))
     slots = slots.withColumn("_by_slot", before(Window.partitionBy("_day").orderBy("_slot"))).join(days, "_day")
-    slots = slots.select("_slot", "_top", F.greatest("_by_day", "_by_slot").alias("_before"))
-    behind = t.join(slots, "_slot").where(F.col("_evt") < F.greatest("_before", "_top") - lateness)
-    surely = F.coalesce(F.col("_evt") < F.col("_before") - lateness, F.lit(False))
-    doubtful = behind.where(~surely)
-    instants = t.join(doubtful.select("_slot").distinct(), "_slot", "left_semi").groupBy("_slot", "_at").agg(F.max("_evt").alias("_top"))
+    slots = slots.select("_slot", "_top", "_low", F.greatest("_by_day", "_by_slot").alias("_before"))
+    # An event can only be late by another one of its slot if that one is ahead of all earlier slots.
+    mixed = slots.where((F.col("_low") < F.col("_top") - lateness) & (F.col("_top") > F.coalesce("_before", F.col("_low")))).select("_slot")
+    instants = t.join(mixed, "_slot", "left_semi").groupBy("_slot", "_at").agg(F.max("_evt").alias("_top"))
     instants = instants.select("_at", before(Window.partitionBy("_slot").orderBy("_at")).alias("_by_instant"))
-    found = doubtful.join(instants, "_at").where(F.col("_evt") < F.col("_by_instant") - lateness)
-    return behind.where(surely).select(*ticks.columns).unionByName(found.select(*ticks.columns))
+    behind = t.join(slots, "_slot").where(F.col("_evt") < F.greatest("_before", "_top") - lateness)
+    late = F.col("_evt") < F.greatest("_before", "_by_instant") - lateness
+    return behind.join(instants, "_at", "left").where(late).select(*ticks.columns)
 
 
 def total_corrections(ticks: DataFrame, live: DataFrame) -> DataFrame:
