@@ -12,6 +12,9 @@ Each module is one operation over a DataFrame of documents, web pages or vectors
 * ``warc``          WARC archives: writer and splittable reader
 * ``imatch``        I-Match document fingerprints
 * ``katz``          Katz backoff language model
+* ``quality``       quality rules with limits per language and source
+* ``negatives``     hard negatives for contrastive training
+* ``alignment``     which tokens of two tokenizers correspond
 
 ``queries`` applies them to a folder of tables; ``storage`` and ``graph`` hold what
 they share. Nothing outside this package imports it.
