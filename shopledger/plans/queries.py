@@ -29,6 +29,7 @@ from shopledger.operators.forecasts import demand_forecast
 from shopledger.operators.quantiles import exact_percentiles
 from shopledger.operators.ranking import top_k
 from shopledger.operators.refunds import refund_change_by_day
+from shopledger.operators.reserves import refund_reserve
 from shopledger.plans import generate as G
 from shopledger.plans import jobs as J
 from shopledger.plans import margin_refresh, merging
@@ -192,6 +193,11 @@ def refund_change_by_merge_day(spark: SparkSession, folder: str) -> DataFrame:
     return refund_change_by_day(_t(spark, folder, "order_lines"), _t(spark, folder, "product_catalog"), _return_events(spark, folder))
 
 
+def refund_reserve_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month end: refunds known, refunds that came later and their forecast."""
+    return refund_reserve(_t(spark, folder, "order_lines"), _t(spark, folder, "product_catalog"), _return_events(spark, folder))
+
+
 # ---------------------------------------------------------------- margins
 
 
