@@ -26,6 +26,7 @@ from shopledger.operators import sampling as Sm
 from shopledger.operators.addresses import address_history
 from shopledger.operators.baskets import bought_together
 from shopledger.operators.forecasts import demand_forecast
+from shopledger.operators.hubs import delivery_hubs
 from shopledger.operators.quantiles import exact_percentiles
 from shopledger.operators.ranking import top_k
 from shopledger.operators.refunds import refund_change_by_day
@@ -193,6 +194,11 @@ def refund_change_by_merge_day(spark: SparkSession, folder: str) -> DataFrame:
     return refund_change_by_day(_t(spark, folder, "order_lines"), _t(spark, folder, "product_catalog"), _return_events(spark, folder))
 
 
+def delivery_hub_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten warehouse sites close to the shop's orders, with the orders each would serve."""
+    return delivery_hubs(_t(spark, folder, "order_headers"))
+
+
 def refund_reserve_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Per month end: refunds known, refunds that came later and their forecast."""
     return refund_reserve(_t(spark, folder, "order_lines"), _t(spark, folder, "product_catalog"), _return_events(spark, folder))
