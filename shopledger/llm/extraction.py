@@ -3,10 +3,14 @@
 Pages of one host are filled-in copies of a template. The tags that occur exactly once
 in most pages, told apart by the tags they stand in, and in the same order, are the
 template's root; a few pages that are built differently do not change it. What stands
-between the root's tags are the slots that hold the data.
+between the root's tags are the slots that hold the data. Within a slot, the tags that occur
+equally often on every page form a class: a list of records, or a part that some pages lack.
+A class counts if its tags keep one order and if it lies within one slot of the classes
+around it; its own slots are searched in the same way.
 
 A slot belongs to the main text if the template puts it in an article or main element,
-or, where a site marks none, if it is the slot with the most text outside links. Parts
+or, where a site marks none, if it is the slot with the most text outside links; classes
+within it that hold little but links on all pages together are menus. Parts
 that HTML or their names declare to be menus, headers, footers, adverts, forms,
 comments and the like are left out; nothing is dropped for being repeated. A frame around the main text is no such part, whatever its name,
 and inside an article a name counts only if it leaves no doubt (an advert, a comment) or if
@@ -20,9 +24,10 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import count, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,6 +38,8 @@ from shopledger.llm.workers import send_package
 
 #: Pages of a host that deduce their template together.
 GROUP = 64
+#: Share of the text in links from which on a repeated part is a menu.
+MENU = 0.8
 _MARKUP = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)", re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: Elements whose content is no text of the page.
@@ -212,6 +219,63 @@ def root_template(pages: list[Page]) -> set[str]:
     return {t for t in place if 2 * moved[t] <= len(pages)}
 
 
+def _in_order(tags: list[list[int]]) -> list[list[int]]:
+    """Those of a class's tags, given by their places, that come in the same order in each of its instances."""
+    chain = tags[:1]
+    for places in tags[1:]:
+        after = all(a < b for a, b in zip(chain[-1], places, strict=True))
+        if after and all(b < a for a, b in zip(chain[0][1:], places, strict=False)):  # before the next instance
+            chain.append(places)
+    return chain
+
+
+def nested_slots(pages: list[Page], root: set[str]) -> list[list[tuple[str, ...]]]:
+    """The slots around what follows each tag of each page, the root's slot first.
+
+    Tags in the same slots that occur equally often in each instance of these form a class,
+    if at least two pages have it. Tags that break its order are left out, and so is a class
+    that crosses the slots of a wider one. Each class found tells the tags in its slots
+    apart from others, so the rest is counted anew until no class is left.
+    """
+    numbers = count()
+    tags, owner, slots, instance = [], [], [], []  # of every tag on all pages, one after the other
+    for k, page in enumerate(pages):
+        slot, number = "", next(numbers)
+        for tag in page.tags:
+            if tag in root:
+                slot, number = tag, next(numbers)
+            tags.append(tag)
+            owner.append(k)
+            slots.append((slot,))
+            instance.append(number)
+    free = [k for k, tag in enumerate(tags) if tag not in root]
+    while free:
+        places: defaultdict[tuple, list[int]] = defaultdict(list)
+        for k in free:
+            places[tags[k], slots[k]].append(k)
+        classes: defaultdict[tuple[int, ...], list[list[int]]] = defaultdict(list)
+        for at in places.values():
+            classes[tuple([instance[k] for k in at])].append(at)
+        chains = [c for c in map(_in_order, classes.values()) if len(c) > 1 and owner[c[0][0]] != owner[c[0][-1]]]
+        taken: set[int] = set()
+        for chain in sorted(chains, key=lambda c: sum(c[0]) - sum(c[-1])):  # the widest first
+            copies = list(zip(*chain, strict=True))
+            if any(instance[k] != instance[copy[0]] for copy in copies for k in copy):
+                continue
+            for copy in copies:
+                taken.update(copy)
+                for start, end in pairwise(copy):
+                    number = next(numbers)
+                    for k in range(start, end):
+                        slots[k] += (tags[start],)
+                        instance[k] = number
+        if not taken:
+            break
+        free = [k for k in free if k not in taken]
+    found = iter(slots)
+    return [[next(found) for _ in page.tags] for page in pages]
+
+
 def extract(sources: list[str]) -> list[str]:
     """Main texts of pages of one site, in their order; blocks are two line breaks apart."""
     distinct = {x: read_page(x) for x in sources}
@@ -220,17 +284,26 @@ def extract(sources: list[str]) -> list[str]:
     root = root_template(filled) if filled else set()
     named = Counter(name for p in distinct.values() for name in {name for kind, name in p.frames if kind == "named"})
     shared = {name for name, n in named.items() if n >= max(2, len(distinct) / 2)}
+    nested = dict(zip(distinct, nested_slots(list(distinct.values()), root), strict=True))
     weight: Counter[str] = Counter()
+    length: Counter[tuple[str, ...]] = Counter()
+    links: Counter[tuple[str, ...]] = Counter()
+    placed = []
+    for source, page in zip(sources, pages, strict=True):
+        blocks = [(nested[source][k] if k >= 0 else ("",), *rest) for k, *rest in page.parts(shared)]
+        placed.append(blocks)
+        for slots, text, minor, main, linked in blocks:
+            weight[slots[0]] += 0 if minor else max(0, len(text) - 2 * linked)
+            for depth in range(2, len(slots) + 1) if not minor and not main else ():
+                length[slots[:depth]] += len(text)
+                links[slots[:depth]] += linked
+    menus = {part for part, n in length.items() if links[part] > MENU * n}
     slotted = []
-    for page in pages:
-        slots, slot = [], ""
-        for tag in page.tags:
-            slot = tag if tag in root else slot
-            slots.append(slot)
-        blocks = [(slots[k] if k >= 0 else "", *rest) for k, *rest in page.parts(shared)]
-        slotted.append(blocks)
-        for name, text, minor, _, linked in blocks:
-            weight[name] += 0 if minor else max(0, len(text) - 2 * linked)
+    for blocks in placed:
+        in_menu = [not main and any(slots[:depth] in menus for depth in range(2, len(slots) + 1)) for slots, _, _, main, _ in blocks]
+        if all(left_out or block[2] for left_out, block in zip(in_menu, blocks, strict=True)):  # a page of links is no menu
+            in_menu = [False] * len(blocks)
+        slotted.append([(slots[0], text, minor or out, main, linked) for (slots, text, minor, main, linked), out in zip(blocks, in_menu, strict=True)])
     marked = {name for blocks in slotted for name, _, minor, main, _ in blocks if main and not minor}
     best = max(weight, key=weight.__getitem__, default="")
     out = []

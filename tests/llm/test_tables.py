@@ -105,6 +105,27 @@ def test_one_odd_page_leaves_the_template_as_it_is():
     assert texts == [f"A long story about {k}" for k in range(5)] + ["Another kind of page"]
 
 
+def test_menus_repeated_within_the_text_are_left_out():
+    # Made-up pages without telling names, whose menu stands above and below the story.
+    menu = "<div class=c7><a>Home</a> <a>World {0}</a></div>"
+    page = f"<div class=c1>{menu}<div class=c2><p>Story {{0}} is long enough</p></div><div class=c2><p>It <a>goes</a> on</p></div>{menu}</div>"
+    assert extraction.extract([page.format(k) for k in range(6)]) == [f"Story {k} is long enough\n\nIt goes on" for k in range(6)]
+
+
+def test_repeated_classes_are_nested_and_kept_in_order():
+    lists = ["".join(f"<ul class=r>{'<div class=n></div>' * n}</ul>" for n in sizes) for sizes in ((2, 1), (1, 3, 2), ())]
+    sources = [f"<div class=top>{x}<ol></ol></div>" for x in lists]
+    pages = [extraction.read_page(x) for x in sources]
+    slots = extraction.nested_slots(pages, extraction.root_template(pages))
+    inner = [s for page, found in zip(pages, slots, strict=True) for tag, s in zip(page.tags, found, strict=True) if tag.endswith(">div.n") and tag[0] != "/"]
+    assert len(inner) == 9 and len(set(inner)) == 1 and [x.rsplit(">", 1)[1] for x in inner[0]] == ["div.top", "ul.r", "div.n"]
+    # Two tags in no fixed order are no class.
+    mixed = [extraction.read_page(x) for x in ("<ul><ol>", "<ol><ul>")]
+    for page, tags in zip(mixed, ("ab", "ba"), strict=True):
+        page.tags = list(tags)
+    assert {s for found in extraction.nested_slots(mixed, set()) for s in found} == {("",)}
+
+
 def test_extraction_keeps_every_page(spark):
     pages = spark.createDataFrame([(1, None, None), (2, "http://h/1", "<p>a</p>"), (2, "http://h/1", "<p>a</p>"), (None, "x", "")], "page_id long, url string, html string")
     assert sorted(r.text for r in extraction.main_text(pages, group=1).collect()) == ["", "", "a", "a"]
