@@ -75,25 +75,22 @@ def referential_integrity_report(
 def key_profile(name: str, df: DataFrame, key: str) -> DataFrame:
     """Rows, distinct non-null keys, null keys, repeated keys and exact repeated rows.
 
-    Keys are counted from the key column alone. Only rows whose key repeats can be
-    repeats themselves, so whole rows are compared for those only; exact repeats
-    are rows minus distinct rows.
+    Only the key and a 64-bit hash of the whole row are shuffled, once. Rows are exact
+    repeats if both are equal; two different rows with the same key share a hash with
+    a chance of 1 in 2**64.
     """
-    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in df.columns])  # the hash passes over nulls
+    rows = df.select(F.col(key).alias("_key"), F.xxhash64(*df.columns, nulls).alias("_row")).repartition("_key")
+    per_row = rows.groupBy("_key", "_row").agg(F.count(F.lit(1)).alias("_m"))
+    per_key = per_row.groupBy("_key").agg(F.sum("_m").alias("_n"), F.sum(F.col("_m") - 1).alias("_extra"))
     summary = per_key.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).alias("row_count"),
-        F.count(key).alias("distinct_keys"),
-        F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_n"))), F.lit(0)).alias("null_keys"),
-        F.count(F.when(F.col(key).isNotNull() & (F.col("_n") > 1), 1)).alias("repeated_keys"),
+        F.count("_key").alias("distinct_keys"),
+        F.coalesce(F.sum(F.when(F.col("_key").isNull(), F.col("_n"))), F.lit(0)).alias("null_keys"),
+        F.count(F.when(F.col("_key").isNotNull() & (F.col("_n") > 1), 1)).alias("repeated_keys"),
+        F.coalesce(F.sum("_extra"), F.lit(0)).alias("exact_repeats"),
     )
-    repeated = per_key.where(F.col("_n") > 1).select(F.col(key).alias("_key"))
-    per_row = (
-        df.join(repeated, df[key].eqNullSafe(F.col("_key")), "left_semi")
-        .groupBy(*df.columns)
-        .agg(F.count(F.lit(1)).alias("_m"))
-    )
-    repeats = per_row.agg(F.coalesce(F.sum(F.col("_m") - 1), F.lit(0)).alias("exact_repeats"))
-    return summary.withColumn("exact_repeats", repeats.scalar()).select(
+    return summary.select(
         F.lit(name).alias("table_name"),
         F.lit(key).alias("key_column"),
         *[F.col(c).cast("long").alias(c) for c in ("row_count", "distinct_keys", "null_keys", "repeated_keys", "exact_repeats")],

@@ -68,3 +68,12 @@ def test_key_profile_counts_repeats_and_nulls(spark):
     df = spark.createDataFrame([(1, "a"), (1, "a"), (1, "b"), (2, "c"), (None, "d"), (None, "d")], "k long, v string")
     r = Qa.key_profile("t", df, "k").first()
     assert (r.row_count, r.distinct_keys, r.null_keys, r.repeated_keys, r.exact_repeats) == (6, 2, 2, 1, 2)
+
+
+def test_keys_are_profiled_without_shuffling_whole_rows(spark):
+    rows = [(1, "a", None), (1, None, "a"), (1, "a", None), (2, "b", "b"), (None, "c", "c"), (None, "c", "c"), (None, None, "c")]
+    table = spark.createDataFrame(rows, "k long, x string, y string")
+    found = Qa.key_profile("t", table, "k")
+    assert tuple(found.first()) == ("t", "k", 7, 2, 3, 1, 2)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
