@@ -73,16 +73,50 @@ class Compatible(dict):
     """Whether merging the characters of two pieces gives these two pieces again.
 
     The left piece is empty at the start of a text and after an unknown character.
+
+    They stay apart if no merge ever crosses their border. What can meet there are the
+    pieces at the left one's end and at the right one's start, of which the one that was
+    merged last is taken apart first; so a few lookups do instead of merging all anew.
     """
 
-    def __init__(self, merge):
+    def __init__(self, merge, pieces: dict[str, tuple[float, int]]):
         super().__init__()
-        self.merge = merge
+        self.merge, self.pieces = merge, pieces
+        self.halves: dict[str, tuple[str, ...]] = {}  # what the last merge of each piece joins; empty if merging never gives it
+
+    def _halves(self, piece: str) -> tuple[str, ...]:
+        if piece not in self.halves:
+            parts = tuple(self.merge(piece, 2))
+            self.halves[piece] = parts if len(parts) == min(2, len(piece)) else ()
+        return self.halves[piece]
+
+    def _apart(self, left: str, right: str) -> bool:
+        if not self._halves(right) or (left and not self._halves(left)):
+            return False
+        if not left:
+            return True
+        whole = [left, right]
+        left_used = right_used = -np.inf  # scores of the merges that use up either side; higher ones come first
+        while True:
+            left_made = self.pieces[left][0] if len(left) > 1 else np.inf
+            right_made = self.pieces[right][0] if len(right) > 1 else np.inf
+            if left_made < left_used or right_made < right_used:  # made of a piece with a lower score, which a vocabulary rarely has
+                return self.merge("".join(whole)) == whole
+            crossing = self.pieces.get(left + right)
+            # Of equal merges, the one further left comes first.
+            if crossing and crossing[0] > left_used and crossing[0] >= right_used:
+                return False
+            if left_made == right_made == np.inf:
+                return True
+            if right_made <= left_made:
+                right_used, right = right_made, self._halves(right)[0]
+            else:
+                left_used, left = left_made, self._halves(left)[1]
 
     def __missing__(self, pair: tuple[str, str]) -> bool:
         if len(self) >= KEPT_PAIRS:
             self.clear()
-        self[pair] = self.merge("".join(pair)) == [x for x in pair if x]
+        self[pair] = self._apart(*pair)
         return self[pair]
 
 
@@ -99,16 +133,16 @@ class Encoder(dict):
         for piece in self.pieces:
             self.automaton.add_word(piece, (piece, len(piece)))
         self.automaton.make_automaton()
-        self.compatible = Compatible(self.merge)
+        self.compatible = Compatible(self.merge, self.pieces)
         self.begin, self.end = pack([vocabulary.begin]), pack([vocabulary.end])
         whole = SPACE * self.longest_space
         if any(self.merge(whole + whole[:n]) != [whole, *self.merge(whole[:n])] for n in range(1, len(whole))):
             raise ValueError("long runs of spaces do not split into the longest run of the vocabulary")
 
-    def merge(self, text: str) -> list[str]:
-        """Plain byte-pair merging: join the pair with the best score until none is left."""
+    def merge(self, text: str, least: int = 1) -> list[str]:
+        """Plain byte-pair merging: join the pair with the best score until none or only ``least`` parts are left."""
         parts = list(text)
-        while True:
+        while len(parts) > least:
             joined = [x + y for x, y in zip(parts, parts[1:], strict=False)]
             known = [x for x in joined if x in self.pieces]
             if not known:
@@ -116,6 +150,7 @@ class Encoder(dict):
             best = max(known, key=lambda x: self.pieces[x][0])
             at = joined.index(best)
             parts[at : at + 2] = [best]
+        return parts
 
     def split(self, text: str) -> list[str]:
         """The pieces of a text without inner space marks; unknown characters stand alone."""

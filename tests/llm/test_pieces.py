@@ -35,6 +35,17 @@ def test_encoding_and_decoding_match_the_library(model_file):
         assert decoder.decode(pieces.pack(ids)) == library.decode(ids)
 
 
+def test_pieces_stay_apart_as_in_plain_merging(model_file):
+    encoder = pieces.Encoder(pieces.Vocabulary(model_file))
+    words = [x for x in encoder.pieces if set(x) <= set("aehnrst")]
+    draw = random.Random(5)
+    merges = []
+    plain, encoder.compatible.merge = encoder.merge, lambda text, least: merges.append(text) or encoder.merge(text, least)
+    pairs = [tuple(draw.choices(words, k=2)) for _ in range(5000)]
+    assert [encoder.compatible[p] for p in pairs] == [plain("".join(p)) == list(p) for p in pairs]
+    assert set(merges) <= set(words)  # pairs are decided without merging them
+
+
 def test_columns_take_nulls_and_empty_tables(spark, model_file):
     vocabulary = pieces.Vocabulary(model_file)
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "two words")], "doc_id long, text string")
