@@ -24,9 +24,10 @@ def order_documents(headers: DataFrame, lines: DataFrame, shoppers: DataFrame, p
         F.sort_array(F.collect_list(line)).alias("lines"), F.sum(F.col("net_amount") - F.col("refund_amount")).alias("left")
     )
     in_order = F.transform("lines", lambda x: F.struct(*[x[c].alias(c) for c in LINE_FIELDS]))
-    orders = headers.select("order_id", "customer_id", "order_date", "status").join(per_order, "order_id", "left")
+    # Names come to the headers alone, so that no lines travel to the customers.
+    orders = headers.select("order_id", "customer_id", "order_date", "status")
     named = orders.join(shoppers.select("customer_id", F.col("name").alias("customer_name")), "customer_id", "left")
-    return named.select(
+    return named.join(per_order, "order_id", "left").select(
         "order_id",
         "customer_id",
         "customer_name",

@@ -10,7 +10,7 @@ from decimal import Decimal
 
 from shopledger.operators import margins as M
 from shopledger.plans import margin_refresh as R
-from shopledger.plans.documents import export_order_documents
+from shopledger.plans.documents import export_order_documents, order_documents
 from shopledger.sources.schemas import LINE_RETURNS, ORDER_HEADERS, ORDER_LINES, PRODUCT_CATALOG, SHOPPERS
 from shopledger.sources.tables import table_path
 
@@ -82,3 +82,10 @@ def test_margin_reports_equal_a_full_recomputation_after_every_day(spark, scratc
     }
     lines = {(r.shipping_country, r.product_category): r.line_count for r in expected(6)[1]}
     assert all(r.line_count == lines[r.shipping_country, r.product_category] for r in changed)
+
+
+def test_lines_do_not_travel_to_the_customers(spark):
+    t = _tables(spark)
+    documents = order_documents(*(t[n] for n in ("order_headers", "order_lines", "shoppers", "product_catalog", "line_returns")))
+    joins = [x for x in documents._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join LeftOuter" in x]
+    assert "order_id" in joins[0] and "customer_id" not in joins[0]
