@@ -277,8 +277,7 @@ def export_tables_csv(spark: SparkSession, data_dir: str, output_dir: str, table
 
 def curated_lines(lines: DataFrame, products: DataFrame, events: DataFrame) -> DataFrame:
     """Every order line with its product fields, amounts and return columns."""
-    priced = P.price_lines(lines, products, carry=("sku", "product_name", "category"))
-    return P.apply_returns(priced, events).select(*CURATED_LINE_COLUMNS)
+    return P.price_and_apply_returns(lines, products, events, carry=("sku", "product_name", "category")).select(*CURATED_LINE_COLUMNS)
 
 
 def _write_dataset(
@@ -289,18 +288,18 @@ def _write_dataset(
     headers: DataFrame,
     lines: DataFrame,
 ) -> DataFrame:
-    """Write the five curated tables as CSV folders and return their read-back row counts.
+    """Write the five curated tables as folders of gzipped CSV files and return their read-back row counts.
 
     Lines are written first; returns and header totals are then taken from the
     written lines, so pricing and returns are computed once.
     """
     path = {n: os.path.join(output_dir, n) for n in CURATED_TABLES}
-    write_csv(lines, path["order_lines"])
+    write_csv(lines, path["order_lines"], compression="gzip")
     written = read_csv(spark, path["order_lines"], CURATED_TABLES["order_lines"])
-    write_csv(P.returned_lines(written), path["returns"])
-    write_csv(O.orders_with_totals(headers, written), path["orders_header"])
-    write_csv(customers, path["customers_extended"])
-    write_csv(products, path["products"])
+    write_csv(P.returned_lines(written), path["returns"], compression="gzip")
+    write_csv(O.orders_with_totals(headers, written), path["orders_header"], compression="gzip")
+    write_csv(customers, path["customers_extended"], compression="gzip")
+    write_csv(products, path["products"], compression="gzip")
     return _counts([(n, read_csv(spark, path[n], CURATED_TABLES[n])) for n in path], "table_name")
 
 

@@ -45,14 +45,15 @@ def one_sorted_file(report: DataFrame, order: Sequence[Column]) -> DataFrame:
     return report.repartition(1).sortWithinPartitions(*order)
 
 
-def write_csv(df: DataFrame, path: str, order: Sequence[Column] | None = None, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, order: Sequence[Column] | None = None, mode: str = "overwrite", compression: str = "none") -> None:
     """Write ``df`` as a folder of headed CSV files, replacing earlier content.
 
     With ``order``, a report becomes one sorted file; tables are written in parallel,
-    one file per task.
+    one file per task. ``compression`` is 'none' or 'gzip'; readers tell by the file names.
     """
     out = df if order is None else one_sorted_file(df, order)
-    out.write.mode(mode).options(**_COMMON).csv(path)
+    # The fastest level: text still shrinks to about a quarter, in half the time.
+    out.write.mode(mode).options(**_COMMON, compression=compression, **{"zlib.compress.level": "BEST_SPEED"}).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

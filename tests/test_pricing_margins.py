@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shopledger.operators import margins as M
 from shopledger.operators import pricing as P
+from shopledger.sources.tables import read_table
 
 LINES = (
     "line_id long, order_id long, line_number int, customer_id long, product_id long, quantity int, "
@@ -124,3 +125,13 @@ def test_margin_reports_on_the_star_join(spark):
     assert cat[("DE", "Tools")] == (460.0, 40.0, 2, 1, 0.5)
     assert cat[("DE", None)] == (None, None, 1, 0, 0.0)
     assert cat[("FR", "Tools")] == (0.0, -70.0, 1, 1, 1.0)
+
+
+def test_lines_get_their_returns_before_their_names(spark, sf0001):
+    lines, products, events = (read_table(spark, sf0001, n) for n in ("order_lines", "product_catalog", "line_returns"))
+    carry = ("sku", "product_name")
+    found = P.price_and_apply_returns(lines, products, events, carry)
+    wanted = P.apply_returns(P.price_lines(lines, products, carry), events)
+    assert found.columns == wanted.columns and found.exceptAll(wanted).isEmpty() and wanted.exceptAll(found).isEmpty()
+    joins = [x for x in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join LeftOuter" in x]
+    assert "product_id" in joins[0] and "line_id" in joins[1]
