@@ -13,8 +13,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.sources.files import read_csv, write_csv
+from shopledger.sources.files import read_csv, write_csv, write_parquet
 from shopledger.sources.schemas import CURATED_TABLES
+from shopledger.sources.workspace import run_folder
 
 #: Columns that tell who ordered; they become null. A customer's own row is deleted.
 PERSONAL = {
@@ -25,6 +26,8 @@ PERSONAL = {
 }
 #: Folder for the copies; its name keeps it out of reads of the whole dataset.
 COPIES = "_erasure"
+#: The tables are rewritten as gzipped files, as they were: no order, replacing earlier content.
+ZIPPED = (None, "overwrite", "gzip")
 
 
 def without_customers(table: DataFrame, requests: DataFrame, personal: tuple[str, ...] | None) -> DataFrame:
@@ -54,12 +57,12 @@ def _erase(spark: SparkSession, dataset: str, name: str, requests: DataFrame) ->
     path, copy = os.path.join(dataset, name), os.path.join(dataset, COPIES, name)
     schema = CURATED_TABLES[name]
     if not _finished(spark, path) and _finished(spark, copy):
-        write_csv(read_csv(spark, copy, schema), path)
+        write_csv(read_csv(spark, copy, schema), path, *ZIPPED)
     table = read_csv(spark, path, schema)
     erased = table.join(requests, "customer_id", "left_semi").count()
     if erased:
-        write_csv(without_customers(table, requests, PERSONAL[name]), copy)
-        write_csv(read_csv(spark, copy, schema), path)
+        write_csv(without_customers(table, requests, PERSONAL[name]), copy, *ZIPPED)
+        write_csv(read_csv(spark, copy, schema), path, *ZIPPED)
         written, system = _stored(spark, copy)
         system.delete(written, True)
     return erased
@@ -72,7 +75,15 @@ def forget_customers(spark: SparkSession, dataset: str, requests: DataFrame) ->
     too. Returns, per table, its rows as read back, the rows that this run deleted or
     changed, and the customers left. Running it again changes nothing.
     """
-    erased = {name: _erase(spark, dataset, name, requests) for name in PERSONAL}
+    # A stored list has a known size, so Spark sends it to the tables while it is small, instead of shuffling these.
+    listed = run_folder(spark, "erasure-requests")
+    write_parquet(requests.select("customer_id").distinct(), listed)
+    try:
+        asked = spark.read.parquet(listed)
+        erased = {name: _erase(spark, dataset, name, asked) for name in PERSONAL}
+    finally:
+        written, system = _stored(spark, listed)
+        system.delete(written, True)
     report = [
         read_csv(spark, os.path.join(dataset, name), CURATED_TABLES[name])
         .agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct("customer_id").alias("customers_left"))

@@ -9,7 +9,7 @@ import pytest
 
 from shopledger.plans import erasure
 from shopledger.plans.jobs import build_dataset
-from shopledger.sources.files import read_csv, write_csv
+from shopledger.sources.files import read_csv, write_csv, write_parquet
 from shopledger.sources.schemas import CURATED_TABLES
 
 
@@ -71,3 +71,20 @@ def test_a_stopped_run_can_be_run_again(spark, sf0001, scratch_dir, monkeypatch,
     build_dataset(spark, sf0001, whole).collect()
     erasure.forget_customers(spark, whole, requests)
     assert stopped == _content(spark, whole)
+
+
+def test_customers_are_sent_to_the_tables_and_the_list_is_removed(spark, sf0001, scratch_dir, monkeypatch):
+    folder, asked, requests = _small(spark, sf0001, scratch_dir)
+    plans, lists = [], []
+
+    def seen(table, path, *more):
+        plans.append(table._jdf.queryExecution().executedPlan().toString())
+        write_csv(table, path, *more)
+
+    monkeypatch.setattr(erasure, "write_csv", seen)
+    monkeypatch.setattr(erasure, "write_parquet", lambda table, path: lists.append(path) or write_parquet(table, path))
+    erasure.forget_customers(spark, folder, requests)
+    assert plans and not any("SortMergeJoin" in x for x in plans)
+    assert len(lists) == 1 and not os.path.exists(lists[0].removeprefix("file:"))
+    written = glob.glob(os.path.join(folder, "*", "part-*"))
+    assert written and all(x.endswith(".csv.gz") for x in written)
