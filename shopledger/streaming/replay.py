@@ -23,19 +23,26 @@ def arrival_slot(col: str, slot_seconds: int) -> F.Column:
 def stage_by_arrival(ticks: DataFrame, staging_dir: str, arrival_col: str = "received_at", slot_seconds: int = 3600) -> list[int]:
     """Write ``ticks`` partitioned by arrival slot; return the slots in order.
 
-    Each task writes the slots its rows fall in; events stored in arrival order
-    touch few slots per task, so the file count stays near tasks plus slots, and
-    no slot is funnelled through a single task.
+    Events are brought together by slot first, so that a slot has one file, however many
+    files the table has; Spark spreads a slot that is too large for one task over several.
     """
     staged = ticks.withColumn("_slot", arrival_slot(arrival_col, slot_seconds))
-    staged.write.mode("overwrite").partitionBy("_slot").parquet(staging_dir)
+    staged.hint("rebalance", F.col("_slot")).write.mode("overwrite").partitionBy("_slot").parquet(staging_dir)
     return sorted(r[0] for r in staged.select("_slot").distinct().collect())
 
 
 def deliver_slot(spark: SparkSession, staging_dir: str, landing_dir: str, slot: int) -> None:
-    """Append one staged slot's rows to the landing folder as new files.
+    """Hand one staged slot's rows to the landing folder.
 
-    The slot's own folder is read directly, so no listing of the other slots runs.
+    A slot's only file is moved, which takes one step. Those of a larger slot could land in
+    two micro-batches if moved one by one, so their rows are appended by one write.
     """
-    rows = spark.read.parquet(os.path.join(staging_dir, f"_slot={slot}"))
-    rows.write.mode("append").parquet(landing_dir)
+    staged = os.path.join(staging_dir, f"_slot={slot}")
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    system = path(staged).getFileSystem(spark._jsc.hadoopConfiguration())
+    files = [f.getPath() for f in system.listStatus(path(staged))]
+    system.mkdirs(path(landing_dir))
+    if len(files) != 1:
+        spark.read.parquet(staged).write.mode("append").parquet(landing_dir)
+    elif not system.rename(files[0], path(landing_dir, f"slot-{slot}-{files[0].getName()}")):
+        raise OSError(f"cannot move {files[0]} to {landing_dir}")

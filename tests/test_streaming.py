@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shopledger.sources.schemas import REVENUE_TICKS
 from shopledger.streaming import jobs as SJ
+from shopledger.streaming.replay import deliver_slot, stage_by_arrival
 from shopledger.streaming.store import TotalsStore
 from shopledger.streaming.windows import late_rows, total_corrections, window_sums
 
@@ -280,3 +281,16 @@ def test_late_by_an_event_of_the_same_second(spark):
         (4, day, day + dt.timedelta(seconds=5, milliseconds=200), "DE", 1.0),
     ]
     assert [r.event_id for r in late_rows(spark.createDataFrame(rows, REVENUE_TICKS)).collect()] == [4]
+
+
+def test_a_slot_lands_as_one_file_however_many_the_table_has(spark, scratch_dir):
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(k, start, start + dt.timedelta(minutes=20 * k), "DE", 1.0) for k in range(12)]
+    ticks = spark.createDataFrame(rows, REVENUE_TICKS).repartition(6)
+    staging, landing = os.path.join(scratch_dir, "staging"), os.path.join(scratch_dir, "landing")
+    slots = stage_by_arrival(ticks, staging)
+    for k, slot in enumerate(slots, start=1):
+        deliver_slot(spark, staging, landing, slot)
+        assert len([x for x in os.listdir(landing) if x.endswith(".parquet")]) == k
+        assert spark.read.parquet(landing).count() == 3 * k
+    assert len(slots) == 4
