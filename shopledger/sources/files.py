@@ -52,7 +52,7 @@ def write_csv(df: DataFrame, path: str, order: Sequence[Column] | None = None, m
     one file per task. ``compression`` is 'none' or 'gzip'; readers tell by the file names.
     """
     out = df if order is None else one_sorted_file(df, order)
-    # The fastest level: text still shrinks to about a quarter, in half the time.
+    # The fastest level; order lines still shrink to about a third.
     out.write.mode(mode).options(**_COMMON, compression=compression, **{"zlib.compress.level": "BEST_SPEED"}).csv(path)
 
 
