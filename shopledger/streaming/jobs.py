@@ -64,7 +64,14 @@ def _start_with(spark: SparkSession, settings: dict[str, str], start: Callable[[
 
 
 def _settings(state_partitions: int | None, empty_batches: bool) -> dict[str, str]:
-    out = {"spark.sql.streaming.noDataMicroBatches.enabled": "true" if empty_batches else "false"}
+    """Settings of a watermarked query.
+
+    By default Spark checks rows against the watermark of the batch before, so that only a
+    batch without data in between makes the next one drop all rows behind it. A query with a
+    single stateful step can check them against the newest watermark and needs no such batch.
+    """
+    on = "true" if empty_batches else "false"
+    out = {"spark.sql.streaming.noDataMicroBatches.enabled": on, "spark.sql.streaming.statefulOperator.allowMultiple": on}
     if state_partitions is not None:
         out["spark.sql.shuffle.partitions"] = str(state_partitions)
     return out
@@ -100,10 +107,8 @@ def start_window_totals(
             return writer.format("memory").queryName(output_dir).start()
         return writer.foreachBatch(store.write_batch).start()
 
-    # Batches without new data stay on: rows are checked against the watermark of
-    # the batch before, so the batch that only moves the watermark is what makes
-    # the next data batch drop rows behind it.
-    return _start_with(spark, _settings(state_partitions, empty_batches=True), start)
+    # Dropping repeats is a second stateful step.
+    return _start_with(spark, _settings(state_partitions, empty_batches=dedupe), start)
 
 
 def latest_window_totals(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -117,6 +117,19 @@ def test_replay_with_restart_equals_the_batch_rule(spark, scratch_dir):
     assert late_rows(ticks).count() == 1
 
 
+def test_totals_take_one_micro_batch_per_slot(spark, scratch_dir):
+    ticks = _ticks(spark)
+    out = os.path.join(scratch_dir, "out")
+    SJ.run_replay(
+        spark,
+        ticks,
+        scratch_dir,
+        lambda src: SJ.start_window_totals(spark, src, out, os.path.join(scratch_dir, "cp"), state_partitions=2),
+    )
+    assert TotalsStore(spark, out).contents() == (None, -1, list(range(6)))
+    assert _sorted(SJ.latest_window_totals(spark, out).collect()) == _expected_totals(ticks)
+
+
 def test_closed_windows_are_written_once_when_the_watermark_passes(spark, scratch_dir):
     ticks = _ticks(spark)
     out = os.path.join(scratch_dir, "closed")
