@@ -82,10 +82,14 @@ def total_corrections(ticks: DataFrame, live: DataFrame) -> DataFrame:
     distinct late events, ``extra_copies`` the repeats among the others, and ``true_sum``
     takes every event once.
     """
-    events = ticks.groupBy(*ticks.columns).agg((F.count(F.lit(1)) - 1).alias("extra"))
+
+    def once(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*ticks.columns).agg((F.count(F.lit(1)) - 1).alias("extra"))
+
     place = [F.window("event_time", WINDOW).alias("window"), "country"]
-    every = events.groupBy(*place).agg(F.sum("value").alias("true_sum"), F.sum("extra").alias("extra"))
-    late = late_rows(events).groupBy(*place).agg(F.count(F.lit(1)).alias("late_events"), F.sum("extra").alias("late_extra")).toDF("w", "c", "late_events", "late_extra")
+    every = once(ticks).groupBy(*place).agg(F.sum("value").alias("true_sum"), F.sum("extra").alias("extra"))
+    # Repeats do not change which events are late, so only the late ones are brought together again.
+    late = once(late_rows(ticks)).groupBy(*place).agg(F.count(F.lit(1)).alias("late_events"), F.sum("extra").alias("late_extra")).toDF("w", "c", "late_events", "late_extra")
     changed = every.join(late, (F.col("window") == F.col("w")) & F.col("country").eqNullSafe(F.col("c")), "left")
     changed = changed.where("late_events is not null or extra > 0").select(
         F.col("window.start").alias("window_start"),
