@@ -6,44 +6,57 @@ to their own probability. A backoff weight per first word makes the probabilitie
 after it add up to exactly one. Words are discounted in the same way, and what that
 leaves over is the probability of an unknown word.
 
-All counts come from Spark aggregations over every training document. Words that make
-up a fixed share of all tokens are few by that very definition (at most ``1 / share``),
-so their numbers travel to the tasks, and each document is first scored as if no pair
-and no other word had been seen. Corrections for rarer words and for seen pairs come
-from partitioned tables by a join. Every pair counts, however rare it is.
+All counts come from Spark aggregations over every training document. The numbers of
+the most common words and pairs travel to the tasks, and each document is first scored
+as if no other pair and no other word had been seen. Corrections for rarer words and
+pairs come from partitioned tables. Every pair counts, however rare it is. Pairs move
+between tasks as arrays, one for each part of the pairs, not as rows of their own.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopledger.llm.storage import stored
-from shopledger.llm.workers import kept, per_value, send_package
+from shopledger.llm.storage import free, stored
+from shopledger.llm.workers import kept, send_package
 
-#: Frequent words have at least this share of the training tokens; bits of their numbers.
+#: Frequent words are at most this many of the most common; bits of their numbers.
+MOST_WORDS = 1 << 18
 BITS = 20
-SHARE = 0.5**BITS
+#: Pairs with at least this share of the training tokens are few by that very definition.
+SHARE = 0.5**20
+#: Training tokens for each part of the pairs.
+PART_TOKENS = 500_000
 #: Counts above this are trusted as they are.
 TRUSTED = 5
-#: Words whose numbers one worker keeps.
-KEPT_WORDS = 400_000
+#: Texts that a task describes at once.
+SLICE = 1024
 #: Stands for the end of a text; no word is empty.
 END = b""
-RESULT = pa.struct([("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64())])
-RESULT_TYPE = "n_tokens long, n_known long, base double, score double"
+#: Pairs of one part; ``first`` holds the keys of pairs of frequent words, whose ``second`` is null.
+TOTALS = pa.schema([
+    ("part", pa.int32()), ("rarer", pa.bool_()), ("first", pa.binary()), ("second", pa.binary()), ("n", pa.binary()), ("seen", pa.list_(pa.int64())),
+])
+#: What texts ask of the pairs, or, without ``key``, their own first sums.
+ASKED = ["part", "row", "key", "n", "score", "base", "known"]
+SPENT = "first long, chance double, own double"
+TOTALS_TYPE = "part int, rarer boolean, first binary, second binary, n binary, seen array<long>"
 
 
-def word_hash(word: bytes) -> int:
-    """A negative 64-bit number for a word."""
-    return (xxhash.xxh64_intdigest(word, 7) >> 1) - (1 << 63)
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    """A negative 64-bit number for each word."""
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words, repeat(7)), np.uint64, len(words))
+    return (hashes >> np.uint64(1) | np.uint64(1 << 63)).view(np.int64)
 
 
 def tokens(text: bytes | None) -> list[bytes]:
@@ -51,6 +64,18 @@ def tokens(text: bytes | None) -> list[bytes]:
     return [*(text or b"").lower().split(), END]
 
 
+def all_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``tokens`` of binary texts one after another, as places in the hashes of the distinct ones; sizes of the texts."""
+    words = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null(b"").view(pa.string())))
+    coded = words.flatten().dictionary_encode()
+    # White space at either end of a text leaves an empty word there.
+    distinct = [*coded.dictionary.view(pa.binary()).to_numpy(zero_copy_only=False).tolist(), END]
+    at = coded.indices.to_numpy()
+    real = at != distinct.index(END)
+    sizes = np.bincount(np.repeat(np.arange(len(texts)), pc.list_value_length(words).to_numpy())[real], minlength=len(texts))
+    return np.insert(at[real], np.cumsum(sizes), len(distinct) - 1), word_hashes(distinct), sizes + 1
+
+
 def discounts(seen: dict[int, int]) -> np.ndarray:
     """Factor for each count from 0 to ``TRUSTED`` + 1, from how many types have each count.
 
@@ -67,7 +92,7 @@ def discounts(seen: dict[int, int]) -> np.ndarray:
 
 @dataclass
 class KatzModel:
-    """What tasks need besides the partitioned tables; all arrays are bounded by ``1 / SHARE``."""
+    """What tasks need besides the partitioned tables; the size of all arrays is bounded."""
 
     hashes: np.ndarray  # frequent words, sorted
     counts: np.ndarray
@@ -76,7 +101,10 @@ class KatzModel:
     word_factors: np.ndarray
     unknown: float  # probability of an unknown word
     pair_factors: np.ndarray
+    scale: np.ndarray  # factor for the pairs seen after each frequent word
     backoff: np.ndarray  # log10 of the weight of each frequent word
+    common: np.ndarray  # keys of the most common pairs, sorted, and what each adds to a score
+    gains: np.ndarray
     key: int
 
     def word_probability(self, count: np.ndarray) -> np.ndarray:
@@ -86,45 +114,58 @@ class KatzModel:
     def base(self, count: np.ndarray) -> np.ndarray:
         return np.log10((count + 0.5) / (self.total + 0.5 * (self.types + 1)))
 
-
-class _Numbers(dict):
-    """Numbers of the frequent words, -1 for others; fills itself."""
+    def gain(self, key: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """What pairs of frequent words, seen ``n`` times, add to a score that takes them as not seen."""
+        first, second = key >> BITS, key & ((1 << BITS) - 1)
+        chance = self.pair_factors[np.minimum(n, TRUSTED + 1)] * n / self.counts[first] * self.scale[first]
+        return np.log10(chance) - np.log10(self.word_probability(self.counts[second])) - self.backoff[first]
+
+    def common_gain(self, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which keys are those of the most common pairs, and what these add."""
+        at = np.searchsorted(self.common, key)
+        at[at == len(self.common)] = 0
+        found = self.common[at] == key if len(self.common) else np.zeros(len(key), bool)
+        return found, self.gains[at[found]]
+
+    def part(self, key: np.ndarray) -> np.ndarray:
+        """The part that each key belongs to: pairs with the same first word meet, unless it is very common."""
+        parts = 1 + self.total // PART_TOKENS
+        by = key.copy()
+        frequent = np.flatnonzero((key >= 0) & (key < 1 << 2 * BITS))
+        first = key[frequent] >> BITS
+        alone = self.counts[first] < self.total / 2048
+        by[frequent[alone]] = first[alone]
+        mixed = by.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
+        return (mixed % np.uint64(parts)).astype(np.min_scalar_type(parts))
+
+
+class _Numbers:
+    """Numbers of the frequent words, and what these add to a score; the last value stands for all other words."""
 
     def __init__(self, model: KatzModel):
-        super().__init__()
-        self.hashes = model.hashes
+        self.model = model
         self.word = np.log10(model.word_probability(np.append(model.counts, 0)))
         self.base = model.base(np.append(model.counts, 0))
         self.backoff = np.append(model.backoff, 0.0)
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= KEPT_WORDS:
-            self.clear()
-        value = word_hash(word)
-        at = int(np.searchsorted(self.hashes, value))
-        self[word] = at if at < len(self.hashes) and self.hashes[at] == value else -1
-        return self[word]
-
-    def of(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers of a text's tokens and of the token before each (the end mark before the first)."""
-        now = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-        return now, np.roll(now, 1)
-
-    def codes(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Like ``of``, with the negative hash of each word that is not frequent."""
-        now, _ = self.of(words)
-        rare = np.flatnonzero(now < 0)
-        now[rare] = [word_hash(words[k]) for k in rare.tolist()]
-        return now, np.roll(now, 1)
-
-    def score(self, text: bytes | None) -> dict:
-        now, before = self.of(tokens(text))
-        return {
-            "n_tokens": len(now),
-            "n_known": int((now >= 0).sum()),
-            "base": float(self.base[now].sum()),
-            "score": float(self.word[now].sum() + self.backoff[before].sum()),
-        }
+    def __getitem__(self, word: bytes) -> int:
+        """The number of a frequent word, -1 for others."""
+        return max(-1, int(self._codes(word_hashes([word]))[0]))
+
+    def _codes(self, hashes: np.ndarray) -> np.ndarray:
+        known = np.append(self.model.hashes, 0)
+        at = np.searchsorted(known[:-1], hashes)
+        return np.where(known[at] == hashes, at, hashes)
+
+    def codes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Codes of all tokens and of the token before each, and how many tokens each text has.
+
+        A code is the number of a frequent word or the negative hash of another one.
+        The end mark, with which every text closes, also stands before the next one.
+        """
+        at, hashes, sizes = all_tokens(texts)
+        now = self._codes(hashes)[at]
+        return now, np.roll(now, 1), sizes
 
 
 def _keys(now: np.ndarray, before: np.ndarray) -> np.ndarray:
@@ -133,17 +174,66 @@ def _keys(now: np.ndarray, before: np.ndarray) -> np.ndarray:
     return np.where((now >= 0) & (before >= 0), (before << BITS) | now, mixed.astype(np.int64) | (1 << 62))
 
 
-def _counted_pairs(now: np.ndarray, before: np.ndarray) -> pa.RecordBatch:
-    """Distinct pairs of codes; two frequent words share ``first``, and ``second`` is 0, which takes less room."""
-    frequent = (now >= 0) & (before >= 0)
-    pair, n = np.unique((before[frequent] << BITS) | now[frequent], return_counts=True)
-    now, before = now[~frequent], before[~frequent]
-    _, at, rare_n = np.unique(_keys(now, before), return_index=True, return_counts=True)
-    return _batch(
-        first=np.concatenate((pair, before[at])),
-        second=np.concatenate((np.zeros(len(pair), np.int64), now[at])),
-        n=np.concatenate((n, rare_n)),
-    )
+def _packed(values: np.ndarray) -> bytes:
+    """64-bit values without the high bytes that all lack, after the number of bytes left.
+
+    Bytes of equal weight stand next to each other, which compresses well.
+    """
+    width = max(1, (int(values.view(np.uint64).max(initial=0)).bit_length() + 7) // 8)
+    return bytes([width]) + values.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def _unpacked(column: pa.Array | pa.ChunkedArray, kind: type = np.int64) -> np.ndarray:
+    """All values of a column of ``_packed`` ones; nulls have none."""
+    found = [np.zeros((0, 8), np.uint8)]
+    for packed in column:
+        if packed.is_valid:
+            data = np.frombuffer(packed.as_buffer(), np.uint8)
+            planes = data[1:].reshape(data[0], -1)
+            found.append(np.zeros((planes.shape[1], 8), np.uint8))
+            found[-1][:, : data[0]] = planes.T
+    return np.concatenate(found).view(kind).ravel()
+
+
+def _one_part_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, those with packed columns one at a time, to bound what a task holds."""
+    for batch in batches:
+        yield from (batch.slice(at, 1) for at in range(len(batch))) if "key" in batch.schema.names else [batch]
+
+
+def _dealt(part: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row for each part, with its values of every column packed."""
+    order = np.argsort(part, kind="stable")
+    some, at = np.unique(part[order], return_index=True)
+    packed = [pa.array([_packed(x) for x in np.split(v[order], at[1:])][: len(some)], pa.binary()) for v in columns.values()]
+    return pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), *packed], ["part", *columns])
+
+
+def _asked(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Rows with all columns of ``ASKED``, null where they are missing."""
+    names = rows.schema.names
+    return pa.RecordBatch.from_arrays([rows.column(c) if c in names else pa.nulls(len(rows), pa.binary()) for c in ASKED], ASKED)
+
+
+def _summed(key: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct keys, where each one comes first, and the sums of its values."""
+    order = np.argsort(key, kind="stable")
+    key = key[order]
+    start = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
+    return key[start], order[start], *(np.add.reduceat(v[order], start) if len(key) else v for v in values)
+
+
+def _total_pairs(counted: pa.Table) -> pa.Table:
+    """Add up the counts of one part: a row for the pairs of frequent words and one for all others."""
+    first, second, n = (_unpacked(counted.column(c)) for c in ("first", "second", "n"))
+    rarer = (first < 0) | (second < 0)
+    rows = []
+    for pick in (~rarer, rarer):
+        a, b, count = first[pick], second[pick], n[pick]
+        _, at, count = _summed(_keys(b, a) if pick is rarer else a, count)
+        seen = [int((count == r).sum()) for r in range(TRUSTED + 2)]
+        rows.append({"rarer": pick is rarer, "first": _packed(a[at]), "second": _packed(b[at]) if pick is rarer else None, "n": _packed(count), "seen": seen})
+    return pa.Table.from_pylist([{"part": counted.column("part")[0].as_py()} | r for r in rows], TOTALS)
 
 
 def _with(pairs: DataFrame, word: str, table: DataFrame) -> DataFrame:
@@ -168,10 +258,13 @@ def _batch(**columns) -> pa.RecordBatch:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        seen: Counter[bytes] = Counter()
-        for text in batch.column(0):
-            seen.update(tokens(text.as_py()))
-        yield _batch(word=list(map(word_hash, seen)), n=list(seen.values()))
+        seen = [_batch(word=[], n=[])]
+        for start in range(0, len(batch), SLICE):
+            at, hashes, _ = all_tokens(batch.column(0).slice(start, SLICE))
+            seen.append(_batch(word=hashes, n=np.bincount(at, minlength=len(hashes))))
+        word, n = (np.concatenate([x.column(c).to_numpy() for x in seen]) for c in ("word", "n"))
+        word, _, n = _summed(word, n)
+        yield _batch(word=word[n > 0], n=n[n > 0])
 
 
 def _of_counts(table: DataFrame) -> dict[int, int]:
@@ -179,12 +272,37 @@ def _of_counts(table: DataFrame) -> dict[int, int]:
     return {r["n"]: r["count"] for r in table.where(F.col("n") <= TRUSTED + 1).groupBy("n").count().collect()}
 
 
+def _least(words: DataFrame) -> int:
+    """The smallest power of two that at most ``MOST_WORDS`` words reach with their counts."""
+    of_length = {r["bits"]: r["count"] for r in words.groupBy(F.length(F.bin("n")).alias("bits")).count().collect()}
+    left = MOST_WORDS
+    for bits in sorted(of_length, reverse=True):
+        left -= of_length[bits]
+        if left < 0:
+            return 1 << bits
+    return 1
+
+
 @dataclass
 class Trained:
-    """A fitted model: what tasks carry, and the corrections that a join brings in."""
+    """A fitted model: what tasks carry, and the partitioned tables for the rest."""
 
     model: KatzModel
-    corrections: DataFrame  # key, score, base, known
+    sent: Broadcast
+    pairs: DataFrame  # pairs of frequent words: part, key and n, both packed
+    rarer: DataFrame  # rarer words and their pairs: key, score, base
+
+    @property
+    def corrections(self) -> DataFrame:
+        """What every seen pair and every rarer word adds to a score, as rows: ``key``, ``score``, ``base``."""
+        sent = self.sent
+
+        def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in _one_part_each(batches):
+                key = _unpacked(batch.column("key"))
+                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(sent.value.gain(key, _unpacked(batch.column("n"))))], ["key", "score"])
+
+        return self.rarer.unionByName(self.pairs.mapInArrow(rows, "key long, score double").withColumn("base", F.lit(0.0)))
 
 
 def fit(texts: DataFrame) -> Trained:
@@ -193,6 +311,7 @@ def fit(texts: DataFrame) -> Trained:
     Without any row, every word is unknown and has probability one.
     """
     send_package(texts.sparkSession)
+    send = texts.sparkSession.sparkContext.broadcast
     texts = texts.select(F.col(texts.columns[0]).cast("binary").alias("text"))
     words = stored(texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "katz-words")
     total, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
@@ -202,66 +321,82 @@ def fit(texts: DataFrame) -> Trained:
     unknown = left if total and left > 0 else 1 / (total + 1)
     if total and not left:
         factors = factors * (1 - unknown)
-    frequent = words.where(F.col("n") >= total * SHARE).toPandas().sort_values("word")
+    least = _least(words)
+    frequent = words.where(F.col("n") >= least).toPandas().sort_values("word")
+    none = np.zeros(0, np.int64)
     model = KatzModel(
-        frequent["word"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64), total, types,
-        factors, unknown, np.ones(TRUSTED + 2), np.zeros(len(frequent)), hash((total, types, unknown)),
+        frequent["word"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64), total, types, factors, unknown,
+        np.ones(TRUSTED + 2), np.ones(len(frequent)), np.zeros(len(frequent)), none, np.zeros(0), hash((total, types, unknown)),
     )
+    counting = send(model)
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = kept(_Numbers, model)
+        numbers = kept(_Numbers, counting.value)
         for batch in batches:
-            found = [numbers.codes(tokens(x.as_py())) for x in batch.column(0)]
-            if found:
-                yield _counted_pairs(*map(np.concatenate, zip(*found)))
-
-    counted = texts.mapInArrow(count_pairs, "first long, second long, n long").groupBy("first", "second").agg(F.sum("n").alias("n"))
-    of_counts = Observation()
-    counted = counted.observe(of_counts, *[F.count_if(F.col("n") == r).alias(str(r)) for r in range(1, TRUSTED + 2)])
-    packed = stored(counted, "katz-pairs")
-    model.pair_factors = discounts({int(r): n for r, n in of_counts.get.items()})
-
-    frequent_pair = (F.col("first") >= 0) & (F.col("second") >= 0)
-    both = packed.where(frequent_pair).select(
-        F.shiftright("first", BITS).alias("first"), F.col("first").bitwiseAND(F.lit((1 << BITS) - 1)).alias("second"), "n"
-    )
-    rarer = words.where(F.col("n") < total * SHARE)
-    others = packed.where(~frequent_pair)
+            for at in range(0, len(batch), SLICE):
+                now, before, _ = numbers.codes(batch.column(0).slice(at, SLICE))
+                key, at, n = _summed(_keys(now, before), np.ones(len(now), np.int64))
+                rarer = key >= 1 << 62
+                yield _dealt(numbers.model.part(key), first=np.where(rarer, before[at], key), second=np.where(rarer, now[at], 0), n=n)
+
+    counted = texts.mapInArrow(count_pairs, "part int, first binary, second binary, n binary")
+    packed = stored(counted.groupBy("part").applyInArrow(_total_pairs, TOTALS_TYPE), "katz-pairs")
+    of_counts = packed.select(F.posexplode("seen").alias("r", "types")).groupBy("r").agg(F.sum("types").alias("types")).collect()
+    model.pair_factors = pair_factors = discounts({r["r"]: r["types"] for r in of_counts})
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _batch(**{c: _unpacked(batch.column(c)) for c in ("first", "second", "n")})
+
+    rarer_words = words.where(F.col("n") < least)
+    others = packed.where("rarer").select("first", "second", "n").mapInArrow(rows, "first long, second long, n long")
     for word in ("second", "first"):
-        others = _with(others, word, rarer.select(F.col("word").alias(word), F.col("n").alias(f"{word}_n")))
-    none = F.lit(0).cast("long")
-    pairs = both.withColumns({"first_n": none, "second_n": none}).unionByName(stored(others, "katz-rarer-pairs"))
+        others = _with(others, word, rarer_words.select(F.col("word").alias(word), F.col("n").alias(f"{word}_n")))
+    others = stored(others, "katz-rarer-pairs")
+    pairs = packed.where("not rarer").select("part", F.col("first").alias("key"), "n")
 
     def of_word(number: np.ndarray, frequent: np.ndarray, rarer: pa.Array) -> np.ndarray:
         return np.where(number >= 0, np.append(frequent, 0)[np.maximum(number, -1)], rarer.to_numpy())
 
-    def pair_probability(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        first, second, n = (batch.column(c).to_numpy() for c in ("first", "second", "n"))
-        first_n, second_n = of_word(first, model.counts, batch.column("first_n")), of_word(second, model.counts, batch.column("second_n"))
-        chance = model.pair_factors[np.minimum(n, TRUSTED + 1)] * n / first_n
-        return first, second, chance, model.word_probability(second_n)
+    def pair_probability(batch: pa.RecordBatch, model: KatzModel) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        if "key" in batch.schema.names:
+            key, n = _unpacked(batch.column("key")), _unpacked(batch.column("n"))
+            first, second = key >> BITS, key & ((1 << BITS) - 1)
+            first_n, second_n = model.counts[first], model.counts[second]
+        else:
+            first, second, n = (batch.column(c).to_numpy() for c in ("first", "second", "n"))
+            first_n, second_n = of_word(first, model.counts, batch.column("first_n")), of_word(second, model.counts, batch.column("second_n"))
+        return first, second, pair_factors[np.minimum(n, TRUSTED + 1)] * n / first_n, model.word_probability(second_n)
 
     def spent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            first, _, chance, own = pair_probability(batch)
-            some, at = np.unique(first, return_inverse=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(some), pa.array(np.bincount(at, chance, len(some))), pa.array(np.bincount(at, own, len(some)))],
-                ["first", "chance", "own"],
-            )
-
-    used = pairs.mapInArrow(spent, "first long, chance double, own double").groupBy("first").agg(F.sum("chance").alias("chance"), F.sum("own").alias("own"))
-    used = stored(used, "katz-seen-after")
+        for batch in _one_part_each(batches):
+            first, _, chance, own = pair_probability(batch, counting.value)
+            first, _, chance, own = _summed(first, chance, own)
+            yield pa.RecordBatch.from_arrays([pa.array(first), pa.array(chance), pa.array(own)], ["first", "chance", "own"])
+
+    used = pairs.mapInArrow(spent, SPENT).unionByName(others.mapInArrow(spent, SPENT))
+    used = stored(used.groupBy("first").agg(F.sum("chance").alias("chance"), F.sum("own").alias("own")), "katz-seen-after")
     after_frequent = used.where(F.col("first") >= 0).toPandas()
     chance, own = np.zeros(len(frequent)), np.zeros(len(frequent))
     chance[after_frequent["first"]], own[after_frequent["first"]] = after_frequent["chance"], after_frequent["own"]
-    model.backoff = _weights(chance, own)[1]
+    model.scale, model.backoff = _weights(chance, own)
+
+    def most_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _one_part_each(batches):
+            key, n = _unpacked(batch.column("key")), _unpacked(batch.column("n"))
+            yield _batch(key=key[n >= total * SHARE], n=n[n >= total * SHARE])
+
+    common = pairs.mapInArrow(most_common, "key long, n long").toPandas().sort_values("key")
+    model.common = common["key"].to_numpy(np.int64)
+    model.gains = model.gain(model.common, common["n"].to_numpy(np.int64))
     model.key = hash((model.key, model.backoff.tobytes()))
+    sent = send(model)
 
     def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            first, second, pair_chance, word_chance = pair_probability(batch)
-            scale, backoff = _weights(of_word(first, chance, batch.column("chance")), of_word(first, own, batch.column("own")))
+            first, second, pair_chance, word_chance = pair_probability(batch, sent.value)
+            scale, backoff = _weights(batch.column("chance").to_numpy(), batch.column("own").to_numpy())
+            scale, backoff = (np.where(first >= 0, np.append(x, 0)[np.maximum(first, -1)], y) for x, y in ((sent.value.scale, scale), (sent.value.backoff, backoff)))
             gain = np.log10(pair_chance * scale) - np.log10(word_chance) - backoff
             yield pa.RecordBatch.from_arrays([pa.array(_keys(second, first)), pa.array(gain)], ["key", "score"])
 
@@ -271,22 +406,19 @@ def fit(texts: DataFrame) -> Trained:
             yield pa.RecordBatch.from_arrays([batch.column("first"), pa.array(weight)], ["key", "score"])
 
     share = F.element_at(F.array(*[F.lit(float(x)) for x in factors[1:]]), F.least("n", F.lit(TRUSTED + 1)).cast("int"))
-    rare = words.where(F.col("n") < total * SHARE).select(
+    rare = rarer_words.select(
         F.col("word").alias("key"),
         (F.log10(share * F.col("n") / F.lit(float(max(1, total)))) - float(np.log10(unknown))).alias("score"),
         F.log10((F.col("n") + 0.5) / 0.5).alias("base"),
-        F.lit(1).alias("known"),
     )
     after_rarer = used.where(F.col("first") < 0)
-    seen_pairs = _with(pairs, "first", after_rarer).mapInArrow(gains, "key long, score double")
+    seen_pairs = _with(others, "first", after_rarer).mapInArrow(gains, "key long, score double")
     # Each token also stands before another one, so a rarer word's backoff weight is a second row under its key.
     weights = seen_pairs.unionByName(after_rarer.mapInArrow(backoffs, "key long, score double"))
-    return Trained(model, stored(weights.withColumns({"base": F.lit(0.0), "known": F.lit(0)}).unionByName(rare), "katz-tables"))
-
-
-def first_scores(text: Column, model: KatzModel) -> Column:
-    """Scores that take pairs and rare words as not seen: a struct as ``RESULT_TYPE`` says."""
-    return per_value(lambda: kept(_Numbers, model).score, RESULT, RESULT_TYPE)(text.cast("binary"))
+    tables = stored(weights.withColumn("base", F.lit(0.0)).unionByName(rare), "katz-tables")
+    free(words, others, used)
+    counting.destroy()
+    return Trained(model, sent, pairs, tables)
 
 
 def score(docs: DataFrame, trained: Trained, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -296,46 +428,72 @@ def score(docs: DataFrame, trained: Trained, doc_id: str = "doc_id", text: str =
     word frequencies. A null text is empty and has one token, its end. Rows with the
     same id and text get the same scores.
     """
-    model = trained.model
+    sent = trained.sent
 
     def lookups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = kept(_Numbers, model)
+        numbers = kept(_Numbers, sent.value)
+        for batch in batches:
+            for at in range(0, len(batch), SLICE):
+                part = batch.slice(at, SLICE)
+                row = part.column("row").to_numpy()
+                now, before, sizes = numbers.codes(part.column("text"))
+                # First take rarer words and all but the most common pairs as not seen.
+                number, number_before, pair = np.maximum(now, -1), np.maximum(before, -1), _keys(now, before)
+                common, gains = numbers.model.common_gain(pair)
+                more = numbers.word[number] + numbers.backoff[number_before]
+                more[common] += gains
+                starts = np.cumsum(sizes) - sizes
+                sums = {"score": more, "base": numbers.base[number], "known": (number >= 0).astype(np.int64)}
+                here = np.repeat(numbers.model.part(row[:1]), len(row))
+                yield _asked(_dealt(here, row=row, n=sizes, **{k: np.add.reduceat(v, starts) for k, v in sums.items()}))
+                # Then ask for the rest.
+                text, rare = np.repeat(np.arange(len(row), dtype=np.uint16), sizes), now < 0
+                text, key = np.concatenate((text[~common], text[rare])), np.concatenate((pair[~common], now[rare]))
+                order = np.argsort(key)
+                order = order[np.argsort(text[order], kind="stable")]
+                text, key = text[order], key[order]
+                start = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (text[1:] != text[:-1]))[: len(key)])
+                n = np.diff(np.append(start, len(key)))
+                yield _asked(_dealt(numbers.model.part(key[start]), row=row[text[start]], key=key[start], n=n))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.slice(at, 256)
-                keys = []
-                for value in part.column("text"):
-                    now, before = numbers.codes(tokens(value.as_py()))
-                    keys.append(np.unique(np.concatenate((now[now < 0], _keys(now, before))), return_counts=True))
-                sizes = [len(k) for k, _ in keys]
-                yield _batch(
-                    row=np.repeat(part.column("row").to_numpy(), sizes),
-                    key=np.concatenate([k for k, _ in keys]),
-                    n=np.concatenate([n for _, n in keys]),
-                )
+            key, more, base = (batch.column(c).to_numpy() for c in ("key", "score", "base"))
+            yield _dealt(sent.value.part(key), key=key, score=more, base=base)
+
+    def look_up(asked: pa.Table, known: pa.Table) -> pa.Table:
+        counted = known.filter(known.column("n").is_valid())
+        others = known.filter(known.column("n").is_null())
+        key = _unpacked(counted.column("key"))
+        more = np.concatenate((sent.value.gain(key, _unpacked(counted.column("n"))), _unpacked(others.column("score"), np.float64)))
+        base = np.concatenate((np.zeros(len(key)), _unpacked(others.column("base"), np.float64)))
+        key, _, more, base = _summed(np.concatenate((key, _unpacked(others.column("key")))), more, base)
+        own = asked.filter(asked.column("key").is_null())
+        asked = asked.filter(asked.column("key").is_valid())
+        row, wanted, n = (_unpacked(asked.column(c)) for c in ("row", "key", "n"))
+        at = np.minimum(np.searchsorted(key, wanted), len(key) - 1)
+        found = np.flatnonzero(key[at] == wanted) if len(key) else at[:0]
+        at, n = at[found], n[found]
+        # Only words seen in training have a base.
+        row, _, *sums = _summed(row[found], more[at] * n, base[at] * n, (base[at] > 0) * n)
+        sums = [np.zeros(len(row), np.int64), *sums]
+        firsts = [_unpacked(own.column(c), kind) for c, kind in (("n", np.int64), ("score", np.float64), ("base", np.float64), ("known", np.int64))]
+        columns = [np.concatenate(x) for x in zip((_unpacked(own.column("row")), *firsts), (row, *sums))]
+        return pa.table(columns, ["row", "n_tokens", "score", "base", "n_known"])
 
     row = F.xxhash64(doc_id, text)
-    asked = docs.select(row.alias("row"), F.col(text).cast("binary").alias("text")).mapInArrow(lookups, "row long, key long, n long")
-    found = (
-        asked.join(trained.corrections, "key")
-        .groupBy("row")
-        .agg(*[F.sum(F.col(c) * F.col("n")).alias(f"more_{c}") for c in ("score", "base", "known")])
-    )
-    first = docs.select(F.col(doc_id).alias("doc_id"), row.alias("row"), first_scores(F.col(text), model).alias("s"))
-    copies = F.count(F.lit(1)).alias("copies")
-    each = first.groupBy("row", "doc_id").agg(F.first("s").alias("s"), copies)
-
-    def more(column: str) -> Column:
-        return F.coalesce(F.col(f"more_{column}") / F.col("copies"), F.lit(0.0))
-
+    texts = docs.select(row.alias("row"), F.col(text).cast("binary").alias("text"))
+    asked = texts.mapInArrow(lookups, "part int, " + ", ".join(f"{c} binary" for c in ASKED[1:]))
+    known = trained.pairs.unionByName(trained.rarer.mapInArrow(deal, "part int, key binary, score binary, base binary"), allowMissingColumns=True)
+    sums = asked.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(look_up, "row long, n_tokens long, score double, base double, n_known long")
+    found = sums.groupBy("row").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score")])
+    each = docs.select(F.col(doc_id).alias("doc_id"), row.alias("row")).groupBy("row", "doc_id").agg(F.count(F.lit(1)).alias("copies"))
     return (
-        each.join(found, "row", "left")
+        each.join(found, "row")
         .select(
             "doc_id",
-            "s.n_tokens",
-            (F.col("s.n_known") + more("known")).cast("long").alias("n_known"),
-            (F.col("s.base") + more("base")).alias("base"),
-            (F.col("s.score") + more("score")).alias("score"),
+            *[(F.col(c) / F.col("copies")).cast("long").alias(c) for c in ("n_tokens", "n_known")],
+            *[(F.col(c) / F.col("copies")).alias(c) for c in ("base", "score")],
             F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int"))).alias("copy"),
         )
         .drop("copy")

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from shopledger.llm import katz, languages, toxicity
+from shopledger.sources.workspace import shared_root
 
 NEUTRAL = "the river runs past green hills while people walk home after long days of work in town".split()
 
@@ -137,3 +140,26 @@ def test_katz_keeps_every_pair_of_rare_words(spark):
         base = sum(math.log10((one[w] + 0.5) / (total + 0.5 * (len(one) + 1))) for w in found)
         assert math.isclose(rows[i].base, base, rel_tol=1e-9)
         assert math.isclose(score[i], sum(math.log10(chance(v, w)) for v, w in zip([katz.END, *found], found)), rel_tol=1e-9), text
+
+
+def test_katz_with_hardly_any_frequent_word(spark, monkeypatch):
+    monkeypatch.setattr(katz, "MOST_WORDS", 2)
+    test_katz_keeps_every_pair_of_rare_words(spark)
+
+
+def test_katz_keeps_only_the_tables_that_scoring_reads(spark):
+    folder = shared_root(spark).removeprefix("file:")
+    before = set(os.listdir(folder))
+    trained = katz.fit(spark.createDataFrame([("a b a b c",), ("b c",)], "text string"))
+    assert {x.rsplit("-", 1)[0] for x in set(os.listdir(folder)) - before} == {"katz-pairs", "katz-tables"}
+    assert katz.score(spark.createDataFrame([(1, "a b")], "doc_id int, text string"), trained).count() == 1
+
+
+def test_tokens_of_many_texts_are_those_of_each():
+    draw = random.Random(8)
+    letters = [*map(chr, range(40)), *"aBcÄİ\x85\xa0", *" " * 20]
+    texts = [None, b"", b" ", b"\xff A\xfe b", *("".join(draw.choices(letters, k=draw.randrange(30))).encode() for _ in range(500))]
+    at, hashes, sizes = katz.all_tokens(pa.array(texts, pa.binary()))
+    each = [katz.tokens(x) for x in texts]
+    assert sizes.tolist() == [len(x) for x in each]
+    assert (hashes[at] == katz.word_hashes([w for x in each for w in x])).all()
