@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.sources.files import read_csv, write_csv, write_parquet
@@ -30,13 +30,18 @@ COPIES = "_erasure"
 ZIPPED = (None, "overwrite", "gzip")
 
 
-def without_customers(table: DataFrame, requests: DataFrame, personal: tuple[str, ...] | None) -> DataFrame:
-    """``table`` without the customers in ``requests``: their rows, or only the ``personal`` columns of these."""
-    if personal is None:
-        return table.join(requests, "customer_id", "left_anti").select(table.columns)
+def without_customers(table: DataFrame, requests: DataFrame, personal: tuple[str, ...] | None, erased: Observation | None = None) -> DataFrame:
+    """``table`` without the customers in ``requests``: their rows, or only the ``personal`` columns of these.
+
+    Writing the result counts in ``erased``, as ``rows``, how many rows that deletes or changes.
+    """
     asked = requests.select(F.col("customer_id").alias("_asked")).distinct()
     kept = F.col("_asked").isNull()
     joined = table.join(asked, F.col("customer_id") == F.col("_asked"), "left")
+    if erased is not None:
+        joined = joined.observe(erased, F.count("_asked").alias("rows"))
+    if personal is None:
+        return joined.where(kept).select(table.columns)
     return joined.select(*[F.when(kept, F.col(c)).alias(c) if c in personal else c for c in table.columns])
 
 
@@ -59,13 +64,15 @@ def _erase(spark: SparkSession, dataset: str, name: str, requests: DataFrame) ->
     if not _finished(spark, path) and _finished(spark, copy):
         write_csv(read_csv(spark, copy, schema), path, *ZIPPED)
     table = read_csv(spark, path, schema)
-    erased = table.join(requests, "customer_id", "left_semi").count()
-    if erased:
-        write_csv(without_customers(table, requests, PERSONAL[name]), copy, *ZIPPED)
-        write_csv(read_csv(spark, copy, schema), path, *ZIPPED)
-        written, system = _stored(spark, copy)
-        system.delete(written, True)
-    return erased
+    # Ends at the first row found; all of them are counted while the copy is written.
+    if table.join(requests, "customer_id", "left_semi").isEmpty():
+        return 0
+    erased = Observation()
+    write_csv(without_customers(table, requests, PERSONAL[name], erased), copy, *ZIPPED)
+    write_csv(read_csv(spark, copy, schema), path, *ZIPPED)
+    written, system = _stored(spark, copy)
+    system.delete(written, True)
+    return erased.get["rows"]
 
 
 def forget_customers(spark: SparkSession, dataset: str, requests: DataFrame) -> DataFrame:

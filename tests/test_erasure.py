@@ -6,6 +6,7 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import Observation
 
 from shopledger.plans import erasure
 from shopledger.plans.jobs import build_dataset
@@ -88,3 +89,19 @@ def test_customers_are_sent_to_the_tables_and_the_list_is_removed(spark, sf0001,
     assert len(lists) == 1 and not os.path.exists(lists[0].removeprefix("file:"))
     written = glob.glob(os.path.join(folder, "*", "part-*"))
     assert written and all(x.endswith(".csv.gz") for x in written)
+
+
+@pytest.mark.parametrize("personal, wanted", ((None, [(2, "b"), (None, "c")]), (("name",), [(1, None), (1, None), (2, "b"), (None, "c")])))
+def test_erased_rows_are_counted_while_the_table_is_written(spark, scratch_dir, personal, wanted):
+    table = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (None, "c")], "customer_id long, name string")
+    requests = spark.createDataFrame([(1,), (1,), (7,), (None,)], "customer_id long")
+    erased = Observation()
+    write_parquet(erasure.without_customers(table, requests, personal, erased), scratch_dir)
+    assert erased.get == {"rows": 2}
+    assert sorted(map(str, map(tuple, spark.read.parquet(scratch_dir).collect()))) == sorted(map(str, wanted))
+
+
+def test_no_scan_only_counts_the_erased_rows(spark, sf0001, scratch_dir, monkeypatch):
+    folder, _, requests = _small(spark, sf0001, scratch_dir)
+    monkeypatch.setattr(type(requests), "count", lambda table: pytest.fail("counted in a scan of its own"))
+    assert all(r.erased_rows for r in erasure.forget_customers(spark, folder, requests).collect())
