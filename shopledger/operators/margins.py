job_refresh_margin_reports: find customer segments per order

Symptom: The first build of both margin reports moved wide sums of nearly every line twice, once to add them up per customer and once to join the customers.
Evidence: At 0.09 GB the job shuffled 699 MB; the two steps wrote 218 MB and 156 MB of it.
Fix: Look up the segment on the order headers, which are fewer and narrower. Only lines whose customer is not the order's, or is not stored exactly once, are still summed per customer.
Effect: at 1 GB of input CPU 1145 -> 911 s, shuffle 6.84 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.29 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 906 -> 757 MB; at 6 GB of input CPU 3734 -> 2525 s, shuffle 40.27 -> 20.64 GB, spill 0.00 -> 0.00 GB, read 7.24 -> 7.64 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 614 -> 671 MB; with hot keys, at 1 GB of input CPU 1302 -> 998 s, shuffle 6.63 -> 4.66 GB, spill 0.17 -> 0.17 GB, read 1.22 -> 1.28 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 2686 -> 2686 MB.

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopledger.functions.money import DEFAULT_COST_RATIO, as_count, literal_decimal, ratio
@@ -19,6 +19,9 @@ from shopledger.operators.pricing import apply_returns_by_order, price_lines
 #: What the reports add up over the lines.
 MEASURES = ["net_amount", "refund_amount", "revenue_after_returns", "cost_estimate", "margin_estimate", "returned_int"]
 
+#: What ``with_buyer`` adds to order headers.
+BUYER_COLUMNS = ["buyer", "buyer_segment"]
+
 MARGIN_COLUMNS = [
     "line_id",
     "shipping_country",
@@ -66,7 +69,7 @@ def order_line_margins(
     Lines join their header (inner) and product (left); inputs are projected first
     so each join moves only the columns it needs. Arithmetic is exact; nulls
     propagate, so an unknown product has null cost and margin while its revenue
-    still counts.
+    still counts. Columns that ``with_buyer`` added to the headers are kept.
     """
     priced = priced_lines_with_returns(
         lines.select(
@@ -76,8 +79,19 @@ def order_line_margins(
         events,
         carry=("base_price", "product_category"),
     )
-    orders = headers.select("order_id", "shipping_country", "shipping_city")
-    return margin_columns(priced.join(orders, "order_id", "inner"), cost_ratio)
+    buyer = [c for c in BUYER_COLUMNS if c in headers.columns]
+    orders = headers.select("order_id", "shipping_country", "shipping_city", *buyer)
+    return margin_columns(priced.join(orders, "order_id", "inner"), cost_ratio, *buyer)
+
+
+def with_buyer(headers: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Add ``buyer``, the customer who placed the order, and ``buyer_segment``.
+
+    Both are null unless ``shoppers`` has that customer exactly once, so no order is repeated.
+    """
+    copies = F.count(F.lit(1)).over(Window.partitionBy("customer_id"))
+    once = shoppers.select(F.col("customer_id").alias("buyer"), F.col("segment").alias("buyer_segment"), copies.alias("_copies"))
+    return headers.join(once.where("_copies = 1").drop("_copies"), F.col("customer_id") == F.col("buyer"), "left")
 
 
 def with_segment(totals: DataFrame, shoppers: DataFrame) -> DataFrame:
@@ -108,8 +122,8 @@ def order_line_margins_from_curated(
     return margin_columns(j, cost_ratio)
 
 
-def margin_columns(j: DataFrame, cost_ratio: Decimal = DEFAULT_COST_RATIO) -> DataFrame:
-    """The line margin columns from a joined line table with amounts, returns and grouping fields."""
+def margin_columns(j: DataFrame, cost_ratio: Decimal = DEFAULT_COST_RATIO, *more: str) -> DataFrame:
+    """The line margin columns, and ``more``, from a joined line table with amounts, returns and grouping fields."""
     revenue = F.col("net_amount") - F.col("refund_amount")
     cost = (F.col("base_price") * as_count(F.col("quantity")) * literal_decimal(cost_ratio)).cast(
         "decimal(24,3)"
@@ -126,6 +140,7 @@ def margin_columns(j: DataFrame, cost_ratio: Decimal = DEFAULT_COST_RATIO) -> Da
         cost.alias("cost_estimate"),
         (revenue - cost).cast("decimal(25,3)").alias("margin_estimate"),
         F.when(F.col("is_returned"), F.lit(1)).otherwise(F.lit(0)).alias("returned_int"),
+        *more,
     )
 
 
@@ -144,9 +159,18 @@ def summed(margins: DataFrame, *keys: str) -> DataFrame:
 
 
 def margin_totals(margins: DataFrame, shoppers: DataFrame) -> DataFrame:
-    """Sums per shipping country, city, segment and category, from which both reports follow."""
+    """Sums per shipping country, city, segment and category, from which both reports follow.
+
+    Lines are summed per customer to find the segment. Where the headers came from
+    ``with_buyer``, that is left to lines whose customer is not their order's buyer.
+    """
     place = ("shipping_country", "shipping_city", "product_category")
-    return summed(with_segment(summed(margins, "customer_id", *place), shoppers), "segment", *place)
+    if "buyer" not in margins.columns:
+        return summed(with_segment(summed(margins, "customer_id", *place), shoppers), "segment", *place)
+    known = F.when(F.col("customer_id") == F.col("buyer"), F.col("buyer_segment"))
+    margins = margins.withColumns({"customer_id": F.nullif("customer_id", "buyer"), "buyer_segment": known})
+    sums = with_segment(summed(margins, "customer_id", "buyer_segment", *place), shoppers)
+    return summed(sums.withColumn("segment", F.coalesce("buyer_segment", "segment")), "segment", *place)
 
 
 def city_segment_metrics(totals: DataFrame) -> DataFrame:

@@ -96,7 +96,8 @@ def _changes(tables: dict[str, DataFrame], events: DataFrame, days: list[int]) -
 
 def _start(tables: dict[str, DataFrame], events: DataFrame, folder: str) -> None:
     """Store both reports as they are without any event."""
-    lines = M.order_line_margins(tables["order_lines"], tables["order_headers"], tables["product_catalog"], events.where("false"))
+    headers = M.with_buyer(tables["order_headers"], tables["shoppers"])
+    lines = M.order_line_margins(tables["order_lines"], headers, tables["product_catalog"], events.where("false"))
     totals = materialise(M.margin_totals(lines, tables["shoppers"]))
     for report, keys in REPORTS.items():
         sums = M.summed(totals, *keys).withColumn("refunds_known", F.col("line_count"))

@@ -84,6 +84,29 @@ def test_margin_reports_equal_a_full_recomputation_after_every_day(spark, scratc
     assert all(r.line_count == lines[r.shipping_country, r.product_category] for r in changed)
 
 
+def test_only_lines_of_other_customers_are_summed_per_customer(spark, scratch_dir, monkeypatch):
+    tables = _tables(spark)
+    # Customer 5 is stored twice and 8 is unknown; order 4 is stored twice; 15 to 19 are lines of the buyer, of others and of nobody.
+    shoppers = [(5, "Gold"), (5, "Silver"), (6, "Gold"), (7, None)]
+    orders = [(1, 5), (2, 6), (3, None), (4, 6), (4, 6), (5, 7), (6, 8)]
+    lines = [(10, 1, 5), (11, 1, 6), (12, 2, 6), (13, 2, 6), (14, 2, 5), (15, 2, None), (16, 3, None), (17, 3, 6), (18, 4, 6), (19, 4, 7), (20, 5, 7), (21, 6, 8), (22, 9, 6)]
+    tables["shoppers"] = spark.createDataFrame([(c, None, None, None, s, None, None) for c, s in shoppers], SHOPPERS)
+    tables["order_headers"] = spark.createDataFrame([(o, c, DAY, T0, None, None, "DE", None, None, None) for o, c in orders], ORDER_HEADERS)
+    tables["order_lines"] = spark.createDataFrame([(i, o, 1, c, i % 3, 1, Decimal(1), Decimal(0), DAY) for i, o, c in lines], ORDER_LINES)
+    plain = M.order_line_margins(*(tables[n] for n in ("order_lines", "order_headers", "product_catalog", "line_returns")))
+    wanted = M.city_segment_metrics(M.margin_totals(plain, tables["shoppers"])).collect()
+    headers = M.with_buyer(tables["order_headers"], tables["shoppers"])
+    margins = M.order_line_margins(tables["order_lines"], headers, tables["product_catalog"], tables["line_returns"])
+    assert M.city_segment_metrics(M.margin_totals(margins, tables["shoppers"])).collect() == wanted
+
+    summed = []
+    find = M.with_segment
+    monkeypatch.setattr(M, "with_segment", lambda totals, customers: summed.append(totals) or find(totals, customers))
+    R.refresh_margin_reports(tables, tables["line_returns"].where("false"), scratch_dir)
+    left = summed[0].where("customer_id IS NOT NULL").groupBy("customer_id").sum("line_count")
+    assert {tuple(r) for r in left.collect()} == {(5, 2), (6, 2), (7, 2), (8, 1)}
+
+
 def test_lines_do_not_travel_to_the_customers(spark):
     t = _tables(spark)
     documents = order_documents(*(t[n] for n in ("order_headers", "order_lines", "shoppers", "product_catalog", "line_returns")))
