@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -97,12 +97,16 @@ CURATED_LINE_COLUMNS = [
 ]
 
 
-def _counts(pairs: list[tuple[str, DataFrame]], label: str) -> DataFrame:
-    """One row per (name, frame): the name and the frame's row count."""
-    return reduce(
-        lambda a, b: a.unionByName(b),
-        [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias(label), "row_count") for n, df in pairs],
-    )
+def _counts(pairs: list[tuple[str, DataFrame]], label: str, known: dict[str, int] | None = None) -> DataFrame:
+    """One row per (name, frame): the name and the frame's row count, taken from ``known`` if it is there."""
+    known = known or {}
+
+    def one(name: str, df: DataFrame) -> DataFrame:
+        if name in known:
+            return df.sparkSession.range(1).select(F.lit(name).alias(label), F.lit(known[name]).cast("long").alias("row_count"))
+        return df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias(label), "row_count")
+
+    return reduce(lambda a, b: a.unionByName(b), [one(n, df) for n, df in pairs])
 
 
 def report_order(measure: str, *keys: str) -> list[Column]:
@@ -291,16 +295,20 @@ def _write_dataset(
     """Write the five curated tables as folders of gzipped CSV files and return their read-back row counts.
 
     Lines are written first; returns and header totals are then taken from the
-    written lines, so pricing and returns are computed once.
+    written lines, so pricing and returns are computed once. The lines are counted
+    as they are read back for the totals.
     """
     path = {n: os.path.join(output_dir, n) for n in CURATED_TABLES}
     write_csv(lines, path["order_lines"], compression="gzip")
     written = read_csv(spark, path["order_lines"], CURATED_TABLES["order_lines"])
     write_csv(P.returned_lines(written), path["returns"], compression="gzip")
-    write_csv(O.orders_with_totals(headers, written), path["orders_header"], compression="gzip")
+    counted = Observation()
+    write_csv(O.orders_with_totals(headers, written, counted), path["orders_header"], compression="gzip")
     write_csv(customers, path["customers_extended"], compression="gzip")
     write_csv(products, path["products"], compression="gzip")
-    return _counts([(n, read_csv(spark, path[n], CURATED_TABLES[n])) for n in path], "table_name")
+    stored = {n: read_csv(spark, path[n], CURATED_TABLES[n]) for n in path}
+    joined = not (stored["orders_header"].isEmpty() or written.isEmpty())
+    return _counts(list(stored.items()), "table_name", {"order_lines": counted.get["lines"]} if joined else None)
 
 
 def build_dataset(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:

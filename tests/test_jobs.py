@@ -10,7 +10,7 @@ import pytest
 from shopledger.operators.joins import DuplicateKeyError
 from shopledger.plans import jobs as J
 from shopledger.sources.files import write_csv
-from shopledger.sources.schemas import RAW_TABLES
+from shopledger.sources.schemas import CURATED_TABLES, RAW_TABLES
 from tests.conftest import assert_same_rows
 
 
@@ -23,6 +23,22 @@ def test_margin_reports_from_curated_csv_equal_those_from_raw_tables(spark, sf00
     assert_same_rows(from_curated.collect(), from_raw.collect(), rel=0, abs_tol=0)
 
 
+@pytest.mark.parametrize("headers, lines", ((2, 4), (0, 4), (2, 0), (0, 0)))
+def test_dataset_counts_every_stored_line_without_reading_it_again(spark, scratch_dir, headers, lines):
+    def frame(schema, *starts):
+        return spark.createDataFrame([(*x, *[None] * (len(schema) - len(x))) for x in starts], schema)
+
+    # Two lines of the first order, one without an order and one of an order that has no header.
+    orders = frame(RAW_TABLES["order_headers"], (1,), (2,)).where(f"order_id <= {headers}")
+    stored = frame(CURATED_TABLES["order_lines"], (1, 1), (2, 1), (3, None), (4, 9)).where(f"line_id <= {lines}")
+    others = [frame(RAW_TABLES[n], (1,)) for n in ("shoppers", "product_catalog")]
+    counts = J._write_dataset(spark, scratch_dir, *others, orders, stored)
+    assert {tuple(r) for r in counts.collect()} == {
+        ("customers_extended", 1), ("products", 1), ("orders_header", headers), ("order_lines", lines), ("returns", 0),
+    }
+    assert any("/order_lines/" in f for f in counts.inputFiles()) == (not (headers and lines))
+
+
 def test_generated_dataset_feeds_the_margin_job(spark, sf0001, scratch_dir):
     catalogue = spark.read.parquet(os.path.join(sf0001, "product_catalog.parquet"))
     out = os.path.join(scratch_dir, "generated")
