@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopledger.sources.files import read_csv, write_csv, write_parquet
 from shopledger.sources.schemas import CURATED_TABLES
@@ -61,15 +62,17 @@ def _erase(spark: SparkSession, dataset: str, name: str, requests: DataFrame) ->
     """Erase the customers from one table and return how many rows that changed or deleted."""
     path, copy = os.path.join(dataset, name), os.path.join(dataset, COPIES, name)
     schema = CURATED_TABLES[name]
+    # A copy is put back as it is written, without parsing its numbers and dates.
+    text = T.StructType([T.StructField(c, T.StringType()) for c in schema.names])
     if not _finished(spark, path) and _finished(spark, copy):
-        write_csv(read_csv(spark, copy, schema), path, *ZIPPED)
+        write_csv(read_csv(spark, copy, text), path, *ZIPPED)
     table = read_csv(spark, path, schema)
     # Ends at the first row found; all of them are counted while the copy is written.
     if table.join(requests, "customer_id", "left_semi").isEmpty():
         return 0
     erased = Observation()
     write_csv(without_customers(table, requests, PERSONAL[name], erased), copy, *ZIPPED)
-    write_csv(read_csv(spark, copy, schema), path, *ZIPPED)
+    write_csv(read_csv(spark, copy, text), path, *ZIPPED)
     written, system = _stored(spark, copy)
     system.delete(written, True)
     return erased.get["rows"]

@@ -105,3 +105,17 @@ def test_no_scan_only_counts_the_erased_rows(spark, sf0001, scratch_dir, monkeyp
     folder, _, requests = _small(spark, sf0001, scratch_dir)
     monkeypatch.setattr(type(requests), "count", lambda table: pytest.fail("counted in a scan of its own"))
     assert all(r.erased_rows for r in erasure.forget_customers(spark, folder, requests).collect())
+
+
+def test_copies_are_put_back_as_text_and_keep_every_value(spark, scratch_dir, monkeypatch):
+    schema = CURATED_TABLES["customers_extended"]
+    # Names made up for the test: quotes, commas, line breaks, spaces, an empty text and none.
+    names = ['a "b", c', " x\r\ny\n", "", None, "NA", "\\", "007"]
+    rows = [(i, n, n, None, n, 1e-7 * i, None) for i, n in enumerate(names, 1)]
+    for name, types in CURATED_TABLES.items():
+        write_csv(spark.createDataFrame(rows if types is schema else [], types), os.path.join(scratch_dir, name), *erasure.ZIPPED)
+    written = []
+    monkeypatch.setattr(erasure, "write_csv", lambda table, *more: written.append(set(dict(table.dtypes).values())) or write_csv(table, *more))
+    erasure.forget_customers(spark, scratch_dir, spark.createDataFrame([(7,)], "customer_id long"))
+    assert written[1:] == [{"string"}]
+    assert sorted(map(tuple, read_csv(spark, os.path.join(scratch_dir, "customers_extended"), schema).collect())) == rows[:-1]
